@@ -490,8 +490,9 @@ def estimated_revenue(volume: DataFrame, goals: DataFrame) -> DataFrame:
     )
     num = F.col("value").cast("decimal(20,0)") * F.col("revenue_goal").cast("decimal(20,2)")
     value = F.coalesce(round_div(num, F.col("volume_goal"), 2), F.lit(0).cast(VALUE_TYPE))
-    # A NULL volume still yields no amount: the product is NULL.
+    # With a rate (a non-zero volume goal; a missing revenue goal counts as
+    # 0) a NULL volume yields NULL: the product is NULL.
     value = F.when(F.col("value").isNull() & F.col("volume_goal").isNotNull()
-                   & (F.col("volume_goal") != 0) & F.col("revenue_goal").isNotNull(),
+                   & (F.col("volume_goal") != 0),
                    F.lit(None).cast(VALUE_TYPE)).otherwise(value)
     return metric_rows(j, ESTIMATED_REVENUE, v["solution"], "period", value)
