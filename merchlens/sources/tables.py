@@ -131,3 +131,33 @@ def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame |
 def read_published_or_empty(spark: SparkSession, target: str, schema) -> DataFrame:
     df = read_published(spark, target, schema)
     return df if df is not None else spark.createDataFrame([], schema)
+
+
+def read_staged_text(spark: SparkSession, path: str, schema, fmt: str = "csv",
+                     options: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a staged file with an all-text schema.
+
+    Returns (rows, rejected): for delimited text, lines that do not fit the
+    schema are kept whole in `rejected` (column `line`) instead of failing
+    the load or being dropped silently. Parquet files have no such lines.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    if fmt == "parquet":
+        rows = spark.read.schema(schema).parquet(path)
+        return rows, spark.createDataFrame([], "line string")
+    with_bad = StructType(list(schema.fields) + [StructField("_corrupt", StringType())])
+    reader = (spark.read.schema(with_bad).option("header", "true")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt"))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    # Spark refuses a query that reads only the corrupt-record column of a
+    # raw file, so the parsed rows are persisted (recomputable from the file
+    # if an executor is lost) and both outputs are taken from them.
+    from pyspark import StorageLevel
+
+    raw = reader.csv(path).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = raw.filter(F.col("_corrupt").isNull()).drop("_corrupt")
+    rejected = raw.filter(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("line"))
+    return rows, rejected
