@@ -119,6 +119,18 @@ def calendar_days(spark: SparkSession, start: dt.date, end: dt.date, max_days: i
     return F.broadcast(days)
 
 
+def day_sequence(start: dt.date, end: dt.date, max_days: int) -> Column:
+    """Array of the days from `start` to `end`, to be exploded per row.
+
+    Its length is known before running and is checked against `max_days`,
+    so the rows it adds to each input row are bounded by the calendar.
+    """
+    n = (end - start).days + 1
+    if n > max_days:
+        raise ValueError(f"calendar of {n} days exceeds the limit of {max_days}")
+    return F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY")))
+
+
 def metric_rows(df: DataFrame, metric_key: str, solution: str | Column, period: str | Column,
                 value: str | Column) -> DataFrame:
     """The five columns of the long metric table."""

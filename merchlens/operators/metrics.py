@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from merchlens.config import Config
 from merchlens.functions.columns import (
-    VALUE_TYPE, calendar_days, metric_rows, round_div, safe_make_date,
+    VALUE_TYPE, day_sequence, metric_rows, round_div, safe_make_date,
 )
 from merchlens.operators.activity import processor_card_days
 
@@ -257,9 +257,9 @@ def new_processing_merchants(txns: DataFrame, crm: DataFrame, cfg: Config) -> Da
     return metric_rows(agg, NEW_MERCHANTS, "solution", "period", "value")
 
 
-def _processor_merchants(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFrame:
-    """(solution, period, value): distinct clients with successful card
-    settlements per core solution and day."""
+def processor_merchant_groups(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFrame:
+    """(client_id, solution, period) groups of card settlements whose
+    successful count sums above 0, per core solution and day."""
     per_account = (
         txns.where((F.col("payment_method") == "CC") & (F.col("financial_date") >= _ts(cfg.metric_start))
                    & F.col("account_id").isNotNull())
@@ -267,15 +267,30 @@ def _processor_merchants(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFr
         .agg(F.sum("cc_financial_successful_count").alias("n"))
     )
     acc = _core_accounts(crm, cfg)
-    groups = (
+    return (
         per_account.join(acc, per_account["account_id"] == acc["_acct"])
         .groupBy("client_id", "solution", "period")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > 0)
     )
+
+
+def _processor_merchants(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFrame:
+    """(solution, period, value): distinct clients with successful card
+    settlements per core solution and day."""
+    groups = processor_merchant_groups(txns, crm, cfg)
     return groups.groupBy("solution", "period").agg(F.count_distinct("client_id").alias("value"))
 
 
+def approx_processing_merchants(txns: DataFrame, crm: DataFrame, cfg: Config,
+                                rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct clients per core solution and day (HyperLogLog++
+    sketches merged map-side, so no shuffle of client ids per group)."""
+    groups = processor_merchant_groups(txns, crm, cfg)
+    return groups.groupBy("solution", "period").agg(
+        F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_merchants"))
+
+
 def total_processing_merchants(txns: DataFrame, crm: DataFrame, companies: DataFrame,
                                payments: DataFrame, cfg: Config) -> DataFrame:
     proc = _processor_merchants(txns, crm, cfg)
@@ -311,8 +326,8 @@ def processor_panel_totals(txns: DataFrame, processor: DataFrame, cfg: Config) -
     solutions = (
         accounts.join(sol, accounts["account_id"] == sol["_acct"], "left").select("solution").distinct()
     )
-    grid = solutions.crossJoin(calendar_days(txns.sparkSession, cfg.activity_start, cfg.panel_end,
-                                             cfg.max_calendar_days, "period"))
+    grid = solutions.select("solution", day_sequence(cfg.activity_start, cfg.panel_end,
+                                                     cfg.max_calendar_days).alias("period"))
     j = grid.alias("g").join(
         sparse.alias("s"),
         F.col("g.solution").eqNullSafe(F.col("s.solution")) & (F.col("g.period") == F.col("s.period")),

@@ -101,14 +101,18 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return _read_text(spark, f"{target}/_CURRENT")
 
 
-def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, target: str, partition_by: list[str] | None = None,
+            batch_id: int | None = None) -> str:
     """Write `df` as a new version of the table at `target` and switch to it.
 
     Earlier versions stay on disk until housekeeping removes them, so a
-    reader holding the old pointer finishes its read.
+    reader holding the old pointer finishes its read. A streaming batch
+    passes its `batch_id`, which is kept in the version name so that the
+    switch records the data and the batch it includes in one step.
     """
     spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
+    tag = "v" if batch_id is None else f"b{batch_id:012d}"
+    version = f"{tag}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -117,6 +121,14 @@ def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -
     return version
 
 
+def applied_batch(spark: SparkSession, target: str) -> int:
+    """The last streaming batch included in the published table, or -1."""
+    v = current_version(spark, target)
+    if v is None or not v.startswith("b"):
+        return -1
+    return int(v[1:13])
+
+
 def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame | None:
     """The current version of a published table, or None if there is none."""
     version = current_version(spark, target)
