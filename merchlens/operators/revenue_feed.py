@@ -189,6 +189,26 @@ def billing_term_months(feed: DataFrame, exempt_subsidiary: str = FeedLoad.exemp
     return f.select(term_months("attribute_2").alias("months_term"), "attribute_2")
 
 
+def customer_cancel_dates(feed: DataFrame) -> DataFrame:
+    """Cancel date cleared on every row of a customer (subsidiary as
+    written, unique id) when any of its rows has none (NULL, blank or
+    'nat'); otherwise each row keeps its own text.
+
+    Customers are flagged by one grouped aggregation and joined back, so a
+    customer with very many rows is never gathered into one task.
+    """
+    c = blank_to_null("cancel_date")
+    none = c.isNull() | is_nat(c)
+    keys = ["subsidiary", "unique_id"]
+    f = feed.select(*keys, "key_date", "account_name", "cancel_date", none.alias("__none"))
+    active = f.groupBy(*keys).agg(F.max("__none").alias("__active"))
+    j = f.join(active.select(*[F.col(k).alias("__" + k) for k in keys], "__active"),
+               f["subsidiary"].eqNullSafe(F.col("__subsidiary")) & f["unique_id"].eqNullSafe(F.col("__unique_id")))
+    return j.select(*keys, "key_date", "account_name",
+                    F.when(F.col("__none") | F.col("__active"), F.lit(None).cast("string"))
+                     .otherwise(F.col("cancel_date")).alias("cancel_date"))
+
+
 def control_totals(rows: DataFrame) -> DataFrame:
     """Row count and exact revenue sum per subsidiary key and month."""
     return rows.groupBy("subsidiary_key", "month_key").agg(

@@ -88,3 +88,8 @@ def revenue_feed_load(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_L
     return (fact.filter(F.col("month_key") >= p.from_month)
             .join(F.broadcast(keys), "subsidiary_key", "left_semi")
             .select(*rf.LOAD_COLUMNS))
+
+
+def customer_cancel_date(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue-file rows with the customer-level cancel date."""
+    return rf.customer_cancel_dates(Tables(spark, base).revenue_feed)

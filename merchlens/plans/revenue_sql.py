@@ -86,3 +86,12 @@ SELECT CASE lower(a)
        a AS attribute_2
 FROM (SELECT DISTINCT {_b('attribute_2')} AS a FROM revenue_feed
       WHERE subsidiary IS DISTINCT FROM 'Harbor Fitness')"""
+
+CUSTOMER_CANCEL_DATE_SQL = """
+WITH f AS (SELECT subsidiary, unique_id, key_date, account_name, cancel_date,
+                  (cancel_date IS NULL OR trim(cancel_date) = '' OR lower(cancel_date) = 'nat') AS none
+           FROM revenue_feed)
+SELECT subsidiary, unique_id, key_date, account_name,
+       CASE WHEN none OR bool_or(none) OVER (PARTITION BY subsidiary, unique_id) THEN NULL ELSE cancel_date END
+         AS cancel_date
+FROM f"""
