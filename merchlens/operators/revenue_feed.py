@@ -11,7 +11,8 @@ every other step is a narrow projection or a single grouped aggregation.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import decimal
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +56,26 @@ class FeedLoad:
     as_of: dt.date = dt.date(2026, 12, 31)
     from_month: int = 20190101
     # Subsidiary whose identifier is "name (id)" instead of the bare id.
-    name_id_subsidiary: str = "Summit Legal"
+    name_id_subsidiary: str | None = "Summit Legal"
     # Subsidiary whose rows keep the general-ledger id.
-    ledger_subsidiary: str = "Northwind Dental"
+    ledger_subsidiary: str | None = "Northwind Dental"
     # Subsidiary that reports no billing frequency and no term months.
     exempt_subsidiary: str = "Harbor Fitness"
+    # Billing frequency is the term text (NULL for the exempt subsidiary),
+    # or NULL throughout when False.
+    billing_frequency: bool = True
     incremental_file_number: int = 1
+    # Subsidiary billed in a foreign currency (matched ignoring case,
+    # spaces count) and its rate to dollars.
+    fx_subsidiary: str | None = None
+    fx_rate: decimal.Decimal | None = None
+
+    def foreign_currency(self, subsidiary: str, rate: str) -> "FeedLoad":
+        """The load of a file that holds a foreign-currency subsidiary: no
+        name-id, ledger-id or billing-frequency rules."""
+        return replace(self, name_id_subsidiary=None, ledger_subsidiary=None,
+                       billing_frequency=False, fx_subsidiary=subsidiary,
+                       fx_rate=decimal.Decimal(rate))
 
     @property
     def month_last_load(self) -> dt.date:
@@ -91,6 +106,16 @@ def term_months(c) -> F.Column:
     return expr.cast("int")
 
 
+def fx_revenue(revenue: F.Column, subsidiary: F.Column, p: "FeedLoad") -> F.Column:
+    """Revenue in dollars: for the foreign-currency subsidiary rounded half
+    up to cents, then times the rate (exact, six decimals)."""
+    if p.fx_subsidiary is None:
+        return revenue
+    rate = F.lit(p.fx_rate).cast("decimal(12,6)")
+    converted = (F.round(revenue, 2) * rate).cast(REVENUE_TYPE)
+    return F.when(F.lower(subsidiary) == p.fx_subsidiary.lower(), converted).otherwise(revenue)
+
+
 def parsed(feed: DataFrame, subsidiary_map: DataFrame) -> DataFrame:
     """The staged rows with key, parsed fields and a quarantine reason
     (NULL for rows that load). Blank text is NULL throughout."""
@@ -114,20 +139,41 @@ def _reason() -> F.Column:
               F.lit("unparseable revenue"))
 
 
-def split(feed: DataFrame, subsidiary_map: DataFrame, p: FeedLoad) -> tuple[DataFrame, DataFrame]:
-    """(rows to load in the fact's shape, quarantined rows with a reason)."""
-    f = parsed(feed, subsidiary_map)
+def checked(feed: DataFrame, subsidiary_map: DataFrame | None, p: FeedLoad) -> DataFrame:
+    """Parsed rows with their quarantine reason (NULL to load). Without a
+    map, every row counts as mapped."""
+    if subsidiary_map is None:
+        subsidiary_map = feed.sparkSession.createDataFrame(
+            [], "subsidiary_key string, map_ec_revenue_subsidiary string")
+        f = parsed(feed, subsidiary_map).withColumn("subsidiary_key", F.lit("")).withColumn(
+            "reason", _reason())
+    else:
+        f = parsed(feed, subsidiary_map)
     f = f.withColumn("reason", F.coalesce(
         F.col("reason"),
         F.when(F.col("month_key") < p.from_month, F.lit("month before the load window"))))
+    return f.withColumn("revenue_parsed", fx_revenue(F.col("revenue_parsed"), F.col("subsidiary"), p))
+
+
+def _text_rule(subsidiary: str | None, then: F.Column, otherwise: F.Column) -> F.Column:
+    if subsidiary is None:
+        return otherwise
+    return F.when(F.col("subsidiary") == subsidiary, then).otherwise(otherwise)
+
+
+def split(feed: DataFrame, subsidiary_map: DataFrame, p: FeedLoad) -> tuple[DataFrame, DataFrame]:
+    """(rows to load in the fact's shape, quarantined rows with a reason)."""
+    f = checked(feed, subsidiary_map, p)
     good = f.filter(F.col("reason").isNull())
-    name_id = F.col("subsidiary") == p.name_id_subsidiary
+    null = F.lit(None).cast("string")
+    name_id = F.concat(F.col("account_name"), F.lit(" ("), F.col("unique_id"), F.lit(")"))
+    freq = (F.when(F.col("subsidiary") != p.exempt_subsidiary, F.col("attribute_2"))
+            if p.billing_frequency else null)
     rows = good.select(
         "subsidiary_key",
         "subsidiary",
-        F.when(name_id, F.concat(F.col("account_name"), F.lit(" ("), F.col("unique_id"), F.lit(")")))
-         .otherwise(F.col("unique_id")).alias("unique_identifier"),
-        F.when(F.col("subsidiary") == p.ledger_subsidiary, F.col("netsuite_id")).alias("netsuite_id"),
+        _text_rule(p.name_id_subsidiary, name_id, F.col("unique_id")).alias("unique_identifier"),
+        _text_rule(p.ledger_subsidiary, F.col("netsuite_id"), null).alias("netsuite_id"),
         "account_name",
         F.col("attribute_1").alias("attribute1"),
         F.col("attribute_2").alias("attribute2"),
@@ -136,8 +182,7 @@ def split(feed: DataFrame, subsidiary_map: DataFrame, p: FeedLoad) -> tuple[Data
         "month_key",
         F.lit(p.incremental_file_number).cast("int").alias("incremental_file_number"),
         F.lit(p.month_last_load).alias("month_last_load"),
-        F.when(F.col("subsidiary") != p.exempt_subsidiary, F.col("attribute_2"))
-         .alias("billing_frequency"),
+        freq.alias("billing_frequency"),
     )
     bad = f.filter(F.col("reason").isNotNull()).select(
         *[c for c in feed.columns], "subsidiary_key", "reason")
@@ -217,6 +262,28 @@ def control_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+PRODUCT_COLUMNS = [
+    "subsidiary_key", "subsidiary", "unique_identifier", "netsuite_id", "account_name",
+    "attribute1", "attribute2", "attribute3", "product", "cancel_date", "revenue", "month_key",
+]
+
+
+def fx_product_rows(feed: DataFrame, p: FeedLoad, key: str) -> tuple[DataFrame, DataFrame]:
+    """The foreign-currency subsidiary's rows in the product fact's shape
+    (term text as the product), and its quarantined rows."""
+    mine = feed.filter(F.lower("subsidiary") == p.fx_subsidiary.lower())
+    f = checked(mine, None, p)
+    good = f.filter(F.col("reason").isNull())
+    rows = good.select(
+        F.lit(key).alias("subsidiary_key"), F.lit(key).alias("subsidiary"),
+        F.col("unique_id").alias("unique_identifier"), F.lit(None).cast("string").alias("netsuite_id"),
+        "account_name", F.col("attribute_1").alias("attribute1"), F.lit("").alias("attribute2"),
+        F.lit("").alias("attribute3"), F.col("attribute_2").alias("product"),
+        F.col("cancel_parsed").alias("cancel_date"), F.col("revenue_parsed").alias("revenue"), "month_key",
+    )
+    return rows, f.filter(F.col("reason").isNotNull())
+
+
 def restate(target: DataFrame | None, batch: DataFrame, from_month: int) -> DataFrame:
     """The target with every row of the batch's subsidiaries from
     `from_month` on replaced by the batch.

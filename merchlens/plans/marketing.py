@@ -63,3 +63,11 @@ def product_line(spark: SparkSession, base: str) -> DataFrame:
 def sales_leads(spark: SparkSession, base: str) -> DataFrame:
     """Undeleted sales leads with product line and order within their opportunity."""
     return at.sales_leads(Tables(spark, base).marketing_leads)
+
+
+def lead_conversion_score(spark: SparkSession, base: str) -> DataFrame:
+    """Conversion probability of every undeleted lead, from a model fitted
+    on the leads created before the cutoff."""
+    from merchlens.operators.lead_scoring import score_leads
+
+    return score_leads(Tables(spark, base).marketing_leads)

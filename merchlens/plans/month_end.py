@@ -200,3 +200,16 @@ def snapshot_diff_summary(spark: SparkSession, base: str, root: str | None = Non
     """Customer location counts per subsidiary, now and at the last quarter end."""
     return me.snapshot_diff_summary(Tables(spark, base).revenue_accounts,
                                     _last_quarter(spark, base, root))
+
+
+def restore_table(spark: SparkSession, live: str, backup: str, inside, target: str) -> DataFrame:
+    """Restore the slice `inside` of the published table `live` from the
+    published table `backup`, writing the result to `target` (never over
+    the table being read) and returning it."""
+    from merchlens.operators.restore import restore_slice
+
+    if target.rstrip("/") in (live.rstrip("/"), backup.rstrip("/")):
+        raise ValueError("write the restored table to a new location")
+    restored = restore_slice(read_published(spark, live), read_published(spark, backup), inside)
+    publish(restored, target)
+    return read_published(spark, target)

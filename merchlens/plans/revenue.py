@@ -93,3 +93,42 @@ def revenue_feed_load(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_L
 def customer_cancel_date(spark: SparkSession, base: str) -> DataFrame:
     """Revenue-file rows with the customer-level cancel date."""
     return rf.customer_cancel_dates(Tables(spark, base).revenue_feed)
+
+
+# The foreign-currency subsidiary of the file and its rate to dollars.
+FX_SUBSIDIARY = "Lumen Optical"
+FX_KEY = "lumenoptical"
+FX_RATE = "0.6772"
+FX_LOAD = DEFAULT_LOAD.foreign_currency(FX_SUBSIDIARY, FX_RATE)
+
+
+def revenue_feed_load_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOAD,
+                         target: str | None = None) -> DataFrame:
+    """The monthly load of a file holding a foreign-currency subsidiary,
+    whose revenue is converted to dollars before the standard load."""
+    return revenue_feed_load(spark, base, p, target or f"{workspace(spark)}/tables/revenue_fact")
+
+
+def load_product_fx(spark: SparkSession, feed: DataFrame, target: str, p: rf.FeedLoad = FX_LOAD,
+                    key: str = FX_KEY) -> dict[str, str]:
+    """Replace the foreign-currency subsidiary's product rows from
+    `from_month` on with the file's converted rows."""
+    rows, bad = rf.fx_product_rows(feed, p, key)
+    out = {"quarantine": publish(bad.select(*feed.columns, "reason"), f"{target}_quarantine")}
+    current = read_published(spark, target)
+    if current is not None:
+        current = current.filter((F.col("subsidiary_key") != key) | F.col("subsidiary_key").isNull()
+                                 | (F.col("month_key") < p.from_month))
+        rows = current.unionByName(rows)
+    out["fact"] = publish(rows.select(*rf.PRODUCT_COLUMNS), target)
+    return out
+
+
+def revenue_product_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOAD,
+                       target: str | None = None) -> DataFrame:
+    """Write the foreign-currency subsidiary's converted rows to the
+    product revenue fact and return them."""
+    target = target or f"{workspace(spark)}/tables/revenue_product"
+    load_product_fx(spark, Tables(spark, base).revenue_feed, target, p)
+    return (read_published(spark, target)
+            .filter((F.col("subsidiary_key") == FX_KEY) & (F.col("month_key") >= p.from_month)))

@@ -95,3 +95,22 @@ SELECT subsidiary, unique_id, key_date, account_name,
        CASE WHEN none OR bool_or(none) OVER (PARTITION BY subsidiary, unique_id) THEN NULL ELSE cancel_date END
          AS cancel_date
 FROM f"""
+
+_FX_REV = ("CASE WHEN lower(subsidiary) = 'lumen optical' "
+           "THEN CAST(round(revenue_parsed, 2) * 0.6772 AS DECIMAL(18,6)) ELSE revenue_parsed END")
+
+REVENUE_FEED_LOAD_FX_SQL = f"""WITH {_KEYS}, {_PARSED}, {_GOOD}
+SELECT subsidiary_key, subsidiary, unique_id AS unique_identifier, CAST(NULL AS VARCHAR) AS netsuite_id,
+       account_name, attribute_1 AS attribute1, attribute_2 AS attribute2, cancel_parsed AS cancel_date,
+       {_FX_REV} AS revenue, month_key, 1 AS incremental_file_number, DATE '2026-12-01' AS month_last_load,
+       CAST(NULL AS VARCHAR) AS billing_frequency
+FROM good"""
+
+REVENUE_PRODUCT_FX_SQL = f"""WITH {_KEYS}, {_PARSED}
+SELECT 'lumenoptical' AS subsidiary_key, 'lumenoptical' AS subsidiary, unique_id AS unique_identifier,
+       CAST(NULL AS VARCHAR) AS netsuite_id, account_name, attribute_1 AS attribute1, '' AS attribute2,
+       '' AS attribute3, attribute_2 AS product, cancel_parsed AS cancel_date, {_FX_REV} AS revenue, month_key
+FROM parsed
+WHERE lower(subsidiary) = 'lumen optical' AND month_key IS NOT NULL AND month_key >= 20190101
+  AND NOT (cancel_date IS NOT NULL AND lower(cancel_date) <> 'nat' AND cancel_parsed IS NULL)
+  AND NOT (revenue IS NOT NULL AND revenue_parsed IS NULL)"""

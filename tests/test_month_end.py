@@ -86,3 +86,23 @@ def test_snapshot_diff_sees_changed_and_missing_accounts(spark):
     summary = {r["subsidiary_name"]: (r["count_location_current"], r["count_location_prior_quarter"])
                for r in me.snapshot_diff_summary(now, lq).collect()}
     assert summary == {"S1": (8, 10), "Unmapped": (2, 2)}
+
+
+def test_restore_slice_replaces_slice_only_and_twice_is_same(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from merchlens.operators.restore import restore_slice
+    from merchlens.sources.tables import publish
+
+    accounts = Tables(spark, sf_dir("odd")).revenue_accounts
+    # Made-up faulty edit: the slice's names were overwritten in the live table.
+    inside = F.col("subsidiary_key") == "harborfitness"
+    live = accounts.withColumn("account_revenue_name",
+                               F.when(inside, F.lit("broken")).otherwise(F.col("account_revenue_name")))
+    publish(live, scratch_dir + "/live")
+    publish(accounts, scratch_dir + "/backup")
+    out = M.restore_table(spark, scratch_dir + "/live", scratch_dir + "/backup", inside, scratch_dir + "/r1")
+    assert sorted(out.collect()) == sorted(accounts.collect())
+    again = restore_slice(out, accounts, inside)
+    assert sorted(again.collect()) == sorted(accounts.collect())
+    with pytest.raises(ValueError):
+        M.restore_table(spark, scratch_dir + "/live", scratch_dir + "/backup", inside, scratch_dir + "/live")

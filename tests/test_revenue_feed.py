@@ -19,13 +19,15 @@ from oracle import assert_same, duck
 from conftest import sf_dir
 
 CASES = ["feed_coverage", "unmapped_subsidiaries", "bad_cancel_dates", "feed_domain_values",
-         "billing_term_months", "control_totals", "revenue_feed_load"]
+         "billing_term_months", "control_totals", "revenue_feed_load", "revenue_feed_load_fx",
+         "revenue_product_fx", "customer_cancel_date"]
+LOADS = ("revenue_feed_load", "revenue_feed_load_fx", "revenue_product_fx")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CASES)
 def test_matches_sql(spark, name, folder, scratch_dir):
-    kwargs = {"target": scratch_dir + "/fact"} if name == "revenue_feed_load" else {}
+    kwargs = {"target": scratch_dir + "/fact"} if name in LOADS else {}
     df = getattr(R, name)(spark, sf_dir(folder), **kwargs)
     assert_same(df, duck(sf_dir(folder)), getattr(S, name.upper() + "_SQL"))
 
@@ -112,3 +114,10 @@ def test_staged_csv_keeps_rejected_lines(spark, scratch_dir):
     rows = rows.cache()
     assert rows.count() + rejected.count() == 2
     assert rows.filter(F.col("unique_id") == "u1").count() == 1
+
+
+def test_customer_cancel_date_all_or_nothing(spark):
+    df = R.customer_cancel_date(spark, sf_dir("odd"))
+    per = df.groupBy("subsidiary", "unique_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("cancel_date").alias("dated"))
+    assert per.where((F.col("dated") != 0) & (F.col("dated") != F.col("n"))).count() == 0
