@@ -275,3 +275,14 @@ def metric_catalogue(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> D
     model = PaymentsModel(spark, base, cfg)
     model.freeze_base_metrics()
     return dim.with_metric_catalogue(model.all_metrics(), dim.metric_catalogue(spark))
+
+
+def processor_monthly_summary(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Month × product × processor: transactions, volume and merchants."""
+    from merchlens.operators.monthly_summary import processor_monthly_summary as summary
+
+    t = Tables(spark, base)
+    return summary(t.company_payments, t.gateway_links,
+                   latest_versions(t.payment_txns, METRIC_TXN_COLUMNS + [
+                       "cc_successful_transactions", "card_brand", "ach_volume_net"]),
+                   t.merchant_accounts, cfg)

@@ -73,3 +73,22 @@ def test_metric_catalogue_keeps_every_metric_row(spark):
     base = sf_dir("sf0.001")
     df = P.metric_catalogue(spark, base)
     assert df.count() == P.daily_metrics(spark, base).count()
+
+
+def test_monthly_summary_totals_match_sources(spark):
+    from pyspark.sql import functions as F
+
+    base = sf_dir("sf0.001")
+    df = P.processor_monthly_summary(spark, base)
+    keys = df.groupBy("activity_period_date", "solution_org", "processor").count()
+    assert keys.where(F.col("count") > 1).count() == 0
+    con = _con("sf0.001")
+    card = con.execute("""
+        WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                        ORDER BY synced_at DESC) rn FROM payment_txns) WHERE rn = 1)
+        SELECT count(DISTINCT transaction_id) FROM latest
+        WHERE payment_method = 'CC' AND cc_successful_transactions = 1 AND created_on >= '2020-01-01'
+          AND account_id IN (SELECT id FROM merchant_accounts)""").fetchone()[0]
+    got = df.where((F.col("solution_org") == "LedgerPay") & (F.col("processor") != "ACH")) \
+        .agg(F.sum("transaction_sum")).collect()[0][0]
+    assert got == card
