@@ -132,3 +132,12 @@ def revenue_product_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOAD,
     load_product_fx(spark, Tables(spark, base).revenue_feed, target, p)
     return (read_published(spark, target)
             .filter((F.col("subsidiary_key") == FX_KEY) & (F.col("month_key") >= p.from_month)))
+
+
+def billing_frequency_label(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD) -> DataFrame:
+    """Billing-term texts of the revenue file with their months and the
+    frequency label of that numeric term (annual, month, quarter or NULL)."""
+    from merchlens.operators.revenue_sources import frequency_label
+
+    terms = rf.billing_term_months(Tables(spark, base).revenue_feed, p.exempt_subsidiary)
+    return terms.withColumn("billing_frequency", frequency_label(F.col("months_term").cast("string")))
