@@ -8,9 +8,11 @@ metrics of one build so each is planned once.
 
 from __future__ import annotations
 
-from functools import cached_property
+import uuid
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlens.config import DEFAULT, Config
 from merchlens.operators import accounts as acc
@@ -140,16 +142,21 @@ class PaymentsModel:
               "k_attach_rate_new", "k_estimated_revenue")
 
     def freeze_base_metrics(self) -> None:
-        """Compute each base metric once and cut its lineage (reliable
-        checkpoint in the shared folder), so the ratios and the final union
-        read stored rows instead of recomputing the facts."""
-        workspace(self.spark)
-        # The latest-version dedupe of the largest table feeds six metrics;
-        # keep its narrow projection for the duration of the build.
-        self.txns = self.txns.persist()
+        """Compute the eleven base metrics in one job and read them back
+        from a written table, so the ratios and the final union read
+        stored rows instead of recomputing the facts, and lineage is cut.
+
+        Writing them together lets Spark reuse the shared exchanges (the
+        latest-version shuffle of the transactions feeds six of them)
+        within the one plan; a written table in the shared folder, unlike
+        a checkpoint of each metric, computes every metric once.
+        """
+        staged = f"{workspace(self.spark)}/stage/base-metrics-{uuid.uuid4().hex}"
+        frames = [getattr(self, n).withColumn("__base", F.lit(n)) for n in self.BASE]
+        publish(reduce(DataFrame.unionByName, frames), staged)
+        stored = read_published(self.spark, staged)
         for name in self.BASE:
-            setattr(self, name, getattr(self, name).checkpoint(eager=True))
-        self.txns.unpersist()
+            setattr(self, name, stored.where(F.col("__base") == name).drop("__base"))
 
     def all_metrics(self) -> DataFrame:
         frames = [getattr(self, n) for n in self.BASE] + [getattr(self, n)() for n in self.RATIOS]
