@@ -169,7 +169,10 @@ def read_staged_text(spark: SparkSession, path: str, schema, fmt: str = "csv",
     # if an executor is lost) and both outputs are taken from them.
     from pyspark import StorageLevel
 
-    raw = reader.csv(path).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = raw.filter(F.col("_corrupt").isNull()).drop("_corrupt")
+    # The load tag makes each read its own cached plan, so reading a file
+    # again after it changed never returns the rows cached for the old one.
+    tag = uuid.uuid4().hex
+    raw = reader.csv(path).withColumn("_load", F.lit(tag)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = raw.filter(F.col("_corrupt").isNull()).drop("_corrupt", "_load")
     rejected = raw.filter(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("line"))
     return rows, rejected
