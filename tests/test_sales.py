@@ -1,0 +1,56 @@
+"""Sales CRM views on small made-up CRM tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from merchlens.operators import sales as s
+
+T = dt.datetime
+
+
+def _frames(spark):
+    # Made-up CRM rows.
+    accounts = spark.createDataFrame([
+        ("a1", "Acct 1", None, T(2024, 1, 1), T(2024, 2, 1), "Sub", False, "Active - Subscription",
+         "99.5", "Metal roofs", None, None, 120.0),
+        ("a2", "Acct 2", None, T(2024, 1, 5), None, None, False, "Closed", None, None, None, None, None),
+        ("a3", "Gone", None, T(2024, 1, 5), None, None, True, None, None, None, None, None, None),
+    ], s.SALES_ACCOUNT_SCHEMA)
+    opps = spark.createDataFrame([
+        ("o1", "a1", "Opp 1", None, T(2024, 1, 1), None, T(2024, 1, 20), None, "Demoing", False, False,
+         False, "u1", "10", "camp", "kw", None, None, None, "gutter program", None, None),
+        ("o2", "a1", "Opp 2", None, T(2024, 1, 2), None, None, None, "New", True, False, False, "u1",
+         None, None, None, None, None, None, None, None, None),
+        ("o3", "a2", "Opp 3", None, T(2024, 1, 3), None, T(2024, 9, 1), None, "Closed Won", False, True,
+         True, "u9", "5", None, None, None, None, None, "Standard", None, None),
+    ], s.OPPORTUNITY_SCHEMA)
+    users = spark.createDataFrame([("u1", "Owner One")], s.USER_SCHEMA)
+    attr = spark.createDataFrame([("a1", "Web", "Blog", None, "false", "blog", "google"),
+                                  ("o1", "Web", "Direct", None, "true", "direct", "other")],
+                                 s.ATTRIBUTION_SCHEMA)
+    return accounts, opps, users, attr
+
+
+def test_accounts_one_row_per_opportunity(spark):
+    accounts, opps, users, attr = _frames(spark)
+    view = s.sales_accounts(accounts, opps, attr, "RoofPlan")
+    got = sorted((r.account_id, r.subscription_type, str(r.utm_campaign), str(r.lead_source))
+                 for r in view.collect())
+    assert got == [("a1", "Subscriber", "None", "Web"), ("a1", "Subscriber", "camp", "Web"),
+                   ("a2", "Inactive", "None", "None")]
+
+
+def test_opportunities(spark):
+    accounts, opps, users, attr = _frames(spark)
+    view = s.sales_accounts(accounts, opps, attr, "RoofPlan")
+    out = {r.opportunity_id: r for r in s.sales_opportunities(opps, users, attr, view, "RoofPlan").collect()}
+    assert set(out) == {"o1", "o3"}
+    o1, o3 = out["o1"], out["o3"]
+    # a1 has two account-view rows with a pay-as-you-go date: o1 is kept twice.
+    rows = [r for r in s.sales_opportunities(opps, users, attr, view, "RoofPlan").collect()
+            if r.opportunity_id == "o1"]
+    assert sorted(r.opportunity_account_order for r in rows) == [1, 2]
+    assert (o1.is_sql, o1.acquisition_program, o1.opportunity_owner, o1.opportunity_age_rank) == (1, "Gutter", "Owner One", 2)
+    assert (o3.is_sql, o3.acquisition_program, o3.opportunity_owner, o3.opportunity_age) == (1, "Standard", None, "Over 6 Months")
+    assert o3.initial_pay_as_you_go_date is None and o1.mrr == 120.0
