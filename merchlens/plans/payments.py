@@ -151,7 +151,13 @@ class PaymentsModel:
         within the one plan; a written table in the shared folder, unlike
         a checkpoint of each metric, computes every metric once.
         """
-        staged = f"{workspace(self.spark)}/stage/base-metrics-{uuid.uuid4().hex}"
+        run = f"{workspace(self.spark)}/stage/daily-build-{uuid.uuid4().hex}"
+        # The latest versions of the largest table feed six metrics, each
+        # pruned to other columns, so Spark cannot share one shuffle among
+        # them. Deduplicate once, write the narrow result, and read it back.
+        publish(self.txns, f"{run}/txns")
+        self.txns = read_published(self.spark, f"{run}/txns")
+        staged = f"{run}/base-metrics"
         frames = [getattr(self, n).withColumn("__base", F.lit(n)) for n in self.BASE]
         publish(reduce(DataFrame.unionByName, frames), staged)
         stored = read_published(self.spark, staged)
