@@ -92,3 +92,23 @@ def test_monthly_summary_totals_match_sources(spark):
     got = df.where((F.col("solution_org") == "LedgerPay") & (F.col("processor") != "ACH")) \
         .agg(F.sum("transaction_sum")).collect()[0][0]
     assert got == card
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unified_activity_one_row_per_key_and_day(spark, folder):
+    from pyspark.sql import functions as F
+
+    base = sf_dir(folder)
+    df = P.unified_activity(spark, base).cache()
+    dup = df.groupBy("activity_account_key", "transaction_date").count().where(F.col("count") > 1)
+    assert dup.count() == 0
+    assert df.where(F.col("payments_salesforce_account_id").isNull()
+                    & F.col("solution_customer_key").isNull()).count() == 0
+    # Every processor panel row with card volume reaches the unified panel
+    # with its volume (software matches never add processor volume).
+    proc = P.processor_activity(spark, base)
+    pv = proc.agg(F.sum("tpv")).collect()[0][0] or 0
+    uv_by_acct = (df.where(F.col("payments_salesforce_account_id").isNotNull())
+                  .groupBy("payments_salesforce_account_id", "transaction_date")
+                  .agg(F.max("tpv").alias("tpv")).agg(F.sum("tpv")).collect()[0][0] or 0)
+    assert uv_by_acct == pv
