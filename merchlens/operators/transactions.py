@@ -23,10 +23,13 @@ def latest_versions(txns: DataFrame, columns: list[str] | None = None,
     repeated versions are dropped map-side. No key holds more than its own
     versions, so the shuffle is free of skew.
     """
-    keep = [c for c in (columns or txns.columns) if c not in (key, version)]
+    wanted = list(columns or txns.columns)
+    keep = [c for c in wanted if c not in (key, version)]
+    # Output keeps the input's column order (key and version included).
+    order = [c for c in txns.columns if c in set(keep) | {key, version}]
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return (
-        txns.select(key, version, *keep)
+        txns.select(*order)
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .drop("_rank")

@@ -1,8 +1,8 @@
 """Month-end jobs over the revenue account mart, each a function of
 (spark, base) where `base` holds the source tables as `<name>.parquet`.
 
-Written tables live under a root folder (by default in the session's
-shared workspace):
+Written tables live under a root folder (by default a new folder in the
+session's shared workspace, so each call starts from empty ledgers):
 
 - `revenue_accounts_archive`: one partition per snapshot month; taking a
   month again overwrites only that month's partition.
@@ -15,7 +15,6 @@ shared workspace):
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +23,10 @@ from merchlens.operators import month_end as me
 from merchlens.operators import revenue_feed as rf
 from merchlens.sources.tables import (
     Tables,
+    fresh_dir,
     publish,
     read_published,
     read_published_or_empty,
-    workspace,
 )
 
 SNAPSHOT_MONTH = dt.date(2026, 12, 1)
@@ -45,11 +44,11 @@ ARCHIVE_SCHEMA = (
 
 
 def _root(spark: SparkSession, root: str | None) -> str:
-    return root or f"{workspace(spark)}/month_end"
+    return root or fresh_dir(spark, "month-end")
 
 
 def _fresh(spark: SparkSession, name: str) -> str:
-    return f"{workspace(spark)}/ledgers/{name}-{uuid.uuid4().hex}"
+    return fresh_dir(spark, name)
 
 
 # ------------------------------------------------------------------ snapshots

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.operators import revenue_feed as rf
-from merchlens.sources.tables import Tables, publish, read_published, workspace
+from merchlens.sources.tables import Tables, fresh_dir, publish, read_published
 
 DEFAULT_LOAD = rf.FeedLoad()
 
@@ -80,7 +80,7 @@ def revenue_feed_load(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_L
     """Run the monthly load of the staged file into the revenue fact and
     return the rows it wrote (the batch's subsidiaries from `from_month`)."""
     t = Tables(spark, base)
-    target = target or f"{workspace(spark)}/tables/revenue_fact"
+    target = target or f"{fresh_dir(spark, 'revenue-fact')}/revenue_fact"
     load_revenue_feed(spark, t.revenue_feed, t.subsidiary_map, target, p)
     fact = read_published(spark, target)
     rows, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
@@ -106,7 +106,7 @@ def revenue_feed_load_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOA
                          target: str | None = None) -> DataFrame:
     """The monthly load of a file holding a foreign-currency subsidiary,
     whose revenue is converted to dollars before the standard load."""
-    return revenue_feed_load(spark, base, p, target or f"{workspace(spark)}/tables/revenue_fact")
+    return revenue_feed_load(spark, base, p, target)
 
 
 def load_product_fx(spark: SparkSession, feed: DataFrame, target: str, p: rf.FeedLoad = FX_LOAD,
@@ -128,7 +128,7 @@ def revenue_product_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOAD,
                        target: str | None = None) -> DataFrame:
     """Write the foreign-currency subsidiary's converted rows to the
     product revenue fact and return them."""
-    target = target or f"{workspace(spark)}/tables/revenue_product"
+    target = target or f"{fresh_dir(spark, 'revenue-product')}/revenue_product"
     load_product_fx(spark, Tables(spark, base).revenue_feed, target, p)
     return (read_published(spark, target)
             .filter((F.col("subsidiary_key") == FX_KEY) & (F.col("month_key") >= p.from_month)))

@@ -61,6 +61,17 @@ def workspace(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder in the workspace for one run's tables.
+
+    Jobs that merge into or append to an existing table take that table as
+    an argument; called without one, they start from a new, empty table
+    here, so a run never picks up what another run (or another dataset)
+    left in a shared default location.
+    """
+    return f"{workspace(spark)}/runs/{name}-{uuid.uuid4().hex}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
