@@ -18,6 +18,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Settings for a cluster run over large inputs.
+
+    Shuffles start at three partitions per core, and adaptive execution
+    coalesces them toward 256 MB each, so a stage neither runs a few huge
+    tasks nor thousands of tiny ones; skewed partitions (a hot account or
+    client) over five times the median and 512 MB are split. Scan splits
+    of 256 MB keep Parquet tasks to a size an executor core holds.
+    """
+    cores = executors * cores_per_executor
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        # Broadcasts are chosen by size at run time; the fixed-size inputs
+        # (maps, calendars, batch keys) are far below this.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "merchlens") -> SparkSession:
     """A local session for development and tests."""
     b = (
