@@ -30,13 +30,27 @@ METRIC_TXN_COLUMNS = [
 
 
 class PaymentsModel:
-    def __init__(self, spark: SparkSession, base: str, cfg: Config = DEFAULT):
+    """The payments reporting model over the tables under `base`.
+
+    `current_txns`, when given, is the published current-state transaction
+    table kept by the upsert or the streaming ingest (latest version per
+    transaction); the model then reads it instead of deduplicating the
+    replicated versions itself.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, cfg: Config = DEFAULT,
+                 current_txns: str | None = None):
         self.spark = spark
         self.cfg = cfg
         self.t = Tables(spark, base)
+        self.current_txns = current_txns
 
     @cached_property
     def txns(self) -> DataFrame:
+        if self.current_txns is not None:
+            current = read_published(self.spark, self.current_txns)
+            keep = set(METRIC_TXN_COLUMNS) | {"transaction_id", "synced_at"}
+            return current.select(*[c for c in current.columns if c in keep])
         return latest_versions(self.t.payment_txns, METRIC_TXN_COLUMNS)
 
     @cached_property
@@ -155,8 +169,9 @@ class PaymentsModel:
         # The latest versions of the largest table feed six metrics, each
         # pruned to other columns, so Spark cannot share one shuffle among
         # them. Deduplicate once, write the narrow result, and read it back.
-        publish(self.txns, f"{run}/txns")
-        self.txns = read_published(self.spark, f"{run}/txns")
+        if self.current_txns is None:
+            publish(self.txns, f"{run}/txns")
+            self.txns = read_published(self.spark, f"{run}/txns")
         staged = f"{run}/base-metrics"
         frames = [getattr(self, n).withColumn("__base", F.lit(n)) for n in self.BASE]
         publish(reduce(DataFrame.unionByName, frames), staged)
@@ -271,11 +286,12 @@ estimated_revenue_daily = _metric("k_estimated_revenue")
 
 
 def daily_metrics(spark: SparkSession, base: str, cfg: Config = DEFAULT,
-                  target: str | None = None) -> DataFrame:
+                  target: str | None = None, current_txns: str | None = None) -> DataFrame:
     """Flagship daily build: all twenty KPIs in one long table, rebuilt in
     full and published (overwriting the previous version) at `target`,
-    by default `<workspace>/tables/daily_metrics`."""
-    model = PaymentsModel(spark, base, cfg)
+    by default `<workspace>/tables/daily_metrics`. With `current_txns` the
+    build reads that current-state transaction table."""
+    model = PaymentsModel(spark, base, cfg, current_txns)
     model.freeze_base_metrics()
     target = target or f"{workspace(spark)}/tables/daily_metrics"
     publish(model.all_metrics(), target)

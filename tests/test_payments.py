@@ -112,3 +112,14 @@ def test_unified_activity_one_row_per_key_and_day(spark, folder):
                   .groupBy("payments_salesforce_account_id", "transaction_date")
                   .agg(F.max("tpv").alias("tpv")).agg(F.sum("tpv")).collect()[0][0] or 0)
     assert uv_by_acct == pv
+
+
+def test_daily_metrics_from_current_state_table(spark, scratch_dir):
+    from merchlens.plans import transactions as T
+    from oracle import spark_rows
+
+    base = sf_dir("sf0.001")
+    T.transactions_upsert(spark, base, target=scratch_dir + "/current")
+    a = P.daily_metrics(spark, base, target=scratch_dir + "/a")
+    b = P.daily_metrics(spark, base, target=scratch_dir + "/b", current_txns=scratch_dir + "/current")
+    assert spark_rows(a) == spark_rows(b)
