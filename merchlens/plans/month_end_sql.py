@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the month-end jobs, with empty
+"""Check SQL (DuckDB dialect) for the month-end jobs, with empty
 ledgers, run by the tests over the same Parquet tables."""
 
 from __future__ import annotations

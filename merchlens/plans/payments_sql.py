@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the payments jobs.
+"""Check SQL (DuckDB dialect) for the payments jobs.
 
 Each constant states what one job returns, in the plain form: range joins
 for interval counts, correlated sums for windows, the dense panel for panel

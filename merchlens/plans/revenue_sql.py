@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the revenue-file jobs, run by the
+"""Check SQL (DuckDB dialect) for the revenue-file jobs, run by the
 tests over the same Parquet tables and compared with the Spark jobs."""
 
 from __future__ import annotations

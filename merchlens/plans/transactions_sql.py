@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the replication jobs."""
+"""Check SQL (DuckDB dialect) for the replication jobs."""
 
 from __future__ import annotations
 

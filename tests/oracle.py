@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same
+"""Compare a Spark result with check SQL run by DuckDB over the same
 Parquet tables (registered as views under their table names)."""
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def spark_rows(df, columns=None) -> tuple[list[str], list[tuple]]:
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     pdf = con.execute(sql).fetchdf()
     missing = [c for c in columns if c not in pdf.columns]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"check SQL lacks columns {missing}"
     return rows_of(pdf, columns)
 
 

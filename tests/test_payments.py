@@ -1,4 +1,4 @@
-"""Payments jobs against their reference SQL, on the small tables and on
+"""Payments jobs against their check SQL, on the small tables and on
 the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Revenue-file checks and load against reference SQL, plus the load's
+"""Revenue-file checks and load against check SQL, plus the load's
 laws: restating replaces the batch's subsidiaries, re-loading changes
 nothing, and control totals match what was written."""
 
