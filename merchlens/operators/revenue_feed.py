@@ -84,7 +84,7 @@ class FeedLoad:
 
 def subsidiary_keys(subsidiary_map: DataFrame) -> DataFrame:
     """Match key (lower case, no spaces) -> subsidiary key, one row per match
-    key. The map is a fixed reference table of a few rows, so the result is
+    key. The map is a fixed lookup table of a few rows, so the result is
     marked for broadcast."""
     m = subsidiary_map.select(
         squash_key("map_ec_revenue_subsidiary").alias("match_key"), "subsidiary_key")
