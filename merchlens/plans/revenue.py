@@ -141,3 +141,13 @@ def billing_frequency_label(spark: SparkSession, base: str, p: rf.FeedLoad = DEF
 
     terms = rf.billing_term_months(Tables(spark, base).revenue_feed, p.exempt_subsidiary)
     return terms.withColumn("billing_frequency", frequency_label(F.col("months_term").cast("string")))
+
+
+def revenue_movements(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD) -> DataFrame:
+    """Monthly billed customers, recurring revenue, and new and lost
+    customers per subsidiary, from the rows the revenue load writes."""
+    from merchlens.operators.revenue_movements import revenue_movements as movements
+
+    t = Tables(spark, base)
+    rows, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
+    return movements(rows)

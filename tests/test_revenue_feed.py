@@ -121,3 +121,38 @@ def test_customer_cancel_date_all_or_nothing(spark):
     per = df.groupBy("subsidiary", "unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("cancel_date").alias("dated"))
     assert per.where((F.col("dated") != 0) & (F.col("dated") != F.col("n"))).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_revenue_movements_equal_brute_force(spark, folder):
+    import collections
+
+    base = sf_dir(folder)
+    rows, _ = rf.split(spark.read.schema(SCHEMAS["revenue_feed"]).parquet(base + "/revenue_feed.parquet"),
+                       spark.read.schema(SCHEMAS["subsidiary_map"]).parquet(base + "/subsidiary_map.parquet"),
+                       rf.FeedLoad())
+    per = collections.defaultdict(decimal.Decimal)
+    for r in rows.collect():
+        per[(r.subsidiary_key, r.unique_identifier, r.month_key)] += r.revenue or 0
+    billed = {k: v for k, v in per.items() if v > 0}
+
+    def shift(mk, n):
+        y, m = divmod((mk // 10000) * 12 + (mk // 100 % 100) - 1 + n, 12)
+        return y * 10000 + (m + 1) * 100 + 1
+
+    last = {}
+    for (s, _, m) in billed:
+        last[s] = max(last.get(s, 0), m)
+    want = collections.defaultdict(lambda: [0, decimal.Decimal(0), 0, 0])
+    for (s, c, m), v in billed.items():
+        w = want[(s, m)]
+        w[0] += 1
+        w[1] += v
+        if (s, c, shift(m, -1)) not in billed:
+            w[2] += 1
+        if (s, c, shift(m, 1)) not in billed and shift(m, 1) <= last[s]:
+            want[(s, shift(m, 1))][3] += 1
+    got = {(r.subsidiary_key, r.month.year * 10000 + r.month.month * 100 + 1):
+           [r.customers, r.mrr, r.new_customers, r.lost_customers]
+           for r in R.revenue_movements(spark, base).collect()}
+    assert got == {k: v for k, v in want.items()}
