@@ -114,3 +114,29 @@ FROM parsed
 WHERE lower(subsidiary) = 'lumen optical' AND month_key IS NOT NULL AND month_key >= 20190101
   AND NOT (cancel_date IS NOT NULL AND lower(cancel_date) <> 'nat' AND cancel_parsed IS NULL)
   AND NOT (revenue IS NOT NULL AND revenue_parsed IS NULL)"""
+
+REVENUE_MOVEMENTS_SQL = f"""WITH {_KEYS}, {_PARSED}, {_GOOD},
+billed AS (
+  SELECT subsidiary_key,
+         CASE WHEN subsidiary = 'Summit Legal' THEN account_name || ' (' || unique_id || ')' ELSE unique_id END AS cust,
+         CAST(strptime(CAST(month_key AS VARCHAR), '%Y%m%d') AS DATE) AS month, sum(revenue_parsed) AS mrr
+  FROM good GROUP BY ALL HAVING sum(revenue_parsed) > 0),
+runs AS (
+  SELECT *, lag(month) OVER (PARTITION BY subsidiary_key, cust ORDER BY month) AS prev,
+            lead(month) OVER (PARTITION BY subsidiary_key, cust ORDER BY month) AS nxt
+  FROM billed),
+last AS (SELECT subsidiary_key, max(month) AS last_month FROM billed GROUP BY 1),
+here AS (
+  SELECT subsidiary_key, month, count(*) AS customers, sum(mrr) AS mrr,
+         count(*) FILTER (WHERE prev IS NULL OR prev <> CAST(month - INTERVAL 1 MONTH AS DATE)) AS new_customers
+  FROM runs GROUP BY ALL),
+gone AS (
+  SELECT r.subsidiary_key, CAST(r.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS lost_customers
+  FROM runs r JOIN last l USING (subsidiary_key)
+  WHERE (r.nxt IS NULL OR r.nxt <> CAST(r.month + INTERVAL 1 MONTH AS DATE))
+    AND CAST(r.month + INTERVAL 1 MONTH AS DATE) <= l.last_month
+  GROUP BY ALL)
+SELECT coalesce(h.subsidiary_key, g.subsidiary_key) AS subsidiary_key, coalesce(h.month, g.month) AS month,
+       coalesce(h.customers, 0) AS customers, coalesce(h.mrr, 0) AS mrr,
+       coalesce(h.new_customers, 0) AS new_customers, coalesce(g.lost_customers, 0) AS lost_customers
+FROM here h FULL JOIN gone g ON h.subsidiary_key = g.subsidiary_key AND h.month = g.month"""

@@ -20,7 +20,7 @@ from conftest import sf_dir
 
 CASES = ["feed_coverage", "unmapped_subsidiaries", "bad_cancel_dates", "feed_domain_values",
          "billing_term_months", "control_totals", "revenue_feed_load", "revenue_feed_load_fx",
-         "revenue_product_fx", "customer_cancel_date"]
+         "revenue_product_fx", "customer_cancel_date", "revenue_movements"]
 LOADS = ("revenue_feed_load", "revenue_feed_load_fx", "revenue_product_fx")
 
 
