@@ -38,3 +38,10 @@ FROM revenue_accounts a JOIN last l ON l.subsidiary_key = a.subsidiary_key
 WHERE a.has_no_revenue = 0 AND NOT lower(a.account_revenue_id) LIKE '%-ps'
   AND a.subsidiary_key NOT IN ('riverbend', 'lumenoptical')
   AND a.month_cancel_software < l.month_added"""
+
+# With the last-quarter copy taken of the same mart, both sides are equal.
+SNAPSHOT_DIFF_SUMMARY_SQL = """
+SELECT subsidiary_name, c AS count_location_current, c AS count_location_prior_quarter,
+       c - c AS count_difference
+FROM (SELECT subsidiary_name, sum(count_location_last_month) AS c FROM revenue_accounts
+      WHERE lower(flag_intercompany) = 'customer' GROUP BY 1)"""

@@ -13,7 +13,8 @@ from merchlens.sources.tables import Tables, read_published
 from oracle import assert_same, duck
 from conftest import sf_dir
 
-CASES = ["unregistered_cancellations", "unregistered_reactivations", "account_lookup"]
+CASES = ["unregistered_cancellations", "unregistered_reactivations", "account_lookup",
+         "snapshot_diff_summary"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
