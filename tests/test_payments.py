@@ -38,6 +38,7 @@ CASES = {
     "attach_rate_daily": S.ATTACH_RATE_SQL,
     "attach_rate_new_daily": S.ATTACH_RATE_NEW_SQL,
     "estimated_revenue_daily": S.ESTIMATED_REVENUE_SQL,
+    "processor_monthly_summary": S.PROCESSOR_MONTHLY_SUMMARY_SQL,
 }
 
 _CONS = {}
