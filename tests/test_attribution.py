@@ -11,7 +11,8 @@ from merchlens.plans import marketing_sql as S
 from oracle import assert_same, duck
 from conftest import sf_dir
 
-CASES = ["classify_source", "flag_brand_keyword", "product_line", "sales_leads"]
+CASES = ["classify_source", "flag_brand_keyword", "product_line", "sales_leads", "classify_channel",
+         "classify_medium"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
