@@ -12,7 +12,7 @@ from oracle import assert_same, duck
 from conftest import sf_dir
 
 CASES = ["classify_source", "flag_brand_keyword", "product_line", "sales_leads", "classify_channel",
-         "attributed_accounts", "attributed_leads",
+         "attributed_accounts", "attributed_leads", "marketing_funnel",
          "classify_medium"]
 
 
