@@ -83,6 +83,12 @@ def hash_words(column: pa.Array | pa.ChunkedArray) -> Words:
     """64-bit hashes of the words of each text, with A-Z lower-cased."""
     data, offsets = text_bytes(column)
     starts, ends = spans(data, offsets)
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counted: np.ndarray = ~_SPACE) -> np.ndarray:
+    """Hash of each span, with A-Z lower-cased, from the bytes that the table
+    `counted` marks; the others are passed over."""
     hashes = np.empty(len(starts), np.uint64)
     longest = int((ends - starts).max(initial=0))
     powers = np.ones(longest, np.uint64)
@@ -93,13 +99,14 @@ def hash_words(column: pa.Array | pa.ChunkedArray) -> Words:
         low, high = int(starts[at]), int(ends[to - 1])
         part = data[low:high]
         begin = starts[at:to] - low
-        # distance from the start of the word, or of the white space after it
-        place = np.arange(high - low) - np.repeat(begin, np.diff(np.append(begin, high - low)))
-        value = _BYTES[_FOLD[part]] * powers[np.minimum(place, longest - 1)]
-        value[_SPACE[part]] = 0
+        valid = counted[part]
+        place = np.cumsum(valid, dtype=np.int32)
+        place -= np.repeat(place[begin] - valid[begin], np.diff(np.append(begin, high - low)))
+        value = _BYTES[_FOLD[part]] * powers[np.maximum(place, 1) - 1]
+        value[~valid] = 0
         hashes[at:to] = np.add.reduceat(value, begin)
         at = to
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return mix(hashes)
 
 
 def windows(words: Words, size: int) -> Words:
@@ -118,13 +125,13 @@ def windows(words: Words, size: int) -> Words:
     return Words(mix(joined[keep]), first)
 
 
-def runs(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about `size` text bytes each."""
+def runs(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 23, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of about `size` text bytes and at most `rows` rows."""
     if not batch.num_rows:
         return
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        to = min(at + rows, max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1))
         yield batch.slice(at, to - at)
         at = to
