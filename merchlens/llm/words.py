@@ -86,9 +86,10 @@ def hash_words(column: pa.Array | pa.ChunkedArray) -> Words:
     return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counted: np.ndarray = ~_SPACE) -> np.ndarray:
-    """Hash of each span, with A-Z lower-cased, from the bytes that the table
-    `counted` marks; the others are passed over."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counted: np.ndarray = ~_SPACE,
+               fold: np.ndarray = _FOLD) -> np.ndarray:
+    """Hash of each span from the bytes that the table `counted` marks, with
+    A-Z lower-cased by `fold`; the other bytes are passed over."""
     hashes = np.empty(len(starts), np.uint64)
     longest = int((ends - starts).max(initial=0))
     powers = np.ones(longest, np.uint64)
@@ -102,7 +103,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counted:
         valid = counted[part]
         place = np.cumsum(valid, dtype=np.int32)
         place -= np.repeat(place[begin] - valid[begin], np.diff(np.append(begin, high - low)))
-        value = _BYTES[_FOLD[part]] * powers[np.maximum(place, 1) - 1]
+        value = _BYTES[fold[part]] * powers[np.maximum(place, 1) - 1]
         value[~valid] = 0
         hashes[at:to] = np.add.reduceat(value, begin)
         at = to
