@@ -42,8 +42,8 @@ def measure(docs: DataFrame) -> DataFrame:
     A null text counts as an empty one: all counts 0 and no line.
     """
     text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", F.col("source").alias("host"), text.alias("text")).select(
-        "doc_id", "host", "text",
+    split = docs.select("doc_id", F.col("source").alias("host"), text.alias("text"), F.xxhash64("text").alias("content")).select(
+        "doc_id", "host", "text", "content",
         F.filter(F.split("text", SPACE + "+"), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("raw_lines"))
     hashed = split.select(
@@ -66,7 +66,7 @@ def measure(docs: DataFrame) -> DataFrame:
     blanks = F.translate("text", " \t\n\x0b\f\r", "")
     words_of = lambda line: (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).cast("long")
     return placed.select(
-        "doc_id", "host",
+        "doc_id", "host", "content",
         F.size("words").cast("long").alias("n_words"),
         F.length(blanks).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -90,15 +90,9 @@ def boilerplate(measured: DataFrame, max_docs: int, max_share: float) -> DataFra
             .where(F.col("docs") > F.col("host_docs") * max_share).select("host", "line"))
 
 
-def line_quality(docs: DataFrame, max_docs: int = 10, max_share: float = 0.05,
+def judged(docs: DataFrame, max_docs: int = 10, max_share: float = 0.05,
                  min_words: int = 20, min_left: float = 0.3, max_repeat: float = 0.3) -> DataFrame:
-    """The verdict on each document of (doc_id, text, source), one row per row.
-
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept and removed_words. A null or empty text
-    has no words and fails. Rows with a null source form one host. Repeated
-    rows all get the same verdict; other columns are ignored.
-    """
+    """What `line_quality` returns, and the host and a hash of the text."""
     measured = staged(measure(docs).withColumn("row", F.monotonically_increasing_id()), "line-rules")
     common = boilerplate(measured, max_docs, max_share).select(F.col("host").alias("of_host"), F.col("line").alias("common"))
     lines = measured.select("row", "host", F.inline("lines"))
@@ -106,12 +100,32 @@ def line_quality(docs: DataFrame, max_docs: int = 10, max_share: float = 0.05,
                .groupBy("row").agg(F.sum("words").alias("removed_words")))
     left = F.col("n_words") - F.col("removed_words")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeat).cast("decimal(9,6)"))
-    return (measured.drop("lines", "host").join(removed, "row", "left")
+    return (measured.drop("lines").join(removed, "row", "left")
             .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"),
                     (~failed & (left >= min_words) & (left >= F.col("n_words") * min_left)).alias("kept"),
-                    "removed_words"))
+                    "removed_words", "host", "content"))
+
+
+def line_quality(docs: DataFrame, **limits: float) -> DataFrame:
+    """The verdict on each document of (doc_id, text, source), one row per row.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept and removed_words. A null or empty text
+    has no words and fails. Rows with a null source form one host. Repeated
+    rows all get the same verdict; other columns are ignored.
+    """
+    return judged(docs, **limits).drop("host", "content")
+
+
+def good_documents(docs: DataFrame, **limits: float) -> DataFrame:
+    """`docs` without those that the rules reject."""
+    bad = judged(docs, **limits).where(~F.col("kept")).select(
+        F.col("doc_id").alias("of_doc"), F.col("host").alias("of_host"), F.col("content").alias("of_content")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.col("source").alias("host"), F.xxhash64("text").alias("content"))
+    return rows.join(bad, (F.col("content") == F.col("of_content")) & F.col("id").eqNullSafe(F.col("of_doc"))
+                     & F.col("host").eqNullSafe(F.col("of_host")), "left_anti").select("doc.*")
 
 
 def document_line_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -175,15 +175,9 @@ def tile_pairs(members: DataFrame, tile: int, percent: int) -> DataFrame:
     return tiled.join(needed, (F.col("part") == F.col("of")) & (F.col("tile") == F.col("at"))).drop("of", "at")
 
 
-def similar_texts(docs: DataFrame, percent: int = 80, tile: int = TILE) -> DataFrame:
-    """The component of each document of (doc_id, text), one row per row.
-
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that can
-    be reached over links, the own one included. A null or empty text has no
-    shingle and is its own component. Repeated rows are linked like copies;
-    null ids never become a component_id unless the component has no other.
-    Other columns are ignored.
-    """
+def components(docs: DataFrame, percent: int, tile: int) -> DataFrame:
+    """(doc_id, content, n_shingles, component) of each row, with a hash of the
+    text as content. Documents without shingles have no component."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     signed = staged(rows.mapInArrow(sign, "doc_id long, content long, n_shingles long, node long, keys array<long>"), "shingles")
     nodes = (signed.where("node is not null").groupBy("node", "n_shingles")
@@ -193,24 +187,43 @@ def similar_texts(docs: DataFrame, percent: int = 80, tile: int = TILE) -> DataF
     placed = staged(tile_pairs(members, tile, percent), "tile-pairs")
     texts = rows.join(placed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("content") == F.col("of_content")))
     linked = staged(texts.select("part", "first", "second", "tile", "node", "text").groupBy("part", "first", "second")
-                    .applyInPandas(compare(percent), "node long, label long"), "linked")
+                    .applyInPandas(compare(percent), "node long, label long"), "linked").where("node != label")
     if placed.where("second > 0").limit(1).count():
-        linked = connected_components(linked.where("node != label").select(F.col("node").alias("src"), F.col("label").alias("dst")))
-    grouped = signed.select("doc_id", "n_shingles", F.col("node").alias("own")).join(
-        linked.where("node != label"), F.col("own") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "own").alias("component"))
+        linked = connected_components(linked.select(F.col("node").alias("src"), F.col("label").alias("dst")))
+    return signed.select("doc_id", "content", "n_shingles", F.col("node").alias("own")).join(
+        linked, F.col("own") == F.col("node"), "left").select(
+        "doc_id", "content", "n_shingles", F.coalesce("label", "own").alias("component"))
+
+
+def similar_texts(docs: DataFrame, percent: int = 80, tile: int = TILE) -> DataFrame:
+    """The component of each document of (doc_id, text), one row per row.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that can
+    be reached over links, the own one included. A null or empty text has no
+    shingle and is its own component. Repeated rows are linked like copies;
+    null ids never become a component_id unless the component has no other.
+    Other columns are ignored.
+    """
+    grouped = components(docs, percent, tile)
     smallest = (grouped.where("component is not null").groupBy(F.col("component").alias("of"))
                 .agg(F.min("doc_id").alias("component_id")))
     return grouped.join(smallest, F.col("component") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """`docs` with one document of each component, the one whose id names it.
-    Of repeated rows with that id one stays."""
-    found = similar_texts(docs, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("stays")).distinct()
-    kept = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id")).join(found, F.col("id").eqNullSafe(F.col("stays")))
-    return kept.select("doc.*").dropDuplicates(["doc_id"])
+def one_of_each(docs: DataFrame, percent: int = 80, tile: int = TILE) -> DataFrame:
+    """`docs` with one document of each component, the one with the smallest id.
+    Documents without words are in no component and stay. Of rows that repeat
+    both id and text, one stays."""
+    grouped = components(docs, percent, tile)
+    first = (grouped.groupBy("component", F.when(F.col("component").isNull(), F.struct("doc_id", "content")).alias("alone"))
+             .agg(F.min(F.struct("doc_id", "content")).alias("one"))
+             .select(F.col("one.doc_id").alias("stays"), F.col("one.content").alias("text_stays")))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("stays")) & (F.col("content") == F.col("text_stays")), "left_semi")
+    if grouped.groupBy("doc_id", "content").count().where("count > 1").limit(1).count():
+        kept = kept.dropDuplicates(["id", "content"])
+    return kept.select("doc.*")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
