@@ -157,7 +157,10 @@ def candidate_groups(nodes: DataFrame) -> DataFrame:
     connected part of the candidate graph in which they lie."""
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("key", "hub")
-    edges = keyed.join(hubs, "key").where("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
+    # A node needs one edge, to its smallest hub, if its other hubs have one there as well.
+    near = keyed.join(hubs, "key").select("node", "hub").distinct().select(
+        "node", "hub", F.min("hub").over(Window.partitionBy("node")).alias("least"))
+    edges = near.select(F.explode(F.array("node", "hub")).alias("src"), F.col("least").alias("dst")).where("src != dst").distinct()
     return connected_components(edges).withColumnRenamed("label", "part")
 
 

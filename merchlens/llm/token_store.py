@@ -7,9 +7,11 @@ frequency table; a segment ends at `SEGMENT` ids, which bounds what a task
 holds. The store is a Parquet table with one block a row, so it is committed as
 a whole, and a lost task is run again.
 
-Encoding a word costs far more than finding it again. A text is cut before each
-single space that a visible character follows, where the byte-level pattern
-always begins a new piece, and each worker encodes every different piece once.
+Encoding a word costs far more than finding it again. Texts are cut where the
+byte-level pattern always begins a new piece: before the last space ahead of a
+visible character, before a single line break between visible characters, and
+between a letter and a punctuation mark. Each worker encodes every different
+piece once.
 """
 
 from __future__ import annotations
@@ -37,10 +39,28 @@ REMEMBERED = 2_000_000
 
 BLOCKS = ("part long, block long, doc_ids array<long>, lengths array<long>, n_tokens long, frequencies binary, data binary")
 
+_BYTE = np.arange(256)
 _ALL = np.ones(256, bool)
-_SAME = np.arange(256, dtype=np.uint8)
+_SAME = _BYTE.astype(np.uint8)
 # first bytes of characters that can follow a space and are not white space themselves
-_VISIBLE = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+_VISIBLE = (_BYTE > 32) & ~np.isin(_BYTE, [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+_PLAIN = (_BYTE > 32) & (_BYTE < 127)
+_LETTER = ((_BYTE >= 65) & (_BYTE <= 90)) | ((_BYTE >= 97) & (_BYTE <= 122))
+# special tokens, such as <|endoftext|>, have a bar or a bracket behind a letter
+_MARK = np.isin(_BYTE, np.frombuffer(b".,;:!?'\"()-", np.uint8))
+
+
+def cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the pieces of all texts."""
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data) > 1:
+        cut[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]]
+        cut[1:-1] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+        cut[1:-2] |= (data[1:-1] == 10) & _PLAIN[data[:-2]] & _PLAIN[data[2:]]
+    cut[offsets] = True
+    cut[-1] = False
+    starts = np.flatnonzero(cut)
+    return starts, np.append(starts[1:], len(data))[: len(starts)]
 
 
 class Encoder:
@@ -62,39 +82,54 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        # tokens that begin with a space, and with a line break, as byte-level vocabularies write them
+        self.led = {}
+        for lead, written in ((32, "Ġ"), (10, "Ċ")):
+            self.led[lead] = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.led[lead][[i for token, i in vocabulary.items() if token.startswith(written)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def plain(self, pieces: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def words(self, pieces: list[str], together: int = 256) -> list[np.ndarray]:
-        """Ids of pieces with one space, at their start: many are encoded as one
-        text and told apart by the tokens that begin with a space."""
-        out = []
-        groups = [pieces[k : k + together] for k in range(0, len(pieces), together)]
-        for group, ids in zip(groups, self.plain(["".join(g) for g in groups])):
-            first = np.flatnonzero(self.spaced[ids])
-            out += np.split(ids, first[1:]) if len(first) == len(group) and first[0] == 0 else self.plain(group)
-        return out
+    def plain(self, pieces: list[bytes]) -> list[np.ndarray]:
+        texts = [p.decode("utf-8", "replace") for p in pieces]
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def together(self, pieces: list[bytes], lead: int, size: int = 256) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids, and their number per piece, of pieces with the byte `lead` at
+        their start only: many are encoded as one text and told apart by it."""
+        groups = [pieces[k : k + size] for k in range(0, len(pieces), size)]
+        found, lengths = [], []
+        for group, ids in zip(groups, self.plain([b"".join(g) for g in groups])):
+            first = np.flatnonzero(self.led[lead][ids])
+            if len(first) == len(group) and first[0] == 0:
+                found.append(ids)
+                lengths.append(np.diff(np.append(first, len(ids))))
+            else:
+                each = self.plain(group)
+                found += each
+                lengths.append(np.array([len(e) for e in each]))
+        return found, lengths
 
     def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         text = data.tobytes()
-        pieces = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-        word = np.array([len(p) > 1 and p[0] == 32 and p.count(b" ") == 1 for p in pieces], bool)
-        order = np.concatenate([np.flatnonzero(word), np.flatnonzero(~word)])
-        texts = [pieces[k].decode("utf-8", "replace") for k in order]
-        n = int(word.sum())
-        found = self.words(texts[:n]) + (self.plain(texts[n:]) if n < len(texts) else [])
-        length = np.array([len(f) for f in found], np.int64)
+        blanks = np.cumsum((data == 32) | (data == 10), dtype=np.int32)
+        lone = (blanks[ends - 1] == blanks[starts]) & (ends - starts > 1)
+        kind = np.where(lone & np.isin(data[starts], [32, 10]), data[starts], 0)
+        order, found, lengths = [], [], []
+        for lead in (32, 10, 0):
+            own = np.flatnonzero(kind == lead)
+            pieces = [text[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())]
+            ids, counts = self.together(pieces, lead) if lead else ((each := self.plain(pieces)), [np.array([len(e) for e in each], np.int64)])
+            order.append(own)
+            found += ids
+            lengths += counts
+        length = np.concatenate(lengths).astype(np.int64)
         start = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate([self.ids, *found])
-        keys = np.concatenate([self.keys, keys[order]])
+        keys = np.concatenate([self.keys, keys[np.concatenate(order)]])
         sort = np.argsort(keys, kind="stable")
         self.keys, self.start, self.length = keys[sort], np.concatenate([self.start, start])[sort], np.concatenate([self.length, length])[sort]
 
@@ -102,13 +137,7 @@ class Encoder:
         """Ids of all texts, one after the other, each with the id `end` behind
         it, and the number of ids of each text."""
         data, offsets = text_bytes(column)
-        cut = np.zeros(len(data) + 1, bool)
-        if len(data):
-            cut[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]]
-        cut[offsets] = True
-        cut[-1] = False
-        starts = np.flatnonzero(cut)
-        ends = np.append(starts[1:], len(data))[: len(starts)]
+        starts, ends = cuts(data, offsets)
         keys = hash_spans(data, starts, ends, _ALL, _SAME) + (ends - starts).astype(np.uint64)
         different, one, piece = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
