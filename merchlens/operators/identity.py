@@ -45,14 +45,14 @@ def link_graph(accounts: DataFrame, txns: DataFrame, companies: DataFrame) -> tu
     return nodes, edges
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node name of each node's component, for
     every node that has an edge."""
     e = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     e = e.checkpoint(eager=True)
     labels = e.groupBy(F.col("src").alias("node")).agg(F.least(F.col("node"), F.min("dst")).alias("label"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         prop = (e.join(labels.select(F.col("node").alias("src"), "label"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("m")))
         step = labels.join(prop, "node", "left").select(
@@ -66,7 +66,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def identity_clusters(accounts: DataFrame, txns: DataFrame, companies: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _anti(df: DataFrame, ledger: DataFrame, id_col: str = "account_revenue_id")
 
 def last_loaded_month(loaded_rows: DataFrame) -> DataFrame:
     """Latest month loaded per subsidiary key (a handful of rows)."""
-    return F.broadcast(loaded_rows.groupBy("subsidiary_key").agg(
+    return (loaded_rows.groupBy("subsidiary_key").agg(
         month_key_to_date(F.max("month_key")).alias("last_load")))
 
 

@@ -17,7 +17,7 @@ from merchlens.config import Config
 from merchlens.functions.columns import safe_make_date
 
 SUMMARY_COLUMNS = ["activity_period_date", "solution_org", "processor", "transaction_sum", "volume",
-                   "net_revenue", "processing_merchants", "active_merchants"]
+                   "processing_merchants"]
 PROCESSOR_BRAND = "LedgerPay"
 
 
@@ -25,19 +25,19 @@ def _shape(df: DataFrame) -> DataFrame:
     return df.select(
         "activity_period_date", "solution_org", "processor",
         F.col("transaction_sum").cast("bigint"), F.col("volume").cast("decimal(28,2)"),
-        F.lit("").alias("net_revenue"), F.col("processing_merchants").cast("bigint"),
-        F.lit("").alias("active_merchants"))
+        F.col("processing_merchants").cast("bigint"))
 
 
 def gateway_feed(payments: DataFrame, links: DataFrame, cfg: Config) -> DataFrame:
     day = safe_make_date("year", "month", "day")
     p = payments.select("coid", "gateway", "transaction_count", "tpv", day.alias("d")) \
         .where(F.col("d") >= F.lit(cfg.metric_start))
-    lk = links.select(F.col("ubase_company_id").alias("__coid"), F.lower("gateway_name").alias("__gw"),
-                      "payfac_id").dropDuplicates(["__coid", "__gw", "payfac_id"])
+    # A company can reach one gateway through several facilitators; its payments count once.
+    lk = (links.groupBy(F.col("ubase_company_id").alias("__coid"), F.lower("gateway_name").alias("__gw"))
+          .agg(F.max(F.coalesce(F.col("payfac_id") == cfg.house_payfac_id, F.lit(False))).alias("aliased")))
     j = p.join(lk, (p["coid"] == lk["__coid"]) & (F.lower(p["gateway"]) == lk["__gw"]), "left")
     house = F.lower("gateway") == cfg.house_gateway.lower()
-    processor = (F.when(house & (F.col("payfac_id") == cfg.house_payfac_id), F.lit(cfg.house_gateway_alias))
+    processor = (F.when(house & F.coalesce("aliased", F.lit(False)), F.lit(cfg.house_gateway_alias))
                  .when(house, F.lit(PROCESSOR_BRAND))
                  # Gateway names vary in case; one processor per name.
                  .otherwise(F.initcap(F.lower("gateway"))))
@@ -46,9 +46,8 @@ def gateway_feed(payments: DataFrame, links: DataFrame, cfg: Config) -> DataFram
          .where(F.col("processor").isNotNull() & (F.col("processor") != PROCESSOR_BRAND))
          .groupBy("activity_period_date", "processor")
          .agg(F.sum("transaction_count").alias("transaction_sum"), F.sum("tpv").alias("volume"),
-              F.count_distinct("coid").alias("__m")))
-    return _shape(g.select("*", F.lit(cfg.software_org_label).alias("solution_org"),
-                           F.when(F.col("volume") >= 5, F.col("__m")).alias("processing_merchants")))
+              F.count_distinct("coid").alias("processing_merchants")))
+    return _shape(g.select("*", F.lit(cfg.software_org_label).alias("solution_org")))
 
 
 def processor_feeds(txns: DataFrame, accounts: DataFrame, cfg: Config) -> DataFrame:

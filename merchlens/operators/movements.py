@@ -48,7 +48,7 @@ def replace_groups(target: DataFrame, batch: DataFrame, key: str = "sub") -> Dat
     """The target with the whole history of every key in the batch
     replaced by the batch's rows. The batch's keys (a few subsidiaries)
     are joined by broadcast; rows with a NULL key are never replaced."""
-    keys = F.broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct())
+    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     return target.join(keys, key, "left_anti").unionByName(batch.select(*target.columns))
 
 

@@ -88,7 +88,7 @@ def subsidiary_keys(subsidiary_map: DataFrame) -> DataFrame:
     marked for broadcast."""
     m = subsidiary_map.select(
         squash_key("map_ec_revenue_subsidiary").alias("match_key"), "subsidiary_key")
-    return F.broadcast(m.groupBy("match_key").agg(F.min("subsidiary_key").alias("subsidiary_key")))
+    return m.groupBy("match_key").agg(F.min("subsidiary_key").alias("subsidiary_key"))
 
 
 def with_subsidiary_key(feed: DataFrame, subsidiary_map: DataFrame) -> DataFrame:
@@ -294,7 +294,7 @@ def restate(target: DataFrame | None, batch: DataFrame, from_month: int) -> Data
     """
     if target is None:
         return batch
-    keys = F.broadcast(batch.select("subsidiary_key").distinct().withColumn("__hit", F.lit(True)))
+    keys = batch.select("subsidiary_key").distinct().withColumn("__hit", F.lit(True))
     kept = (target.join(keys, "subsidiary_key", "left")
             .filter(F.col("__hit").isNull() | (F.col("month_key") < from_month))
             .select(*target.columns))

@@ -28,7 +28,7 @@ def revenue_movements(rows: DataFrame) -> DataFrame:
             .withColumn("next", F.lead("month").over(w)))
     new = F.col("prev").isNull() | (F.col("prev") != F.add_months("month", -1))
     ends = F.col("next").isNull() | (F.col("next") != F.add_months("month", 1))
-    last = F.broadcast(billed.groupBy("subsidiary_key").agg(F.max("month").alias("last_month")))
+    last = billed.groupBy("subsidiary_key").agg(F.max("month").alias("last_month"))
     here = runs.select("subsidiary_key", "month", F.lit(1).alias("c"), "mrr",
                        new.cast("int").alias("n"), F.lit(0).alias("l"))
     gone = (runs.where(ends).join(last, "subsidiary_key")

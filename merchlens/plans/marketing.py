@@ -20,12 +20,12 @@ def _labelled(spark: SparkSession, base: str, account_label, lead_label, name: s
 
 def classify_channel(spark: SparkSession, base: str, r: at.Rules = at.DEFAULT_RULES) -> DataFrame:
     """Marketing sub-source of every processor account and lead."""
-    return _labelled(spark, base, at.account_sub_source(r), at.lead_sub_source(r), "sub_lead_source")
+    return _labelled(spark, base, at.sub_source(r), at.sub_source(r), "sub_lead_source")
 
 
 def classify_medium(spark: SparkSession, base: str, r: at.Rules = at.DEFAULT_RULES) -> DataFrame:
     """Marketing medium of every processor account and lead."""
-    return _labelled(spark, base, at.account_medium(r), at.lead_medium(r), "utm_medium")
+    return _labelled(spark, base, at.medium(r), at.medium(r), "utm_medium")
 
 
 def classify_source(spark: SparkSession, base: str, r: at.Rules = at.DEFAULT_RULES) -> DataFrame:

@@ -179,26 +179,33 @@ def account_lookup(spark: SparkSession, base: str, fragment: str = "co", limit:
     return me.account_lookup(Tables(spark, base).revenue_accounts, fragment, limit)
 
 
-def _last_quarter(spark: SparkSession, base: str, root: str | None) -> DataFrame:
-    root = _root(spark, root)
-    lq = read_published(spark, f"{root}/revenue_accounts_snapshot_lq")
-    if lq is None:
-        take_snapshot(spark, Tables(spark, base).revenue_accounts, SNAPSHOT_MONTH, root)
-        lq = read_published(spark, f"{root}/revenue_accounts_snapshot_lq")
-    return lq
+def closed_marts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The account mart with the locations of one month, as the latest close
+    and the one before it kept them. The month is the last that both hold."""
+    t = Tables(spark, base)
+    activity = t.revenue_activity.distinct()
+    held = activity.groupBy("close_month").agg(F.max("month").alias("last")).orderBy(F.desc("close_month")).limit(2).collect()
+    if not held:
+        held = [{"close_month": None, "last": None}]
+    month = min(r["last"] for r in held)
+
+    def mart(close: dt.date | None) -> DataFrame:
+        counts = (activity.where((F.col("close_month") == F.lit(close)) & (F.col("month") == F.lit(month)))
+                  .groupBy("account_revenue_key").agg(F.sum("count_location").alias("count_location_last_month")))
+        return t.revenue_accounts.drop("count_location_last_month").join(counts, "account_revenue_key")
+
+    return mart(held[0]["close_month"]), mart(held[-1]["close_month"])
 
 
-def snapshot_diff_accounts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Accounts whose customer location counts differ between the current
-    mart and the last-quarter snapshot."""
-    return me.snapshot_diff_accounts(Tables(spark, base).revenue_accounts,
-                                     _last_quarter(spark, base, root))
+def snapshot_diff_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts whose customer location counts differ between the latest
+    month-end close and the one before it."""
+    return me.snapshot_diff_accounts(*closed_marts(spark, base))
 
 
-def snapshot_diff_summary(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Customer location counts per subsidiary, now and at the last quarter end."""
-    return me.snapshot_diff_summary(Tables(spark, base).revenue_accounts,
-                                    _last_quarter(spark, base, root))
+def snapshot_diff_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Customer location counts per subsidiary in the last two closes."""
+    return me.snapshot_diff_summary(*closed_marts(spark, base))
 
 
 def restore_table(spark: SparkSession, live: str, backup: str, inside, target: str) -> DataFrame:

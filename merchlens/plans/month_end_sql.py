@@ -39,9 +39,21 @@ WHERE a.has_no_revenue = 0 AND NOT lower(a.account_revenue_id) LIKE '%-ps'
   AND a.subsidiary_key NOT IN ('riverbend', 'lumenoptical')
   AND a.month_cancel_software < l.month_added"""
 
-# With the last-quarter copy taken of the same mart, both sides are equal.
-SNAPSHOT_DIFF_SUMMARY_SQL = """
-SELECT subsidiary_name, c AS count_location_current, c AS count_location_prior_quarter,
-       c - c AS count_difference
-FROM (SELECT subsidiary_name, sum(count_location_last_month) AS c FROM revenue_accounts
-      WHERE lower(flag_intercompany) = 'customer' GROUP BY 1)"""
+_CLOSES = """
+a AS (SELECT DISTINCT * FROM revenue_activity),
+m AS (SELECT account_revenue_key AS k, sum(count_location) FILTER (WHERE close_month = DATE '2026-12-01') AS now,
+             sum(count_location) FILTER (WHERE close_month = DATE '2026-09-01') AS earlier
+      FROM a WHERE month = (SELECT min(m) FROM (SELECT max(month) AS m FROM a GROUP BY close_month)) GROUP BY 1),
+c AS (SELECT * FROM m JOIN revenue_accounts ON k = account_revenue_key WHERE lower(flag_intercompany) = 'customer')"""
+
+SNAPSHOT_DIFF_SUMMARY_SQL = f"""
+WITH {_CLOSES}
+SELECT subsidiary_name, sum(now) AS count_location_current, sum(earlier) AS count_location_prior_quarter,
+       sum(now) - sum(earlier) AS count_difference
+FROM c GROUP BY 1"""
+
+SNAPSHOT_DIFF_ACCOUNTS_SQL = f"""
+WITH {_CLOSES}
+SELECT subsidiary_key, account_revenue_id, min(account_revenue_name) AS account_revenue_name, sum(now) AS count_account_current,
+       sum(earlier) AS count_account_last_quarter, coalesce(sum(now), 0) - coalesce(sum(earlier), 0) AS count_difference
+FROM c GROUP BY 1, 2 HAVING count_difference <> 0"""

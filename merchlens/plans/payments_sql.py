@@ -372,7 +372,8 @@ PROCESSOR_MONTHLY_SUMMARY_SQL = f"""WITH {LATEST},
 gw AS (
   SELECT p.*, l.payfac_id FROM
     (SELECT coid, gateway, transaction_count, tpv, {valid_date('year', 'month', 'day')} AS d FROM company_payments) p
-  LEFT JOIN (SELECT DISTINCT ubase_company_id, lower(gateway_name) AS g, payfac_id FROM gateway_links) l
+  LEFT JOIN (SELECT ubase_company_id, lower(gateway_name) AS g, max(CASE WHEN payfac_id = 1 THEN 1 ELSE 0 END) AS payfac_id
+             FROM gateway_links GROUP BY ALL) l
     ON l.ubase_company_id = p.coid AND l.g = lower(p.gateway)
   WHERE p.d >= DATE '2020-01-01'),
 gw2 AS (
@@ -384,8 +385,7 @@ gw2 AS (
 soft AS (
   SELECT CAST(activity_period_date AS DATE) AS activity_period_date, 'FieldSuite' AS solution_org, processor,
          CAST(sum(transaction_count) AS BIGINT) AS transaction_sum, CAST(sum(tpv) AS DECIMAL(28,2)) AS volume,
-         '' AS net_revenue,
-         CASE WHEN sum(tpv) >= 5 THEN count(DISTINCT coid) END AS processing_merchants, '' AS active_merchants
+         count(DISTINCT coid) AS processing_merchants
   FROM gw2 WHERE processor IS NOT NULL AND processor <> 'LedgerPay' GROUP BY ALL),
 known AS (
   SELECT *, CAST(date_trunc('month', CAST(created_on AS DATE)) AS DATE) AS activity_period_date FROM latest
@@ -393,11 +393,11 @@ known AS (
 card AS (
   SELECT activity_period_date, 'LedgerPay' AS solution_org, coalesce(card_brand, 'Unknown') AS processor,
          count(DISTINCT transaction_id) AS transaction_sum, CAST(sum(cc_financial_volume) AS DECIMAL(28,2)) AS volume,
-         '' AS net_revenue, count(DISTINCT account_id) AS processing_merchants, '' AS active_merchants
+         count(DISTINCT account_id) AS processing_merchants
   FROM known WHERE payment_method = 'CC' AND cc_successful_transactions = 1 GROUP BY ALL),
 bank AS (
   SELECT activity_period_date, 'LedgerPay' AS solution_org, 'ACH' AS processor,
          count(DISTINCT transaction_id) AS transaction_sum, CAST(sum(ach_volume_net) AS DECIMAL(28,2)) AS volume,
-         '' AS net_revenue, count(DISTINCT account_id) AS processing_merchants, '' AS active_merchants
+         count(DISTINCT account_id) AS processing_merchants
   FROM known WHERE payment_method = 'ACH' GROUP BY ALL)
 SELECT * FROM soft UNION ALL SELECT * FROM card UNION ALL SELECT * FROM bank"""

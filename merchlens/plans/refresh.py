@@ -10,15 +10,6 @@ from pyspark.sql.types import StructType
 
 from merchlens.sources.tables import publish, read_staged_text
 
-# Tables of the lifetime-value reload and the files they come from.
-LTV_CAC_FILES = {
-    "upload_grossmargin": "LTV.csv",
-    "upload_cac_everpro": "upload_cac_everpro.csv",
-    "upload_cac_everhealth": "upload_cac_everhealth.csv",
-    "upload_cac_martech": "upload_cac_martech.csv",
-}
-
-
 def refresh_tables(spark: SparkSession, files: dict[str, tuple[str, StructType]], root: str) -> dict:
     """Replace each table `root/<name>` by the file given for it.
 

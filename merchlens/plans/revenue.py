@@ -86,7 +86,7 @@ def revenue_feed_load(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_L
     rows, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
     keys = rows.select("subsidiary_key").distinct()
     return (fact.filter(F.col("month_key") >= p.from_month)
-            .join(F.broadcast(keys), "subsidiary_key", "left_semi")
+            .join(keys, "subsidiary_key", "left_semi")
             .select(*rf.LOAD_COLUMNS))
 
 

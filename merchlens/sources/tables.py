@@ -1,9 +1,9 @@
 """Reading source tables and publishing result tables.
 
 Sources are Parquet files named after the table under one base path. Results
-are published as versioned Parquet directories: a run writes a fresh version
-and then moves a small pointer file onto it, so a reader sees either the old
-or the new table, never a half-written one.
+are published as versioned Parquet directories, and readers take the newest
+complete one, so they see either the old or the new table, never a half-written
+one.
 """
 
 from __future__ import annotations
@@ -78,66 +78,40 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _write_pointer(spark: SparkSession, target: str, version: str) -> None:
-    fs, final = _fs(spark, f"{target}/_CURRENT")
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{target}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    # Rename onto the pointer; on object stores without atomic rename the
-    # pointer is still written whole because it is one small file.
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
 def current_version(spark: SparkSession, target: str) -> str | None:
-    return _read_text(spark, f"{target}/_CURRENT")
+    """Name of the newest complete version of a published table. Spark marks a
+    folder as complete in one step when the write is committed, so there is no
+    moment without a readable version, and an interrupted write is passed over."""
+    fs, folder = _fs(spark, target)
+    if not fs.exists(folder):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith("v")), reverse=True)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return next((n for n in names if fs.exists(path(f"{target}/{n}/_SUCCESS"))), None)
 
 
-def publish(df: DataFrame, target: str, partition_by: list[str] | None = None,
-            batch_id: int | None = None) -> str:
-    """Write `df` as a new version of the table at `target` and switch to it.
+def publish(df: DataFrame, target: str, partition_by: list[str] | None = None, batch: str = "") -> str:
+    """Write `df` as the next version of the table at `target`.
 
-    Earlier versions stay on disk until housekeeping removes them, so a
-    reader holding the old pointer finishes its read. A streaming batch
-    passes its `batch_id`, which is kept in the version name so that the
-    switch records the data and the batch it includes in one step.
+    Earlier versions stay, so a reader of one finishes its read. A streaming
+    batch passes its name, which becomes part of the version's, so that data
+    and batch are committed together.
     """
     spark = df.sparkSession
-    tag = "v" if batch_id is None else f"b{batch_id:012d}"
-    version = f"{tag}-{uuid.uuid4().hex}"
+    last = current_version(spark, target)
+    number = int(last[1:13]) + 1 if last else 0
+    version = f"v{number:012d}-{batch}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{target}/{version}")
-    _write_pointer(spark, target, version)
     return version
 
 
-def applied_batch(spark: SparkSession, target: str) -> int:
-    """The last streaming batch included in the published table, or -1."""
-    v = current_version(spark, target)
-    if v is None or not v.startswith("b"):
-        return -1
-    return int(v[1:13])
+def applied_batch(spark: SparkSession, target: str) -> str | None:
+    """The streaming batch with which the published table was last written."""
+    version = current_version(spark, target)
+    return version.split("-")[1] if version else None
 
 
 def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame | None:

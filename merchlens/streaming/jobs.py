@@ -3,17 +3,20 @@ corrected by re-delivered versions, and daily log-in activity.
 
 Each job reads a landing folder of Parquet files as a stream with a
 declared schema and applies every micro-batch with `foreachBatch` to
-published tables (see `sources.tables.publish`): a batch writes a new
-version and switches the pointer, so a reader never sees half a batch.
-The stream checkpoint saves progress after each batch; the batch id kept
-in each table's version name makes a batch that is replayed after a crash
-a no-op where applying it twice would count twice. Triggers default to
+published tables (see `sources.tables.publish`), so a reader never sees half
+a batch. Merging transaction versions gives the same table however often a
+batch is applied. Where applying it twice would count twice, the version is
+named after the batch: the landing folder, the checkpoint and the number, as
+numbers start again with a new checkpoint. A new checkpoint also reads its
+folder again from the start, so counts of that folder are then built anew. Triggers default to
 `availableNow`, which consumes what has landed and stops; a long-running
 deployment passes a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,18 @@ def _run(stream: DataFrame, apply, checkpoint: str, trigger: dict | None) -> Non
         raise q.exception()
 
 
+def batch_name(landing: str, checkpoint: str, number: int) -> str:
+    return f"{crc32(landing.encode()):08x}.{crc32(checkpoint.encode()):08x}.{number}"
+
+
+def _so_far(spark: SparkSession, target: str, batch: str, schema) -> DataFrame:
+    """The published counts, without those of the same folder that an earlier
+    checkpoint has read."""
+    folder, checkpoint, _ = batch.split(".")
+    held = (applied_batch(spark, target) or "..").split(".")
+    return spark.createDataFrame([], schema) if held[0] == folder and held[1] != checkpoint else _or_empty(spark, target, schema)
+
+
 def _or_empty(spark: SparkSession, target: str, schema) -> DataFrame:
     df = read_published(spark, target)
     return df if df is not None else spark.createDataFrame([], schema)
@@ -64,10 +79,8 @@ def ingest_transactions(spark: SparkSession, landing: str, target: str, checkpoi
     schema = SCHEMAS["payment_txns"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(spark, target):
-            return
         current = _or_empty(spark, target, schema)
-        publish(merge_latest(current, batch.select(*schema.names)), target, batch_id=batch_id)
+        publish(merge_latest(current, batch.select(*schema.names)), target)
 
     _run(landing_stream(spark, landing, "payment_txns", files_per_batch), apply, checkpoint, trigger)
 
@@ -93,16 +106,17 @@ def stream_daily_card_volume(spark: SparkSession, landing: str, state_target: st
     schema = SCHEMAS["payment_txns"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(spark, daily_target):
+        name = batch_name(landing, checkpoint, batch_id)
+        if applied_batch(spark, daily_target) == name:
             return
         batch = latest_versions(batch.select(*schema.names))
         current = _or_empty(spark, state_target, schema)
-        if batch_id <= applied_batch(spark, state_target):
+        if applied_batch(spark, state_target) == name:
             # A crash came between the two writes: the state holds this
             # batch but the replaced versions are gone, so rebuild all days.
-            publish(card_days(read_published(spark, state_target)), daily_target, batch_id=batch_id)
+            publish(card_days(read_published(spark, state_target)), daily_target, batch=name)
             return
-        publish(merge_latest(current, batch), state_target, batch_id=batch_id)
+        publish(merge_latest(current, batch), state_target, batch=name)
         replaced = current.join(batch.select("transaction_id"), "transaction_id", "left_semi")
         state = read_published(spark, state_target)
         touched = (replaced.unionByName(batch)
@@ -112,7 +126,7 @@ def stream_daily_card_volume(spark: SparkSession, landing: str, state_target: st
         fresh = card_days(state).join(touched, ["account_id", "transaction_date"], "left_semi")
         old = _or_empty(spark, daily_target, DAILY_VOLUME_SCHEMA)
         kept = old.join(touched, ["account_id", "transaction_date"], "left_anti")
-        publish(kept.unionByName(fresh), daily_target, batch_id=batch_id)
+        publish(kept.unionByName(fresh), daily_target, batch=name)
 
     _run(landing_stream(spark, landing, "payment_txns", files_per_batch), apply, checkpoint, trigger)
 
@@ -130,24 +144,25 @@ def stream_login_activity(spark: SparkSession, landing: str, state_target: str,
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(spark, daily_target):
+        name = batch_name(landing, checkpoint, batch_id)
+        if applied_batch(spark, daily_target) == name:
             return
         counts = (batch.select("ubase_company_id", F.to_date("login_time").alias("login_date"), "user_id")
                   .groupBy("ubase_company_id", "login_date", "user_id")
                   .agg(F.count(F.lit(1)).alias("logins")))
-        if batch_id > applied_batch(spark, state_target):
-            current = _or_empty(spark, state_target, LOGIN_STATE_SCHEMA)
+        if applied_batch(spark, state_target) != name:
+            current = _so_far(spark, state_target, name, LOGIN_STATE_SCHEMA)
             merged = (current.unionByName(counts)
                       .groupBy("ubase_company_id", "login_date", "user_id")
                       .agg(F.sum("logins").cast("bigint").alias("logins")))
-            publish(merged, state_target, batch_id=batch_id)
+            publish(merged, state_target, batch=name)
         state = read_published(spark, state_target)
         touched = counts.select("ubase_company_id", "login_date").distinct()
         keys = ["ubase_company_id", "login_date"]
         fresh = (state.join(touched, keys, "left_semi").groupBy(*keys)
                  .agg(F.sum("logins").cast("bigint").alias("logins"),
                       F.count("user_id").cast("bigint").alias("users")))
-        old = _or_empty(spark, daily_target, DAILY_LOGIN_SCHEMA)
-        publish(old.join(touched, keys, "left_anti").unionByName(fresh), daily_target, batch_id=batch_id)
+        old = _so_far(spark, daily_target, name, DAILY_LOGIN_SCHEMA)
+        publish(old.join(touched, keys, "left_anti").unionByName(fresh), daily_target, batch=name)
 
     _run(landing_stream(spark, landing, "user_logins", files_per_batch), apply, checkpoint, trigger)

@@ -32,32 +32,28 @@ def _accounts(spark, rows):
     return spark.createDataFrame(rows, cols)
 
 
-def test_account_rules_in_order(spark):
-    # Made-up tracking fields, one row per rule.
+def test_channel_and_medium(spark):
+    # Made-up tracking fields.
     rows = [
-        ("Web Site", None, "capterra_listing", None, None, None, None, None),      # directory
-        ("Telephone", None, None, None, None, None, None, None),                  # telephone
-        ("Paid Search", None, None, None, "ledgerpay", None, None, None),         # paid brand
-        ("Web Site", None, "blog_post", None, None, None, None, None),            # blog
-        ("Web Site", None, None, None, None, None, "ledgerpay.example", None),    # direct
-        ("Web Site", None, "newsletter", "Google", None, None, "www.news.example", None),  # organic
-        ("Web Site", None, "newsletter", "Google", None, None, None, None),       # other: null referrer
-        ("Web Site", None, "capterra_listing", None, None, None, None, "Processor Re-app"),
-        ("Chat", None, None, None, None, None, None, "Processor Re-app"),
-    ]
-    df = _accounts(spark, rows).select(at.account_sub_source().alias("s"), at.account_medium().alias("m"))
-    got = [(r.s, r.m) for r in df.collect()]
-    assert got == [
-        ("Directory - Capterra", "directory"),
-        ("Telephone / Chat", "other"),            # the medium's test is case-sensitive
-        ("Paid Search - Brand", "search-cpc"),
-        ("Blog", "blog"),
-        ("Direct", "direct traffic"),
-        ("Organic Search", "search-organic"),
-        ("Other", "other"),
-        ("Direct", "direct traffic"),             # the direct test ignores the status
-        ("Other", "other"),
+        ("Telephone", None, "google_cpc_brand", None, None, None, None, None),
+        ("Web Site", None, "capterra_listing", None, None, None, None, None),
+        ("Web Site", "PPC", None, "Google", "ledgerpay login", None, None, None),
+        ("Web Site", "PPC", None, "Google", "invoicing", None, None, None),
+        ("Web Site", None, "blog_fees", None, None, None, None, None),
+        ("web site", None, None, "Brave", "undefined", None, None, None),
+        ("Web Site", "Direct", None, "deleted", None, None, None, None),
+        ("Web Site", None, "newsletter", None, None, None, "www.ledgerpay.example", None),
+        (None, None, None, None, None, None, None, None),
     ]
+    df = _accounts(spark, rows).select(at.sub_source().alias("s"), at.medium().alias("m"))
+    assert [(r.s, r.m) for r in df.collect()] == [
+        ("Telephone / Chat", "phone"), ("Directory", "referral"), ("Paid Brand Search", "cpc"), ("Other", "cpc"),
+        ("Blog", "referral"), ("Organic Search", "organic"), ("Direct", "direct"), ("Direct", "email"), ("Other", "other")]
+
+
+def test_test_rows_go_and_contests_stay(spark):
+    df = spark.createDataFrame([("Contest Roofing",), ("Test Co 421",), ("qa test merchant",), (None,)], "name string")
+    assert [r[0] for r in df.where(at._not_test()).collect()] == ["Contest Roofing", None]
 
 
 def test_web_source_leftmost_site(spark):
@@ -77,20 +73,6 @@ def test_brand_keyword(spark):
     assert [r[0] for r in df.select(at.brand_keyword()).collect()] == ["true", "true", "false", "false", "other"]
 
 
-def test_lead_rules(spark):
-    cols = ", ".join(f"{c} string" for c in TRACK + ["lead_source", "record_type_name"])
-    rows = [
-        ("Web Site", "Organic", None, None, None, None, None, None, None, "Partner"),
-        ("Web Site", "Direct", None, None, None, None, None, None, None, "Partner"),
-        ("Chat", None, None, None, None, None, None, None, "web", "Direct"),
-        ("Web Site", None, "capterra_x", None, None, None, None, None, None, "Franchise"),
-    ]
-    df = spark.createDataFrame(rows, cols).select(at.lead_sub_source().alias("s"), at.lead_medium().alias("m"))
-    assert [(r.s, r.m) for r in df.collect()] == [
-        ("Organic Search", "search-organic"), ("Direct", "other"),
-        ("Telephone / Chat", "other"), ("Other", "other")]
-
-
 def test_funnel_equals_brute_force(spark):
     base = sf_dir("sf0.01")
     leads = M.attributed_leads(spark, base).toPandas()
@@ -99,17 +81,16 @@ def test_funnel_equals_brute_force(spark):
     want = {}
 
     def add(df, date, stage, idc):
-        for _, r in df.iterrows():
+        for _, r in df[df[date].notna()].iterrows():
             k = (r[date] if r[date] == r[date] else None,) + tuple(
                 r[c] if isinstance(r[c], str) else None for c in keys)
             want.setdefault(k, {}).setdefault(stage, set()).add(r[idc])
 
     add(leads, "lead_date", "leads", "lead_id")
-    full = accts[(accts.self_serve_full_serve_c == "Full Serve") & accts.sal_date.notna()]
-    add(full, "sal_date", "mqls", "account_id")
-    add(full, "sal_date", "sals", "account_id")
-    add(accts[(accts.self_serve_full_serve_c == "Self Serve") & accts.sal_date.notna()], "sql_date", "sqls", "account_id")
-    add(accts[accts.close_date.notna()], "close_date", "closed_wons", "account_id")
+    add(leads, "mql_date", "mqls", "lead_id")
+    add(accts[accts.self_serve_full_serve_c == "Full Serve"], "sal_date", "sals", "account_id")
+    add(accts, "sql_date", "sqls", "account_id")
+    add(accts, "close_date", "closed_wons", "account_id")
     got = {}
     for r in M.marketing_funnel(spark, base).collect():
         got[(r.reporting_date,) + tuple(r[c] for c in keys)] = {

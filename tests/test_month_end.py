@@ -14,7 +14,7 @@ from oracle import assert_same, duck
 from conftest import sf_dir
 
 CASES = ["unregistered_cancellations", "unregistered_reactivations", "account_lookup",
-         "snapshot_diff_summary"]
+         "snapshot_diff_summary", "snapshot_diff_accounts"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -74,6 +74,7 @@ def test_metric_catalogue_keeps_every_metric_row(spark):
     base = sf_dir("sf0.001")
     df = P.metric_catalogue(spark, base)
     assert df.count() == P.daily_metrics(spark, base).count()
+    assert df.where("format_string IS NULL OR category IS NULL").count() == 0
 
 
 def test_monthly_summary_totals_match_sources(spark):
@@ -124,3 +125,18 @@ def test_daily_metrics_from_current_state_table(spark, scratch_dir):
     a = P.daily_metrics(spark, base, target=scratch_dir + "/a")
     b = P.daily_metrics(spark, base, target=scratch_dir + "/b", current_txns=scratch_dir + "/current")
     assert spark_rows(a) == spark_rows(b)
+
+
+def test_monthly_summary_counts_payments_once(spark):
+    """Made-up company that reaches one gateway through two facilitators."""
+    import dataclasses
+
+    from merchlens.config import DEFAULT
+    from merchlens.operators.monthly_summary import gateway_feed
+
+    pay = spark.createDataFrame([(1, 2024, 3, 5, "Halyard", 2, 4), (2, 2024, 3, 6, "HALYARD", 1, 10)],
+                                "coid long, year int, month int, day int, gateway string, transaction_count long, tpv int")
+    links = spark.createDataFrame([(1, "Halyard", 1), (1, "halyard", 2), (2, "Halyard", None)],
+                                  "ubase_company_id long, gateway_name string, payfac_id int")
+    rows = gateway_feed(pay, links, dataclasses.replace(DEFAULT)).collect()
+    assert [(r.processor, r.transaction_sum, int(r.volume), r.processing_merchants) for r in rows] == [("Halyard", 3, 14, 2)]

@@ -51,8 +51,8 @@ def test_invoices_from_cutoff(spark):
 def test_opportunity_age_bounds(spark):
     base = dt.date(2024, 1, 1)
     rows = [(d, base, base + dt.timedelta(days=d) if d is not None else None)
-            for d in (0, 7, 8, 30, 31, 60, 90, 120, 180, 181, None)]
+            for d in (0, 7, 8, 14, 15, 60, 90, 180, 181, None)]
     df = spark.createDataFrame(rows, "d int, created_date date, close_date date")
-    got = [(r.d, r.opportunity_age_rank) for r in opportunity_age(df).orderBy(df.d.asc_nulls_first()).collect()]
-    assert got == [(None, 7), (0, 1), (7, 1), (8, 2), (30, 2), (31, 3), (60, 3), (90, 4), (120, 5),
-                   (180, 6), (181, 7)]
+    got = [(r.d, r.opportunity_age, r.opportunity_age_rank) for r in opportunity_age(df).orderBy(df.d.asc_nulls_first()).collect()]
+    assert got == [(None, "open", None), (0, "0-7 days", 1), (7, "0-7 days", 1), (8, "8-14 days", 2), (14, "8-14 days", 2), (15, "15-30 days", 3),
+                   (60, "31-60 days", 4), (90, "61-90 days", 5), (180, "91-180 days", 6), (181, "over 180 days", 7)]

@@ -7,7 +7,7 @@ import datetime as dt
 import decimal
 
 from merchlens.sources.schemas import SCHEMAS
-from merchlens.sources.tables import publish, read_published
+from merchlens.sources.tables import applied_batch, publish, read_published
 from merchlens.streaming import jobs
 
 
@@ -68,8 +68,28 @@ def test_login_batch_replay_counts_once(spark, scratch_dir):
     assert got == [(1, 4, 2), (2, 1, 1)]
 
 
-def test_published_batch_id_round_trip(spark, scratch_dir):
-    df = spark.createDataFrame([(1,)], "x int")
-    publish(df, scratch_dir + "/p", batch_id=41)
-    from merchlens.sources.tables import applied_batch
-    assert applied_batch(spark, scratch_dir + "/p") == 41
+def test_new_checkpoint_with_new_files_loses_nothing(spark, scratch_dir):
+    t = dt.datetime
+    target, days = scratch_dir + "/cur", scratch_dir + "/days"
+    for k in range(3):
+        _land(spark, scratch_dir + "/a", k, [_txn(k, "a", 2, "10.00", 1, t(2024, 1, 5))])
+        _land(spark, scratch_dir + "/la", k, [(7, k, t(2024, 3, 1, 9))], "user_logins")
+    for k in range(2):
+        _land(spark, scratch_dir + "/b", k, [_txn(k + 10, "a", 2, "10.00", 1, t(2024, 1, 5))])
+        _land(spark, scratch_dir + "/lb", k, [(7, k + 10, t(2024, 3, 1, 9))], "user_logins")
+    for part in "ab":
+        jobs.ingest_transactions(spark, f"{scratch_dir}/{part}", target, f"{scratch_dir}/ck-{part}")
+        jobs.stream_login_activity(spark, f"{scratch_dir}/l{part}", scratch_dir + "/state", days, f"{scratch_dir}/lck-{part}")
+    assert read_published(spark, target).count() == 5
+    assert [(r.logins, r.users) for r in read_published(spark, days).collect()] == [(5, 5)]
+
+
+def test_interrupted_write_keeps_the_old_version(spark, scratch_dir):
+    import os
+
+    publish(spark.createDataFrame([(1,)], "x int"), scratch_dir + "/p", batch="b.c.41")
+    os.makedirs(scratch_dir + "/p/v000000000001-b.c.42-broken")  # made up: a write that never ended
+    assert applied_batch(spark, scratch_dir + "/p") == "b.c.41"
+    assert [r.x for r in read_published(spark, scratch_dir + "/p").collect()] == [1]
+    publish(spark.createDataFrame([(2,)], "x int"), scratch_dir + "/p")
+    assert [r.x for r in read_published(spark, scratch_dir + "/p").collect()] == [2]
