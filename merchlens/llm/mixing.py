@@ -82,7 +82,9 @@ def cuts(sized: DataFrame, wanted: DataFrame) -> DataFrame:
            .where((F.col("before") < F.col("left")) & (F.col("before") + F.col("words") >= F.col("left")))
            .select(F.col("source").alias("of"), F.col("key").alias("last_key"),
                    F.floor((F.col("left") - F.col("before")) / F.col("rows")).alias("last_words")))
-    return plan.join(end, same, "left").select("source", "source_size", "target", "passes", "last_key", "last_words")
+    # Stored, the plan is known to be small, and texts aren't moved to join it.
+    return staged(plan.join(end, same, "left").select(
+        "source", "source_size", "target", "passes", "last_key", "last_words"), "mix-plan")
 
 
 def words_of_last_pass() -> Column:
