@@ -157,7 +157,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_share: float = 0.5) -> D
 
 def without_leaks(docs: DataFrame, items: DataFrame, min_share: float = 0.5) -> DataFrame:
     """`docs` without the documents that hold a benchmark item."""
-    leaks = leaked_items(docs, items, min_share).select(F.col("doc_id").alias("leaked"), F.col("content").alias("leaked_text")).distinct()
+    leaks = staged(leaked_items(docs, items, min_share).select(
+        F.col("doc_id").alias("leaked"), F.col("content").alias("leaked_text")).distinct(), "leaks")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
     return rows.join(leaks, F.col("id").eqNullSafe(F.col("leaked")) & (F.col("content") == F.col("leaked_text")), "left_anti").select("doc.*")
 
