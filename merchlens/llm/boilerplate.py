@@ -17,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlens.llm.corpus import SPACE, read, staged
+from merchlens.llm.corpus import read, staged
 
 UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = r"(?i)</?(?:p|br|li|ul|ol|div|nav|article|section|header|footer|main|aside|table|tr|h[1-6]|body|html|pre|blockquote)\b[^>]*>|\n"
+#: White space within a line that is more than one space.
+WIDE = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
 #: Character references that matter for reading; the ampersand comes last.
 REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
@@ -33,7 +35,8 @@ def page_lines(pages: DataFrame) -> DataFrame:
     text = F.regexp_replace(text, "<[^>]*>", "")
     for reference, character in REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(character))
-    tidy = F.transform(F.split(text, "\n"), lambda line: F.trim(F.regexp_replace(line, SPACE + "+", " ")))
+    text = F.regexp_replace(text, WIDE, " ")
+    tidy = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
     return pages.select("page_id", host.alias("host"), F.filter(tidy, lambda line: line != "").alias("lines"))
 
 
@@ -55,8 +58,9 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 5
     same = F.col("host").eqNullSafe(F.col("of_host"))
     frequent = (seen.join(host, same).where(F.col("pages") > F.col("host_pages") * max_ratio)
                 .groupBy("host").agg(F.collect_set("line").alias("common")))
-    known = totals.join(frequent.withColumnRenamed("host", "of_host"), same, "left").select(
-        F.col("host").alias("of_host"), "host_pages", F.coalesce("common", F.array().cast("array<bigint>")).alias("common"))
+    # Stored, the table of hosts is known to be small, and pages aren't moved to join it.
+    known = staged(totals.join(frequent.withColumnRenamed("host", "of_host"), same, "left").select(
+        F.col("host").alias("of_host"), "host_pages", F.coalesce("common", F.array().cast("array<bigint>")).alias("common")), "site-common")
     kept = F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line)))
     return (cut.join(known, same).select("page_id", "host", "host_pages", F.size("lines").alias("n_lines"), kept.alias("kept"))
             .select("page_id", "host", "host_pages", F.col("n_lines").cast("long").alias("n_lines"),
