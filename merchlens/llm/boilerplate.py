@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from merchlens.llm.corpus import read, staged
 
-UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
-BREAKS = r"(?i)</?(?:p|br|li|ul|ol|div|nav|article|section|header|footer|main|aside|table|tr|h[1-6]|body|html|pre|blockquote)\b[^>]*>|\n"
-#: White space within a line that is more than one space.
-WIDE = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+# Each pattern begins with one fixed character or class, which lets the matcher pass over all other text quickly.
+UNSEEN = r"(?is)<(?:(script|style|head)\b.*?</\1\s*>|!--.*?-->)"
+BREAKS = r"(?i)</?(?:p|br|li|ul|ol|div|nav|article|section|header|footer|main|aside|table|tr|h[1-6]|body|html|pre|blockquote)\b[^>]*>"
+#: White space within a line that is more than one space, or one that is no space.
+WIDE = r"[\x20\x09\x0B-\x0D](?:[\x20\x09\x0B-\x0D]+|(?<!\x20))"
 #: Character references that matter for reading; the ampersand comes last.
 REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
