@@ -146,6 +146,13 @@ def account_key(processor_id, software_id) -> "F.Column":
     )
 
 
+def match_key(crm_id, account_id) -> "F.Column":
+    """The CRM id by which a processor account finds its company. Accounts
+    without one get a key of their own, which matches nothing, so that a full
+    join spreads them over all tasks."""
+    return F.coalesce(crm_prefix(crm_id), F.concat(F.lit("none:"), account_id))
+
+
 def unified_accounts(processor: DataFrame, software: DataFrame, cfg: Config) -> DataFrame:
     """One merchant view across both products, one row per combined key.
 
@@ -155,9 +162,9 @@ def unified_accounts(processor: DataFrame, software: DataFrame, cfg: Config) ->
     earliest enablement, then the smallest company id.
     """
     p = processor.alias("p")
-    s = software.alias("s")
+    s = software.where(F.col("solution_sfdc_id").isNotNull()).alias("s")
     joined = p.join(
-        s, crm_prefix(F.col("s.solution_sfdc_id")) == crm_prefix(F.col("p.external_salesforce_id")),
+        s, crm_prefix(F.col("s.solution_sfdc_id")) == match_key(F.col("p.external_salesforce_id"), F.col("p.account_id")),
         "full",
     ).where(F.col("p.account_id").isNotNull() | F.col("s.solution_sfdc_id").isNotNull())
     ts = "timestamp_ntz"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from merchlens.config import Config
 from merchlens.functions.columns import safe_make_date
-from merchlens.operators.accounts import account_key, crm_prefix
+from merchlens.operators.accounts import account_key, crm_prefix, match_key
 
 PROCESSOR_ACTIVITY_COLUMNS = ["id", "ec_crm_id_c", "external_id_c", "transaction_date",
                               "account_id", "tpv", "txn"]
@@ -187,7 +187,7 @@ def unified_activity(processor_panel: DataFrame, software_panel: DataFrame,
     s = s.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     j = p.alias("p").join(
         s.alias("s"),
-        (crm_prefix(F.col("p.external_salesforce_id")) == crm_prefix(F.col("s.solution_sfdc_id")))
+        (match_key(F.col("p.external_salesforce_id"), F.col("p.account_id")) == crm_prefix(F.col("s.solution_sfdc_id")))
         & (F.col("p.transaction_date") == F.col("s.date")),
         "full",
     )

@@ -2,12 +2,9 @@
 source, channel and tracking fields, trained with Spark ML on past leads.
 
 Only fields known before the outcome are used (not the converted flag,
-conversion date, opportunity or status). Categorical fields are indexed
-with a bucket for unseen and missing values, one-hot encoded and
-assembled with a few numeric signals; fitting runs distributed over the
-training rows (the vocabulary of each field is the only thing gathered to
-the driver, and it is bounded by the field's distinct values, capped by
-`max_categories` with the rest sharing one bucket).
+conversion date, opportunity or status). Categorical fields are hashed into a
+vector of fixed width, so the model's size doesn't grow with the number of
+campaigns or partners, and a few numeric signals are added.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +26,8 @@ CATEGORICAL = [
     "mkto_2_original_search_engine_c", "product_interest_c", "acquisition_program_c",
     "campaign_c", "partner_name_c",
 ]
+#: Places that the values of the categorical fields are hashed into.
+WIDTH = 1 << 14
 CUTOFF = dt.date(2026, 1, 1)
 
 
@@ -51,16 +50,12 @@ def lead_features(leads: DataFrame) -> DataFrame:
 
 
 def conversion_pipeline(reg: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep",
-                         stringOrderType="frequencyDesc") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[c + "_i" for c in CATEGORICAL],
-                        outputCols=[c + "_v" for c in CATEGORICAL], handleInvalid="keep")
-    va = VectorAssembler(inputCols=[c + "_v" for c in CATEGORICAL]
-                         + ["has_mql", "mql_days", "has_keyword", "has_cookie", "duplicate"],
+    fields = FeatureHasher(inputCols=CATEGORICAL, outputCol="fields", numFeatures=WIDTH)
+    va = VectorAssembler(inputCols=["fields", "has_mql", "mql_days", "has_keyword", "has_cookie", "duplicate"],
                          outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                             elasticNetParam=0.0, maxIter=100, standardization=True)
-    return Pipeline(stages=idx + [ohe, va, lr])
+    return Pipeline(stages=[fields, va, lr])
 
 
 def score_leads(leads: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:

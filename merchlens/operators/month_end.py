@@ -86,18 +86,16 @@ def new_cancellations(accounts: DataFrame, loaded_rows: DataFrame, ledger: DataF
 
 
 def new_reactivations(accounts: DataFrame, cancellations: DataFrame, loaded_rows: DataFrame,
-                      ledger: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+                      ledger: DataFrame, earned: DataFrame) -> DataFrame:
     """Cancelled accounts (in the cancellation ledger) that earn revenue
     again after their software cancel month, not yet in the reactivation
     ledger.
 
-    Revenue after the cancel is seen in the mart (last revenue month later
-    than the cancel month); the first such month comes from the loaded
-    revenue rows when they hold it, else it is the mart's last revenue
-    month. Each account gets a new id: the original id followed by
-    ' - Reactivated MM/YYYY' of that first month. `previous` is the prior
-    month-end snapshot, source of the last revenue month before the
-    reactivation (the mart itself when not given).
+    `earned` holds the months with revenue of each account (subsidiary_key,
+    account_revenue_id, month). It gives the first month after the cancel and
+    the last one up to it; an account without a later month there takes the
+    mart's last revenue month as its first. Each account gets a new id: the
+    original id followed by ' - Reactivated MM/YYYY' of that first month.
     """
     keys = ["subsidiary_key", "account_revenue_id"]
     c = cancellations.select(*keys, "account_revenue_name", "month_account_cancel_orig",
@@ -105,17 +103,14 @@ def new_reactivations(accounts: DataFrame, cancellations: DataFrame, loaded_rows
     mart = accounts.select(*keys, "month_last_revenue")
     back = c.join(mart, keys).filter(F.col("month_last_revenue") > F.col("month_cancel_software"))
     back = _anti(back, ledger, "account_revenue_id_orig")
-    rev = loaded_rows.filter(F.col("revenue") > 0).select(
-        "subsidiary_key", F.col("unique_identifier").alias("account_revenue_id"), "month_key")
-    first = (back.select(*keys, "month_cancel_software").join(rev, keys)
-             .filter(month_key_to_date("month_key") > F.col("month_cancel_software"))
-             .groupBy(*keys).agg(F.min("month_key").alias("__first")))
-    prev = (previous if previous is not None else accounts).select(
-        *keys, F.col("month_last_revenue").alias("month_last_revenue_previous"))
+    after = F.col("month") > F.col("month_cancel_software")
+    months = (back.select(*keys, "month_cancel_software").join(earned, keys).groupBy(*keys)
+              .agg(F.min(F.when(after, F.col("month"))).alias("__first"),
+                   F.max(F.when(~after, F.col("month"))).alias("month_last_revenue_previous")))
     last = last_loaded_month(loaded_rows).withColumn("month_added", F.add_months("last_load", 1))
-    out = (back.join(first, keys, "left").join(prev, keys, "left").join(last, "subsidiary_key", "left")
+    out = (back.join(months, keys, "left").join(last, "subsidiary_key", "left")
            .withColumn("month_key_first_revenue_reactivated",
-                       F.coalesce("__first", date_to_month_key("month_last_revenue"))))
+                       date_to_month_key(F.coalesce("__first", "month_last_revenue"))))
     label = F.date_format(month_key_to_date("month_key_first_revenue_reactivated"), "MM/yyyy")
     return out.select(
         "subsidiary_key",

@@ -1,5 +1,5 @@
 """Monthly location movements per subsidiary and attribute: checks, the
-monthly append with backup, and whole-history replacement by key.
+monthly load, and whole-history replacement by key.
 
 The upload is text as staged: `sub`, `attribute1`, `month` (M/D/YYYY),
 `beginning` (must be blank), `new` and `lost` (a count of zero or less).
@@ -33,23 +33,55 @@ def movement_violations(upload: DataFrame) -> DataFrame:
     return flags.filter(F.col("has_beginning") | F.col("positive_lost") | F.col("blank_sub"))
 
 
+def readable() -> F.Column:
+    """Whether the month is a date and each count that is given a number."""
+    count = lambda c: blank_to_null(c).isNull() | F.expr(f"try_cast(trim({c}) AS decimal(18,2))").isNotNull()
+    return month_date().isNotNull() & count("new") & count("lost")
+
+
+def split_upload(upload: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the upload that can be loaded, and the others: those that break
+    the checklist, have no month or hold unreadable counts."""
+    lost = F.expr("try_cast(trim(lost) AS decimal(18,2))")
+    good = F.coalesce(readable() & blank_to_null("beginning").isNull() & blank_to_null("sub").isNotNull()
+                      & ~F.coalesce(lost > 0, F.lit(False)), F.lit(False))
+    return upload.where(good), upload.where(~good)
+
+
+def group_key(c: str = "sub") -> F.Column:
+    """The key by which rows belong together: case and outer spaces don't count."""
+    return blank_to_null(F.lower(F.trim(F.col(c))))
+
+
 def latest_month_loaded(movements: DataFrame) -> DataFrame:
     """Latest month per subsidiary, compared as dates (text order would put
     '9/1/2024' after '12/1/2024')."""
-    return movements.groupBy("sub").agg(F.max(month_date()).alias("latest_month"))
+    return (movements.groupBy(group_key().alias("__group"))
+            .agg(F.min("sub").alias("sub"), F.max(month_date()).alias("latest_month")).drop("__group"))
 
 
 def overlapping_groups(target: DataFrame, batch: DataFrame, key: str = "sub") -> DataFrame:
-    """Keys present in both the target and the batch."""
-    return target.select(key).distinct().join(batch.select(key).distinct(), key, "left_semi")
+    """Keys present in both the target and the batch, as the target writes them."""
+    return (target.groupBy(group_key(key).alias("__group")).agg(F.min(key).alias(key))
+            .join(batch.select(group_key(key).alias("__group")).distinct(), "__group", "left_semi").select(key))
 
 
 def replace_groups(target: DataFrame, batch: DataFrame, key: str = "sub") -> DataFrame:
-    """The target with the whole history of every key in the batch
-    replaced by the batch's rows. The batch's keys (a few subsidiaries)
-    are joined by broadcast; rows with a NULL key are never replaced."""
-    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    return target.join(keys, key, "left_anti").unionByName(batch.select(*target.columns))
+    """The target with the whole history of every key in the batch replaced by
+    the batch's rows. Rows without a key are never replaced."""
+    keys = batch.select(group_key(key).alias("__group")).distinct()
+    return target.join(keys, group_key(key) == F.col("__group"), "left_anti").unionByName(batch.select(*target.columns))
+
+
+def replace_months(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target with the batch's rows in place of those that it holds for the
+    same subsidiary, attribute and month, so that loading a batch again
+    changes nothing."""
+    key = [group_key(), F.coalesce("attribute1", F.lit("")), month_date()]
+    names = ["__group", "__attribute", "__month"]
+    loaded = batch.select(*[k.alias(n) for k, n in zip(key, names)]).distinct()
+    same = (key[0] == F.col(names[0])) & (key[1] == F.col(names[1])) & (key[2] == F.col(names[2]))
+    return append_rows(target.join(loaded, same, "left_anti"), batch)
 
 
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:

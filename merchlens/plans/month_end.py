@@ -107,9 +107,11 @@ def update_reactivation_ledger(spark: SparkSession, t: Tables, cancellation_ledg
                                ledger: str, p: rf.FeedLoad = rf.FeedLoad()) -> DataFrame:
     loaded, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
     cancels = read_published_or_empty(spark, cancellation_ledger, me.CANCELLATION_LEDGER_SCHEMA)
+    ids = t.revenue_accounts.select("account_revenue_key", "subsidiary_key", "account_revenue_id")
+    earned = t.revenue_activity.where("revenue > 0").join(ids, "account_revenue_key").drop("account_revenue_key")
     return _backup_and_append(
         spark, ledger, me.REACTIVATION_LEDGER_SCHEMA,
-        lambda old: me.new_reactivations(t.revenue_accounts, cancels, loaded, old))
+        lambda old: me.new_reactivations(t.revenue_accounts, cancels, loaded, old, earned))
 
 
 def cancellation_ledger_update(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:

@@ -1,20 +1,46 @@
-"""Location-movement loads into a published movements table: the monthly
-append (after a backup), whole-history replacement by subsidiary, and the
-checks run around them."""
+"""Location movements (new and lost locations per subsidiary, attribute and
+month): the checks of an upload, its load into the published movements table,
+and whole-history replacement by subsidiary.
+
+The staged files hold the movements loaded so far and the next upload. Without
+a `target`, a load starts from a new table with the movements so far.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlens.operators import movements as mv
-from merchlens.sources.tables import publish, read_published, read_published_or_empty
+from merchlens.sources.tables import Tables, fresh_dir, publish, read_published, read_published_or_empty
+
+
+def staged_movements(spark: SparkSession, base: str, file: str) -> DataFrame:
+    """The movement rows of one staged file."""
+    return Tables(spark, base).staged_files.where(F.col("file") == file).select(*mv.MOVEMENT_COLUMNS)
+
+
+def loaded_so_far(spark: SparkSession, base: str) -> DataFrame:
+    return staged_movements(spark, base, "movements")
+
+
+def next_upload(spark: SparkSession, base: str) -> DataFrame:
+    return staged_movements(spark, base, "movements upload")
 
 
 def load_movements(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    """Back the movements table up, append the batch, and return the table."""
+    """Back the movements table up, load the batch, and return the table.
+
+    Months that are loaded already are replaced. Rows that can't be loaded are
+    kept in `<target>_rejected`, to be corrected and uploaded again. A column
+    that the batch lacks is NULL."""
     current = read_published_or_empty(spark, target, mv.MOVEMENT_SCHEMA)
     publish(current, f"{target}_backup")
-    publish(mv.append_rows(current, batch), target)
+    whole = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).cast("string").alias(c)
+                           for c in mv.MOVEMENT_COLUMNS])
+    good, bad = mv.split_upload(whole)
+    publish(bad, f"{target}_rejected")
+    publish(mv.replace_months(current, good), target)
     return read_published(spark, target)
 
 
@@ -23,5 +49,39 @@ def replace_movement_history(spark: SparkSession, batch: DataFrame, target: str)
     in the batch (kept for restatements of past months)."""
     current = read_published_or_empty(spark, target, mv.MOVEMENT_SCHEMA)
     publish(current, f"{target}_backup")
-    publish(mv.replace_groups(current, batch), target)
+    good, bad = mv.split_upload(batch)
+    publish(bad, f"{target}_rejected")
+    publish(mv.replace_groups(current, good), target)
     return read_published(spark, target)
+
+
+def _table(spark: SparkSession, base: str, target: str | None) -> str:
+    if target is None:
+        target = fresh_dir(spark, "movements") + "/movements"
+        publish(loaded_so_far(spark, base), target)
+    return target
+
+
+def location_movements_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load the staged upload and return the movements table."""
+    return load_movements(spark, next_upload(spark, base), _table(spark, base, target))
+
+
+def replace_groups(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Replace the history of the upload's subsidiaries and return the table."""
+    return replace_movement_history(spark, next_upload(spark, base), _table(spark, base, target))
+
+
+def movement_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the staged upload that break the checklist."""
+    return mv.movement_violations(next_upload(spark, base))
+
+
+def latest_month_loaded(spark: SparkSession, base: str) -> DataFrame:
+    """Latest month loaded so far per subsidiary."""
+    return mv.latest_month_loaded(loaded_so_far(spark, base))
+
+
+def overlapping_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Subsidiaries of the staged upload that have rows already."""
+    return mv.overlapping_groups(loaded_so_far(spark, base), next_upload(spark, base))

@@ -88,6 +88,8 @@ SCHEMAS: dict[str, StructType] = {
         "subsidiary string, unique_id string, netsuite_id string, account_name string, "
         "attribute_1 string, attribute_2 string, cancel_date string, revenue string, key_date string"
     ),
+    "staged_files": _schema(
+        "file string, line bigint, sub string, attribute1 string, month string, beginning string, new string, lost string"),
     "revenue_activity": _schema(f"account_revenue_key string, month date, revenue {MONEY}, count_location bigint, close_month date"),
     "revenue_accounts": _schema(
         "account_revenue_key string, subsidiary_key string, subsidiary_name string, "

@@ -65,7 +65,10 @@ def test_reactivation_found_once(spark, scratch_dir):
     assert again == []
     for r in first:
         assert r["account_revenue_id"].startswith(r["account_revenue_id_orig"] + " - Reactivated ")
-        assert r["month_last_revenue_previous"] > r["month_cancel_software"]
+        previous, reactivated = r["month_last_revenue_previous"], r["month_key_first_revenue_reactivated"]
+        assert previous is None or previous <= r["month_cancel_software"]
+        assert reactivated > int(r["month_cancel_software"].strftime("%Y%m%d"))
+    assert any(r["month_last_revenue_previous"] for r in first)
 
 
 def test_snapshot_diff_sees_changed_and_missing_accounts(spark):

@@ -7,6 +7,7 @@ import datetime as dt
 from merchlens.operators import movements as mv
 from merchlens.plans import movements as pm
 from merchlens.sources.tables import publish, read_published
+from conftest import sf_dir
 
 
 def _m(spark, rows):
@@ -47,3 +48,23 @@ def test_replace_and_append_with_backup(spark, scratch_dir):
     loaded = pm.load_movements(spark, partial, target)
     d = [r for r in loaded.collect() if r.sub == "D"][0]
     assert d.beginning is None and d.lost is None and d.new == "7"
+
+
+def test_load_replaces_months_and_keeps_bad_rows_apart(spark, scratch_dir):
+    target = scratch_dir + "/again"
+    publish(_m(spark, [("A", "x", "1/1/2025", "", "1", "0"), ("A", "x", "2/1/2025", "", "1", "0")]), target)
+    batch = _m(spark, [("a ", "x", "2025-02-01", "", "7", "-1"), ("B", "x", "soon", "", "1", "0"),
+                       ("B", "x", "2/1/2025", "3", "1", "0"), ("B", "x", "2/1/2025", "", "many", "0")])
+    once = sorted(pm.load_movements(spark, batch, target).collect())
+    assert [(r.sub, r.new) for r in once] == [("A", "1"), ("a ", "7")]
+    assert sorted(pm.load_movements(spark, batch, target).collect()) == once
+    assert read_published(spark, target + "_rejected").count() == 3
+
+
+def test_staged_upload(spark):
+    base = sf_dir("sf0.001")
+    assert pm.movement_violations(spark, base).count() > 0
+    loaded = pm.location_movements_load(spark, base)
+    assert loaded.groupBy(mv.group_key(), "attribute1", mv.month_date()).count().count() > 0
+    assert mv.movement_violations(loaded).count() == 0
+    assert pm.overlapping_groups(spark, base).count() > 0
