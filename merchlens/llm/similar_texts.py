@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchlens.llm.corpus import read, staged
@@ -36,6 +36,8 @@ SHINGLE = 5
 BANDS, ROWS = 40, 4
 #: Shingles in one tile: 32 MB of hashes.
 TILE = 4_000_000
+#: Bits of one bitmap row, as Spark's bitmap functions have them, and rows: 16 MB for any number of texts.
+BITMAP, BITMAPS = 32_768, 4096
 
 _ODD = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFT = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64))
@@ -178,6 +180,22 @@ def tile_pairs(members: DataFrame, tile: int, percent: int) -> DataFrame:
     return tiled.join(needed, (F.col("part") == F.col("of")) & (F.col("tile") == F.col("at"))).drop("of", "at")
 
 
+def possible(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`rows` without most of those whose content is not among `of_content` of
+    `wanted`, so that a join of the two moves few other texts. The bitmap that
+    decides has a fixed size: the more contents are wanted, the more rows pass."""
+    def place(content: Column) -> tuple[Column, Column]:
+        slot = F.pmod(content, F.lit(BITMAP * BITMAPS))
+        return F.floor(slot / BITMAP), slot % BITMAP
+
+    row, bit = place(F.col("of_content"))
+    marks = wanted.groupBy(row.alias("bitmap_row")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    row, bit = place(F.col("content"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(marks), row == F.col("bitmap_row"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("bitmap_row", "bitmap"))
+
+
 def components(docs: DataFrame, percent: int, tile: int) -> DataFrame:
     """(doc_id, content, n_shingles, component) of each row, with a hash of the
     text as content. Documents without shingles have no component."""
@@ -188,7 +206,7 @@ def components(docs: DataFrame, percent: int, tile: int) -> DataFrame:
     parts = staged(candidate_groups(nodes), "candidate-groups")
     members = nodes.join(parts, "node").select("node", "n_shingles", "part", F.col("doc_id").alias("of_doc"), F.col("content").alias("of_content"))
     placed = staged(tile_pairs(members, tile, percent), "tile-pairs")
-    texts = rows.join(placed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("content") == F.col("of_content")))
+    texts = possible(rows, placed).join(placed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("content") == F.col("of_content")))
     linked = staged(texts.select("part", "first", "second", "tile", "node", "text").groupBy("part", "first", "second")
                     .applyInPandas(compare(percent), "node long, label long"), "linked").where("node != label")
     if placed.where("second > 0").limit(1).count():
