@@ -11,12 +11,12 @@ case) and hashed. A host's boilerplate are the lines found in more than
 Boilerplate is removed; a document left with under `min_words` words, or
 under `min_left` of its own words, is depleted and rejected.
 
-Copies are no boilerplate. Two documents with a common line count as one if
-their smallest other line hash is the same, so a text that was copied a
-thousand times, with a few words changed here and there, doesn't make its own
-lines frequent. The triple (host, line, other line) is also what the counts
-are grouped by first, so that a line in a third of all documents is spread
-over many tasks.
+Copies are no boilerplate. Exact copies count once. A text that was copied a
+thousand times, with a few words changed here and there, makes its own lines
+frequent, but its copies have nothing else to say: their other lines are edited
+versions of frequent ones, which share a quarter of their words in a row. So a
+line is boilerplate only if enough of the documents that have it also have text
+of their own.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from merchlens.llm.corpus import SPACE, read, staged
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+#: Share of a document's words that makes it more than a copy.
+OWN_TEXT = 0.05
 
 
 def repeated_words(windows: Column, ordered: Column, places: Column) -> Column:
@@ -36,8 +38,23 @@ def repeated_words(windows: Column, ordered: Column, places: Column) -> Column:
     return F.aggregate(step, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
+def normalised(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.lower(F.trim(F.regexp_replace(line, SPACE + "+", " "))))
+
+
+def described(words: Column, line: Column) -> Column:
+    """(line, words, pieces): hash, number of words, and hashes of the first two
+    and the last two quarters of a line, of three words at least."""
+    n = F.size(words)
+    size = F.greatest(F.ceil(n / 4).cast("int"), F.lit(3))
+    last = F.greatest(n - size + 1, F.lit(1))
+    starts = [F.lit(1), F.least(size + 1, last), F.greatest(last - size, F.lit(1)), last]
+    return F.struct(F.xxhash64(line).alias("line"), n.cast("long").alias("words"),
+                    F.array(*[F.hash(F.slice(words, start, size)) for start in starts]).alias("pieces"))
+
+
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts of each text, and its lines as (hash, words).
+    """Counts of each text, and its lines as (line, words, pieces).
 
     A null text counts as an empty one: all counts 0 and no line.
     """
@@ -48,7 +65,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("raw_lines"))
     hashed = split.select(
         "*", F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
-        F.transform("raw_lines", lambda line: F.lower(F.trim(F.regexp_replace(line, SPACE + "+", " ")))).alias("lines"))
+        normalised(F.col("raw_lines")).alias("lines"))
     h = F.col("h")
     window = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)])
     many = F.size("h") > WINDOW
@@ -64,7 +81,6 @@ def measure(docs: DataFrame) -> DataFrame:
     placed = ordered.select(
         "*", F.sort_array(F.transform(F.filter(o, twice), lambda w: w["i"])).alias("places"))
     blanks = F.translate("text", " \t\n\x0b\f\r", "")
-    words_of = lambda line: (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).cast("long")
     return placed.select(
         "doc_id", "host", "content",
         F.size("words").cast("long").alias("n_words"),
@@ -72,40 +88,52 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("raw_lines") - F.size(F.array_distinct("raw_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(repeated_words(F.col("windows"), o, F.col("places")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.transform("lines", lambda line: F.struct(
-            F.xxhash64(line).alias("line"), words_of(line).alias("words"))).alias("lines"))
+        F.zip_with(F.transform("lines", lambda line: F.split(line, " ")), "lines", described).alias("lines"))
+
+
+def words_in(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["words"])
 
 
 def boilerplate(measured: DataFrame, max_docs: int, max_share: float) -> DataFrame:
-    """(host, line): hashes of the lines above both limits."""
-    own = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
+    """(of_host, common): hashes of the lines above both limits, one row per
+    host that has any. A host has few: each is in `max_share` of its documents."""
     # exact copies, and repeated rows, count once
-    different = measured.select("host", own.alias("own")).distinct()
-    other = F.when(F.col("line") == F.get("own", F.lit(0)), F.get("own", F.lit(1))).otherwise(F.get("own", F.lit(0)))
-    seen = (different.select("host", "own", F.explode("own").alias("line"))
-            .select("host", "line", other.alias("other")).distinct()
-            .groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs))
+    different = staged(measured.select("host", F.sort_array(F.array_distinct("lines")).alias("lines")).distinct(), "different-documents")
     hosts = different.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("host_docs"))
-    return (seen.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-            .where(F.col("docs") > F.col("host_docs") * max_share).select("host", "line"))
-
-
-def judged(docs: DataFrame, max_docs: int = 10, max_share: float = 0.05,
-                 min_words: int = 20, min_left: float = 0.3, max_repeat: float = 0.3) -> DataFrame:
-    """What `line_quality` returns, and the host and a hash of the text."""
-    measured = staged(measure(docs).withColumn("row", F.monotonically_increasing_id()), "line-rules")
-    common = boilerplate(measured, max_docs, max_share).select(F.col("host").alias("of_host"), F.col("line").alias("common"))
-    lines = measured.select("row", "host", F.inline("lines"))
-    removed = (lines.join(common, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("common")), "left_semi")
-               .groupBy("row").agg(F.sum("words").alias("removed_words")))
+    above = (F.col("docs") > max_docs) & (F.col("docs") > F.col("host_docs") * max_share)
+    # the tasks count first, so that a line in most documents makes one row each
+    frequent = (different.select("host", F.inline("lines")).groupBy("host", "line", "pieces").agg(F.count("*").alias("docs"))
+                .where(F.col("docs") > max_docs)
+                .join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).where(above)
+                .groupBy("of_host", "host_docs").agg(F.collect_list("line").alias("frequent"),
+                                                     F.flatten(F.collect_list("pieces")).alias("known")))
+    met = different.join(staged(frequent, "frequent-lines"), F.col("host").eqNullSafe(F.col("of_host"))).select(
+        "of_host", "host_docs", "lines", F.array_intersect(F.col("lines.line"), "frequent").alias("frequent"),
+        F.array_intersect(F.flatten("lines.pieces"), "known").alias("known"))
+    own = F.filter("lines", lambda x: ~F.arrays_overlap(x["pieces"], F.col("known")))
+    return (met.where((F.size("frequent") > 0) & (words_in(own) >= words_in(F.col("lines")) * OWN_TEXT))
+            .select("of_host", "host_docs", F.explode("frequent").alias("line"))
+            .groupBy("of_host", "host_docs", "line").agg(F.count("*").alias("docs")).where(above)
+            .groupBy("of_host").agg(F.collect_list("line").alias("common")))
+
+
+def judged(docs: DataFrame, max_docs: int = 10, max_share: float = 0.05, min_words: int = 20, min_left: float = 0.3,
+           max_repeat: float = 0.3) -> tuple[DataFrame, DataFrame]:
+    """What `line_quality` returns, with the host and a hash of the text, and
+    the boilerplate of the hosts."""
+    measured = staged(measure(docs), "line-rules")
+    common = staged(boilerplate(measured, max_docs, max_share), "boilerplate")
+    found = measured.join(common, F.col("host").eqNullSafe(F.col("of_host")), "left").select(
+        *measured.columns, F.array_intersect(F.col("lines.line"), "common").alias("common"))
+    removed = words_in(F.filter("lines", lambda x: F.array_contains(F.col("common"), x["line"])))
     left = F.col("n_words") - F.col("removed_words")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeat).cast("decimal(9,6)"))
-    return (measured.drop("lines").join(removed, "row", "left")
-            .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & (left >= min_words) & (left >= F.col("n_words") * min_left)).alias("kept"),
-                    "removed_words", "host", "content"))
+    return found.withColumn("removed_words", F.when(F.size("common") > 0, removed).otherwise(0)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (left >= min_words) & (left >= F.col("n_words") * min_left)).alias("kept"),
+        "removed_words", "host", "content"), common
 
 
 def line_quality(docs: DataFrame, **limits: float) -> DataFrame:
@@ -116,12 +144,13 @@ def line_quality(docs: DataFrame, **limits: float) -> DataFrame:
     has no words and fails. Rows with a null source form one host. Repeated
     rows all get the same verdict; other columns are ignored.
     """
-    return judged(docs, **limits).drop("host", "content")
+    return judged(docs, **limits)[0].drop("host", "content")
 
 
 def good_documents(docs: DataFrame, **limits: float) -> DataFrame:
     """`docs` without those that the rules reject."""
-    bad = judged(docs, **limits).where(~F.col("kept")).select(
+    verdicts, _ = judged(docs, **limits)
+    bad = verdicts.where(~F.col("kept")).select(
         F.col("doc_id").alias("of_doc"), F.col("host").alias("of_host"), F.col("content").alias("of_content")).distinct()
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.col("source").alias("host"), F.xxhash64("text").alias("content"))
     return rows.join(bad, (F.col("content") == F.col("of_content")) & F.col("id").eqNullSafe(F.col("of_doc"))

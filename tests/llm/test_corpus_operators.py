@@ -124,6 +124,23 @@ def test_documents_of_boilerplate_are_rejected_and_copies_stay(spark):
     assert {i for i, k in kept.items() if not k} == set(range(40, 45))
 
 
+@pytest.mark.parametrize("own, share", [(5, 0.1), (1, 0.2)])
+def test_lines_that_come_together_are_all_boilerplate(spark, own, share):
+    """Ten lines on some of a host's pages, and near copies of one long text."""
+    pick = np.random.default_rng(6)
+    line = lambda: " ".join(f"w{x}" for x in pick.integers(0, 10**6, 12))
+    shared, copied = [line() for _ in range(10)], [line() for _ in range(12)]
+    pages = [[*shared, *(line() for _ in range(own))] if k < 400 * share else [line() for _ in range(5)] for k in range(400)]
+    for k in range(100):
+        words = [x.split() for x in copied]
+        for _ in range(3):
+            words[pick.integers(0, 12)][pick.integers(0, 12)] = f"v{pick.integers(0, 10**6)}"
+        pages.append([" ".join(x) for x in words])
+    rows = [(i, "\n".join(lines), "s") for i, lines in enumerate(pages)]
+    found = line_rules.line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["removed_words"] == (120 if r["doc_id"] < 400 * share else 0) for r in found)
+
+
 def test_site_lines(spark):
     page = lambda k: f"<html><head><title>x</title></head><nav><ul><li>Home</li></ul></nav><p>Text <b>number</b> {k} &amp; more</p></html>"
     rows = [(k, "https://A.example.com:80/x", page(k)) for k in range(20)] + [(50, None, None), (51, "http://b.example.com", page(1)), (51, "http://b.example.com", page(1))]
