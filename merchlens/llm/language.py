@@ -7,8 +7,9 @@ was. With four languages, any two codewords differ in four of seven bits, so
 one classifier may err.
 
 Texts never leave their task: the tasks count n-grams of the whole text and
-apply the classifiers, which have a fixed size. They are fitted on at most
-`MAX_TEXTS` texts, in the order of a hash of their ids.
+apply the classifiers, which have a fixed size. They are fitted on a sample in
+which every language has the same number of texts, or all that it has: its
+share of `MAX_TEXTS`, and `LEAST_TEXTS` at least, in the order of a hash.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchlens.llm.corpus import in_fold, read, staged
 from merchlens.llm.words import runs, text_bytes
 
 MAX_TEXTS = 6000
+LEAST_TEXTS = 20
 BUCKETS = 2048
 GRAMS = 4
 #: Texts counted at a time, so that the counts stay in the processor's cache.
@@ -116,6 +118,23 @@ def predict(names: list[str], weights: np.ndarray, code: np.ndarray):
     return label
 
 
+def is_lettered() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def sample(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """(lang, text): as many texts of each language that is named outside fold 0."""
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    labelled = docs.where(~in_fold(F.col("doc_id"), 0) & F.col("lang").isNotNull() & is_lettered()).select("lang", "text", place.alias("place"))
+    counts = staged(labelled.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts")), "languages")
+    each = max(LEAST_TEXTS, max_texts // max(counts.count(), 1))
+    # Sorted are only about three times as many texts as are wanted.
+    near = F.col("place") / F.lit(2.0**63) <= F.lit(3.0 * each) / F.col("texts")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    return (labelled.join(counts, F.col("lang") == F.col("of")).where(near)
+            .select("lang", "text", rank.alias("rank")).where(F.col("rank") <= each).select("lang", "text"))
+
+
 def identify(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
     """The language of each document of (doc_id, text, lang), learned from the
     `lang` of documents outside fold 0.
@@ -125,10 +144,8 @@ def identify(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
     ambiguous, and so are all if no document names its language. Other columns
     are ignored.
     """
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    sample = (docs.where(~in_fold(F.col("doc_id"), 0) & F.col("lang").isNotNull() & lettered)
-              .select("lang", "text", F.xxhash64("doc_id", "text").alias("place")).orderBy("place", "lang").limit(max_texts))
-    taught = staged(sample, "language-sample").select("lang", "text").mapInArrow(count_texts, "lang string, grams binary").toPandas()
+    lettered = is_lettered()
+    taught = staged(sample(docs, max_texts), "language-sample").mapInArrow(count_texts, "lang string, grams binary").toPandas()
     held_out = in_fold(F.col("doc_id"), 0)
     if taught.empty:
         return docs.select("doc_id", held_out.alias("held_out"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),

@@ -300,3 +300,14 @@ def test_codewords_differ_widely():
         code = language.codewords(n)
         assert len(np.unique(code, axis=0)) == n
         assert (code.shape[1] - code @ code.T + 2 * code.shape[1] * np.eye(n)).min() / 2 >= min(code.shape[1] / 4, 1)
+def test_rare_languages_are_learned(spark):
+    pick = np.random.default_rng(2)
+    fr = "le chat et le chien marchent avec leurs amis dans le jardin vert de la vieille ville".split()
+    rows = [(i, " ".join(pick.choice(fr if i % 100 == 0 else EN if i % 2 else DE, 40)), "fr" if i % 100 == 0 else "en" if i % 2 else "de")
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, 60).collect()}
+    assert all(found[i] == lang for i, _, lang in rows)
+    assert language.sample(docs, 60).groupBy("lang").count().where("count = 20").count() == 3
+
+
