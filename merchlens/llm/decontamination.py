@@ -5,7 +5,9 @@ numbers, units behind a number and names become typed placeholders. Windows of
 eight template words are joined with those of the benchmark by hash. A
 question that was copied with other numbers or names still has the same
 windows; whether it is the same question shows in the slots: along one
-alignment of document and item, each value must stand for one value only.
+alignment of document and item, windows count if each value stands for the
+value that it stands for most often, or if nothing in them was changed. Equal
+numbers before different words (5 apples, 5 dollars) are different values.
 
 A bitmap of fixed size, made from the benchmark's windows, is sent to the
 tasks, so that only windows that can match leave them.
@@ -17,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.llm.corpus import read, staged
-from merchlens.llm.words import Words, hash_spans, hash_words, runs, spans, text_bytes, windows
+from merchlens.llm.words import Words, hash_spans, hash_words, mix, runs, spans, text_bytes, windows
 
 WINDOW = 8
 #: Bits of the filter; Spark builds bitmaps in pieces of 32,768.
@@ -42,16 +44,27 @@ _LETTER = _UPPER | _LOWER | (_BYTE >= 128)
 _STOP = np.isin(_BYTE, np.frombuffer(b".!?:", np.uint8))
 
 
+def folded_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """`text_bytes` with the capitals of the Latin-1 letters lower-cased."""
+    data, offsets = text_bytes(column)
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
+    data = data.copy()
+    data[accented] += 0x20
+    return data, offsets
+
+
+def in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bit = (hashes % np.uint64(BITS)).astype(np.int64)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
 def templates(column: pa.Array | pa.ChunkedArray) -> tuple[Words, np.ndarray]:
     """Template words of each text, and the word that stood in each place.
 
     A name is a capitalised word within a sentence; several in a row are one.
     Words in capitals throughout are none, so that shouted text still matches.
     """
-    data, offsets = text_bytes(column)
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
-    data = data.copy()
-    data[accented] += 0x20  # capitals of the Latin-1 letters
+    data, offsets = folded_bytes(column)
     starts, ends = spans(data, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)), np.zeros(0, np.uint64)
@@ -73,13 +86,18 @@ def templates(column: pa.Array | pa.ChunkedArray) -> tuple[Words, np.ndarray]:
     again = np.zeros(len(starts), bool)
     again[1:] = (word[1:] == NAME) & (word[:-1] == NAME)
     valid &= ~again
+    head = np.flatnonzero(~again)
+    length = np.diff(np.append(head, len(again)))
+    place = (np.arange(len(again)) - np.repeat(head, length)).astype(np.uint64)
+    value[head] = np.where(length > 1, np.add.reduceat(mix(value + place), head), value[head])  # the whole name
     left = np.concatenate([[0], np.cumsum(valid)])
     return Words(word[valid], left[first]), value[valid]
 
 
 def template_windows(column: pa.Array | pa.ChunkedArray, bitmap: np.ndarray | None = None) -> dict[str, np.ndarray | pa.Array]:
     """Windows with literal words in half their places at least: `row` in the
-    column, place `at`, `window` hash and the values in its `slots`."""
+    column, place `at`, `window` hash, the values in its `slots` and their
+    `keys`, in which a number is told apart by the word behind it."""
     words, value = templates(column)
     joined = windows(words, WINDOW)
     row = np.repeat(np.arange(len(words)), joined.counts)
@@ -89,14 +107,15 @@ def template_windows(column: pa.Array | pa.ChunkedArray, bitmap: np.ndarray | No
     before = np.concatenate([[0], np.cumsum(slot)])
     chosen = before[np.minimum(start + WINDOW, len(slot))] - before[start] <= WINDOW // 2 if len(start) else np.zeros(0, bool)
     if bitmap is not None:
-        bit = (joined.hashes % np.uint64(BITS)).astype(np.int64)
-        chosen &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+        chosen &= in_bitmap(joined.hashes, bitmap)
     places = start[chosen][:, None] + np.arange(WINDOW)
     typed = slot[places] if len(places) else np.zeros((0, WINDOW), bool)
-    return {"row": row[chosen], "at": at[chosen], "window": joined.hashes[chosen].view(np.int64),
-            "slots": pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(typed.sum(axis=1))]).astype(np.int32)),
-                pa.array(value[places[typed]].view(np.int64)))}
+    behind = np.append(value[1:], np.zeros(min(len(value), 1), np.uint64))
+    behind[words.first[1:][words.counts > 0] - 1] = 0
+    key = np.where(words.hashes == NUMBER, mix(value + mix(behind)), value)
+    first = pa.array(np.concatenate([[0], np.cumsum(typed.sum(axis=1))]).astype(np.int32))
+    listed = lambda values: pa.ListArray.from_arrays(first, pa.array(values[places[typed]].view(np.int64)))
+    return {"row": row[chosen], "at": at[chosen], "window": joined.hashes[chosen].view(np.int64), "slots": listed(value), "keys": listed(key)}
 
 
 def find_windows(bitmap: np.ndarray | None):
@@ -106,13 +125,13 @@ def find_windows(bitmap: np.ndarray | None):
                 found = template_windows(part["text"], bitmap)
                 row = pa.array(found["row"])
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(row), part["content"].take(row), pa.array(found["at"]), pa.array(found["window"]), found["slots"]],
-                    names=["id", "content", "at", "window", "slots"])
+                    [part["id"].take(row), part["content"].take(row), pa.array(found["at"]), pa.array(found["window"]), found["slots"], found["keys"]],
+                    names=["id", "content", "at", "window", "slots", "keys"])
     return find
 
 
 def windowed(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    return texts.mapInArrow(find_windows(bitmap), "id long, content long, at long, window long, slots array<long>")
+    return texts.mapInArrow(find_windows(bitmap), "id long, content long, at long, window long, slots array<long>, keys array<long>")
 
 
 def window_filter(known: DataFrame) -> np.ndarray:
@@ -126,6 +145,19 @@ def window_filter(known: DataFrame) -> np.ndarray:
     return out
 
 
+def consistent(windows: Column) -> Column:
+    """The windows of an alignment in which every value stands for the one that
+    it stands for most often, or for itself throughout."""
+    pairs = F.flatten(windows["slots"])
+    same = lambda s: s["item_slots"] == s["slots"]
+    counted = F.transform(F.array_distinct(pairs), lambda p: F.struct(
+        p["keys"].alias("key"), F.struct(F.size(F.filter(pairs, lambda q: q == p)).alias("n"), same(p).alias("same"), p["slots"].alias("to")).alias("rank")))
+    usual = F.map_from_entries(F.transform(F.array_distinct(counted["key"]), lambda key: F.struct(
+        key, F.array_max(F.filter(counted, lambda c: c["key"] == key)["rank"])["to"])))
+    return F.transform(F.array(usual), lambda to: F.filter(windows, lambda w: F.forall(w["slots"], same) | F.forall(
+        w["slots"], lambda s: F.element_at(to, s["keys"]) == s["slots"])))[0]
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Documents of (doc_id, text) that hold items of (item_id, text).
 
@@ -139,19 +171,21 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_share: float = 0.5) -> D
     known = staged(windowed(items.select(F.col("item_id").alias("id"), "text", F.xxhash64("text").alias("content"))), "benchmark-windows")
     found = windowed(docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("content")), window_filter(known))
     item = known.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("window").alias("item_window"),
-                        F.col("slots").alias("item_slots"))
-    matched = found.join(item, F.col("window") == F.col("item_window")).select(
-        F.col("id").alias("doc_id"), "content", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.arrays_zip("item_slots", "slots").alias("slots"))
-    aligned = matched.groupBy("doc_id", "content", "item_id", "shift").agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    one_to_one = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
-    total = known.groupBy(F.col("id").alias("of")).agg(F.count_distinct("at").alias("windows"))
-    return (aligned.where(one_to_one).groupBy("doc_id", "content", "item_id").agg(
-                F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
-                F.max(F.exists("slots", lambda s: s["item_slots"] != s["slots"])).alias("changed"))
+                        F.col("slots").alias("item_slots"), "keys")
+    matched = found.drop("keys").join(item, F.col("window") == F.col("item_window")).select(
+        F.col("id").alias("doc_id"), "content", "item_id", (F.col("at") - F.col("item_at")).alias("shift"),
+        F.struct("item_at", F.arrays_zip("keys", "item_slots", "slots").alias("slots")).alias("window"))
+    aligned = matched.groupBy("doc_id", "content", "item_id", "shift").agg(F.collect_set("window").alias("windows"))
+    pairs = F.array_distinct(F.flatten("windows.slots"))
+    one_to_one = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda s: s["keys"])))
+    counted = aligned.select("doc_id", "content", "item_id", F.when(one_to_one, F.col("windows")).otherwise(
+        consistent(F.col("windows"))).alias("windows"))
+    total = known.groupBy(F.col("id").alias("of")).agg(F.count_distinct("at").alias("total"))
+    return (counted.where(F.size("windows") > 0).groupBy("doc_id", "content", "item_id").agg(
+                F.size(F.array_distinct(F.flatten(F.collect_list("windows.item_at")))).alias("places"),
+                F.max(F.exists(F.flatten("windows.slots"), lambda s: s["item_slots"] != s["slots"])).alias("changed"))
             .join(total, F.col("item_id").eqNullSafe(F.col("of")))
-            .select("doc_id", "content", "item_id", (F.col("places") / F.col("windows")).alias("share"), "changed")
+            .select("doc_id", "content", "item_id", (F.col("places") / F.col("total")).alias("share"), "changed")
             .where(F.col("share") >= min_share))
 
 
