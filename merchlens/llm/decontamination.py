@@ -9,13 +9,16 @@ alignment of document and item, windows count if each value stands for the
 value that it stands for most often, or if nothing in them was changed. Equal
 numbers before different words (5 apples, 5 dollars) are different values.
 
+Items without such a window, as they are short or mostly numbers and names, are
+looked for word by word, as a whole.
+
 A bitmap of fixed size, made from the benchmark's windows, is sent to the
 tasks, so that only windows that can match leave them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from merchlens.llm.corpus import read, staged
 from merchlens.llm.words import Words, hash_spans, hash_words, mix, runs, spans, text_bytes, windows
 
 WINDOW = 8
+#: Words of an item that is looked for within texts; a shorter one must be the whole text.
+LEAST_WORDS = 3
 #: Bits of the filter; Spark builds bitmaps in pieces of 32,768.
 BITS, PIECE = 1 << 23, 1 << 15
 #: Words that are units when they follow a number.
@@ -41,6 +46,8 @@ _DIGIT = (_BYTE >= 48) & (_BYTE <= 57)
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)
 _LOWER = (_BYTE >= 97) & (_BYTE <= 122)
 _LETTER = _UPPER | _LOWER | (_BYTE >= 128)
+#: Signs that tell one sum from another; other punctuation may differ.
+_LITERAL = _LETTER | _DIGIT | np.isin(_BYTE, np.frombuffer(b"+-*/=<>^%$", np.uint8))
 _STOP = np.isin(_BYTE, np.frombuffer(b".!?:", np.uint8))
 
 
@@ -53,6 +60,34 @@ def folded_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return data, offsets
 
 
+def literal_words(column: pa.Array | pa.ChunkedArray) -> Words:
+    """The words of each text as they stand, without case and punctuation."""
+    data, offsets = folded_bytes(column)
+    starts, ends = spans(data, offsets)
+    if not len(starts):
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+    valid = np.add.reduceat(_LITERAL[data], starts, dtype=np.int32) > 0
+    left = np.concatenate([[0], np.cumsum(valid)])
+    return Words(hash_spans(data, starts, ends, _LITERAL)[valid], left[np.searchsorted(starts, offsets)])
+
+
+def sequences(words: Words, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, at, hash) of all runs of words of each size, from prefix sums."""
+    n = len(words.hashes)
+    base = 0x9E3779B97F4A7C15
+    powers, back = np.full(n + 1, base, np.uint64), np.full(n + 1, pow(base, -1, 1 << 64), np.uint64)
+    powers[0] = back[0] = 1
+    powers, back = np.multiply.accumulate(powers), np.multiply.accumulate(back)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * powers[:n], dtype=np.uint64)])
+    row = np.repeat(np.arange(len(words)), words.counts)
+    for size in sizes:
+        fits = np.arange(n) + size <= words.first[row + 1]
+        if size < LEAST_WORDS:
+            fits &= words.counts[row] == size
+        start = np.flatnonzero(fits)
+        yield row[start], start - words.first[row[start]], mix((total[start + size] - total[start]) * back[start] + np.uint64(size))
+
+
 def in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     bit = (hashes % np.uint64(BITS)).astype(np.int64)
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
@@ -118,20 +153,35 @@ def template_windows(column: pa.Array | pa.ChunkedArray, bitmap: np.ndarray | No
     return {"row": row[chosen], "at": at[chosen], "window": joined.hashes[chosen].view(np.int64), "slots": listed(value), "keys": listed(key)}
 
 
-def find_windows(bitmap: np.ndarray | None):
+def find_windows(bitmap: np.ndarray | None, sizes: Sequence[int]):
+    """Template windows, with `size` 0, and runs of words of the `sizes`.
+    Without a bitmap, texts that have no template window are one run."""
+    def rows(part: pa.RecordBatch, row: np.ndarray, at: np.ndarray, window: np.ndarray, size: int, slots: pa.Array, keys: pa.Array) -> pa.RecordBatch:
+        taken = pa.array(row)
+        return pa.RecordBatch.from_arrays(
+            [part["id"].take(taken), part["content"].take(taken), pa.array(at), pa.array(window), pa.array(np.full(len(row), size)), slots, keys],
+            names=["id", "content", "at", "window", "size", "slots", "keys"])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in runs(batch, size=1 << 21):
                 found = template_windows(part["text"], bitmap)
-                row = pa.array(found["row"])
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(row), part["content"].take(row), pa.array(found["at"]), pa.array(found["window"]), found["slots"], found["keys"]],
-                    names=["id", "content", "at", "window", "slots", "keys"])
+                yield rows(part, found["row"], found["at"], found["window"], 0, found["slots"], found["keys"])
+                if bitmap is not None and not sizes:
+                    continue
+                words = literal_words(part["text"])
+                whole = np.setdiff1d(np.flatnonzero(words.counts), found["row"])
+                wanted = sizes if bitmap is not None else np.unique(words.counts[whole]).tolist()
+                for size, (row, at, window) in zip(wanted, sequences(words, wanted)):
+                    chosen = in_bitmap(window, bitmap) if bitmap is not None else np.isin(row, whole) & (words.counts[row] == size)
+                    none = pa.array([[]] * int(chosen.sum()), pa.list_(pa.int64()))
+                    yield rows(part, row[chosen], at[chosen], window[chosen].view(np.int64), size, none, none)
     return find
 
 
-def windowed(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    return texts.mapInArrow(find_windows(bitmap), "id long, content long, at long, window long, slots array<long>, keys array<long>")
+def windowed(texts: DataFrame, bitmap: np.ndarray | None = None, sizes: Sequence[int] = ()) -> DataFrame:
+    return texts.mapInArrow(find_windows(bitmap, sizes),
+                            "id long, content long, at long, window long, size long, slots array<long>, keys array<long>")
 
 
 def window_filter(known: DataFrame) -> np.ndarray:
@@ -164,15 +214,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_share: float = 0.5) -> D
     Returns doc_id, content (a hash of the text), item_id, share (of the item's
     windows, in consistent alignments) and changed (whether a number, unit or
     name differs), one row per document text and item from `min_share` on.
-    Null and empty texts match nothing, and neither do items of fewer than
-    eight template words, which are too short to tell from chance. Repeated
-    rows count once. Other columns are ignored.
+    Null and empty texts match nothing. Items without a template window match
+    their exact words, and those of one or two words only a text that has no
+    others. Repeated rows count once. Other columns are ignored.
     """
     known = staged(windowed(items.select(F.col("item_id").alias("id"), "text", F.xxhash64("text").alias("content"))), "benchmark-windows")
-    found = windowed(docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("content")), window_filter(known))
+    sizes = sorted(r["size"] for r in known.where("size > 0").select("size").distinct().collect())
+    found = windowed(docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("content")), window_filter(known), sizes)
     item = known.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("window").alias("item_window"),
                         F.col("slots").alias("item_slots"), "keys")
-    matched = found.drop("keys").join(item, F.col("window") == F.col("item_window")).select(
+    matched = found.drop("size", "keys").join(item, F.col("window") == F.col("item_window")).select(
         F.col("id").alias("doc_id"), "content", "item_id", (F.col("at") - F.col("item_at")).alias("shift"),
         F.struct("item_at", F.arrays_zip("keys", "item_slots", "slots").alias("slots")).alias("window"))
     aligned = matched.groupBy("doc_id", "content", "item_id", "shift").agg(F.collect_set("window").alias("windows"))

@@ -219,6 +219,14 @@ def test_leaks_with_equal_values_and_shared_first_names(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(0, 0, True), (1, 0, True), (2, 1, True)}
 
 
+def test_leaks_of_items_without_template_windows(spark):
+    items = ["What is the capital of France?", "12 + 30 = 42 and 7 + 8 = 15 or 9 + 9 = 18", "The Old Man And The Sea By Ernest Hemingway In Paris", "Why?"]
+    texts = [f"Some words first. {items[0]} And more", f"x {items[1]} y", items[2].upper(), "why", "Why not? What is the capital of Spain? 12 - 30 = 42"]
+    frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
+    found = decontamination.leaked_items(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(k, k, False) for k in range(4)}
+
+
 def test_mix_takes_each_source_to_its_target(docs):
     found = mixing.mix(docs, [1, 2, 3]).collect()
     source = {r["doc_id"]: r["source"] for r in docs.collect()}
@@ -228,25 +236,6 @@ def test_mix_takes_each_source_to_its_target(docs):
         taken[s] += r["taken"]
         size[s] += r["size"]
         target[s] = r["target"]
-def test_leaks_with_equal_values_and_shared_first_names(spark):
-    """Made-up questions in which a value stands for two others."""
-    items = ["Yesterday my sister bought 5 apples at the market and paid 5 dollars for all of them together",
-             "The fast train from New York to the old harbour of New Jersey needs more than one hour every day"]
-    texts = [items[0].replace("5 apples", "3 apples").replace("5 dollars", "4 dollars"), items[0].replace("5 dollars", "4 dollars"),
-             items[1].replace("New York", "Boston").replace("New Jersey", "Salem")]
-    frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
-    found = decontamination.leaked_items(frame(texts, "doc_id"), frame(items, "item_id")).collect()
-    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(0, 0, True), (1, 0, True), (2, 1, True)}
-
-
-def test_leaks_of_items_without_template_windows(spark):
-    items = ["What is the capital of France?", "12 + 30 = 42 and 7 + 8 = 15 or 9 + 9 = 18", "The Old Man And The Sea By Ernest Hemingway In Paris", "Why?"]
-    texts = [f"Some words first. {items[0]} And more", f"x {items[1]} y", items[2].upper(), "why", "Why not? What is the capital of Spain? 12 - 30 = 42"]
-    frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
-    found = decontamination.leaked_items(frame(texts, "doc_id"), frame(items, "item_id")).collect()
-    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(k, k, False) for k in range(4)}
-
-
         assert r["taken"] <= 3 * r["size"]
     repeated = 3
     assert all(abs(taken[s] - target[s]) <= 1 + repeated and target[s] <= 3 * size[s] + 1e-6 for s in target)
@@ -255,6 +244,18 @@ def test_leaks_of_items_without_template_windows(spark):
     assert sum(len(words_of(r["text"])) for r in rows) == sum(taken.values()) and len(rows[0]) == len(docs.columns)
 
 
+def test_whole_documents_in_the_mix(docs):
+    known = {r["text"] for r in docs.collect()}
+    single = docs.dropDuplicates(["doc_id", "text"])
+    target = {r["source_size"]: r["target"] for r in mixing.mix(single, [1, 2, 3]).collect()}
+    sizes = {s: [len(words_of(r["text"])) for r in single.collect() if r["source"] == s] for s in (None, "s0", "s1", "s2", "s3")}
+    taken = Counter()
+    for r in mixing.mixed_documents(single, [1, 2, 3], whole=True).collect():
+        assert r["text"] in known
+        taken[r["source"]] += len(words_of(r["text"]))
+    assert all(abs(taken[s] - target[sum(n)]) <= max(n) for s, n in sizes.items())
+
+
 def test_shards_are_even_and_moves_are_few():
     size = np.random.default_rng(2).integers(1, 1000, 4096).tolist()
     load = lambda m, n: np.bincount(m, weights=size, minlength=n)
