@@ -8,6 +8,7 @@ never the whole pipeline.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlens.llm import decontamination, line_rules, mixing, sharding, similar_texts
 from merchlens.llm.corpus import read, staged
@@ -17,8 +18,8 @@ SHARDS = 24
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the text rules and are more than boilerplate."""
-    return line_rules.good_documents(docs)
+    """Documents that pass the text rules, without their boilerplate."""
+    return line_rules.good_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

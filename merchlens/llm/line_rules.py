@@ -38,8 +38,8 @@ def repeated_words(windows: Column, ordered: Column, places: Column) -> Column:
     return F.aggregate(step, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def normalised(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.lower(F.trim(F.regexp_replace(line, SPACE + "+", " "))))
+def normalised(line: Column) -> Column:
+    return F.lower(F.trim(F.regexp_replace(line, SPACE + "+", " ")))
 
 
 def described(words: Column, line: Column) -> Column:
@@ -65,7 +65,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("raw_lines"))
     hashed = split.select(
         "*", F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
-        normalised(F.col("raw_lines")).alias("lines"))
+        F.transform("raw_lines", normalised).alias("lines"))
     h = F.col("h")
     window = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)])
     many = F.size("h") > WINDOW
@@ -148,13 +148,18 @@ def line_quality(docs: DataFrame, **limits: float) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, **limits: float) -> DataFrame:
-    """`docs` without those that the rules reject."""
-    verdicts, _ = judged(docs, **limits)
+    """`docs` without those that the rules reject, and their texts without the
+    boilerplate of their host. The other lines stay as they are, in order."""
+    verdicts, common = judged(docs, **limits)
     bad = verdicts.where(~F.col("kept")).select(
-        F.col("doc_id").alias("of_doc"), F.col("host").alias("of_host"), F.col("content").alias("of_content")).distinct()
+        F.col("doc_id").alias("of_doc"), F.col("host").alias("bad_host"), F.col("content").alias("of_content")).distinct()
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.col("source").alias("host"), F.xxhash64("text").alias("content"))
-    return rows.join(bad, (F.col("content") == F.col("of_content")) & F.col("id").eqNullSafe(F.col("of_doc"))
-                     & F.col("host").eqNullSafe(F.col("of_host")), "left_anti").select("doc.*")
+    good = rows.join(bad, (F.col("content") == F.col("of_content")) & F.col("id").eqNullSafe(F.col("of_doc"))
+                     & F.col("host").eqNullSafe(F.col("bad_host")), "left_anti")
+    own = F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("common", F.xxhash64(normalised(line))))
+    text = F.when(F.col("common").isNull(), F.col("doc.text")).otherwise(F.array_join(own, "\n"))
+    return good.join(common, F.col("host").eqNullSafe(F.col("of_host")), "left").select(
+        *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_line_quality(spark: SparkSession, base: str) -> DataFrame:

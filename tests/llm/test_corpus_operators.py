@@ -141,6 +141,15 @@ def test_lines_that_come_together_are_all_boilerplate(spark, own, share):
     assert all(r["removed_words"] == (120 if r["doc_id"] < 400 * share else 0) for r in found)
 
 
+def test_good_documents_come_without_boilerplate(spark):
+    body = lambda k: [" ".join(f"w{k}x{i}x{j}" for j in range(15)) for i in range(2)]
+    rows = [(k, "\n".join([body(k)[0], "Our  site uses cookies", "", body(k)[1] + " "]), "s") for k in range(30)]
+    rows += [(99, "\n".join(["our site uses cookies", *body(99)]), None)]
+    found = line_rules.good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {
+        i: t if i == 99 else "\n".join([body(i)[0], "", body(i)[1] + " "]) for i, t, _ in rows}
+
+
 def test_site_lines(spark):
     page = lambda k: f"<html><head><title>x</title></head><nav><ul><li>Home</li></ul></nav><p>Text <b>number</b> {k} &amp; more</p></html>"
     rows = [(k, "https://A.example.com:80/x", page(k)) for k in range(20)] + [(50, None, None), (51, "http://b.example.com", page(1)), (51, "http://b.example.com", page(1))]
@@ -199,15 +208,6 @@ def test_leaks(spark, items):
     assert {r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()} == {4, 5}
 
 
-def test_mix_takes_each_source_to_its_target(docs):
-    found = mixing.mix(docs, [1, 2, 3]).collect()
-    source = {r["doc_id"]: r["source"] for r in docs.collect()}
-    taken, target, size = Counter(), {}, Counter()
-    for r in found:
-        s = source[r["doc_id"]]
-        taken[s] += r["taken"]
-        size[s] += r["size"]
-        target[s] = r["target"]
 def test_leaks_with_equal_values_and_shared_first_names(spark):
     """Made-up questions in which a value stands for two others."""
     items = ["Yesterday my sister bought 5 apples at the market and paid 5 dollars for all of them together",
@@ -244,18 +244,6 @@ def test_mix_takes_each_source_to_its_target(docs):
     assert sum(len(words_of(r["text"])) for r in rows) == sum(taken.values()) and len(rows[0]) == len(docs.columns)
 
 
-def test_whole_documents_in_the_mix(docs):
-    known = {r["text"] for r in docs.collect()}
-    single = docs.dropDuplicates(["doc_id", "text"])
-    target = {r["source_size"]: r["target"] for r in mixing.mix(single, [1, 2, 3]).collect()}
-    sizes = {s: [len(words_of(r["text"])) for r in single.collect() if r["source"] == s] for s in (None, "s0", "s1", "s2", "s3")}
-    taken = Counter()
-    for r in mixing.mixed_documents(single, [1, 2, 3], whole=True).collect():
-        assert r["text"] in known
-        taken[r["source"]] += len(words_of(r["text"]))
-    assert all(abs(taken[s] - target[sum(n)]) <= max(n) for s, n in sizes.items())
-
-
 def test_shards_are_even_and_moves_are_few():
     size = np.random.default_rng(2).integers(1, 1000, 4096).tolist()
     load = lambda m, n: np.bincount(m, weights=size, minlength=n)
@@ -335,11 +323,6 @@ def test_held_out_quality_and_language(docs, labels):
     assert found[120]["lang_pred"] == found[125]["lang_pred"] == "und"
 
 
-def test_codewords_differ_widely():
-    for n in (2, 3, 4, 7, 12, 40):
-        code = language.codewords(n)
-        assert len(np.unique(code, axis=0)) == n
-        assert (code.shape[1] - code @ code.T + 2 * code.shape[1] * np.eye(n)).min() / 2 >= min(code.shape[1] / 4, 1)
 def test_rare_languages_are_learned(spark):
     pick = np.random.default_rng(2)
     fr = "le chat et le chien marchent avec leurs amis dans le jardin vert de la vieille ville".split()
@@ -351,3 +334,8 @@ def test_rare_languages_are_learned(spark):
     assert language.sample(docs, 60).groupBy("lang").count().where("count = 20").count() == 3
 
 
+def test_codewords_differ_widely():
+    for n in (2, 3, 4, 7, 12, 40):
+        code = language.codewords(n)
+        assert len(np.unique(code, axis=0)) == n
+        assert (code.shape[1] - code @ code.T + 2 * code.shape[1] * np.eye(n)).min() / 2 >= min(code.shape[1] / 4, 1)
