@@ -33,8 +33,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions of the source weights, repeats included."""
-    return mixing.mixed_documents(docs, WEIGHTS)
+    """Whole documents in the proportions of the source weights, repeats included."""
+    return mixing.mixed_documents(docs, WEIGHTS, whole=True)
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

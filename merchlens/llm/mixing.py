@@ -108,16 +108,20 @@ def mix(docs: DataFrame, weights: list[float], repeat_limit: float = 3.0, seed:
         "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], repeat_limit: float = 3.0, seed: int = 17) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: list[float], repeat_limit: float = 3.0, seed: int = 17,
+                    whole: bool = False) -> DataFrame:
     """The mix itself: every column of `docs`, one row per pass over a
     document. The last document of a source may end early, with its text cut
-    after a word; documents without words, which no budget counts, are left
-    out.
+    after a word; if `whole`, it is taken whole if half of it or more fits, and
+    else left out, and so are repeated rows of it together. Documents without
+    words, which no budget counts, are left out.
     """
     sized = staged(sizes(docs, seed), "mix-sizes")
     plan = cuts(sized, targets(sized, weights, repeat_limit)).withColumnRenamed("source", "of")
     rows = docs.select(F.struct("*").alias("doc"), "source", *measures(seed))
     part = words_of_last_pass()
+    if whole:
+        part = F.when(part * 2 >= F.col("size"), F.col("size")).otherwise(0)
     read_again = F.concat(F.array_repeat("size", F.col("passes").cast("int")),
                           F.when(part > 0, F.array(part.cast("long"))).otherwise(F.array().cast("array<bigint>")))
     first_words = F.array_join(F.slice(F.regexp_extract_all(
