@@ -23,8 +23,7 @@ def brute_force(words: list, least: int = LEAST) -> list[tuple[int, int, int]]:
                 end += 1
             length = end - at + q
             part = words[at : at + length]
-            smallest = not any(part[p:] == part[:-p] for p in range(1, q))
-            if end > at and length >= max(least, 2 * q) and smallest:
+            if end > at and length >= max(least, 2 * q) and not any(part[p:] == part[:-p] for p in range(1, q)):
                 found.append((at, length, q))
             at = max(end, at + 1)
     return sorted(found, key=lambda run: (run[0], run[2]))
