@@ -14,6 +14,8 @@ accounts × days.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,29 +95,25 @@ def new_enabled_accounts(processor: DataFrame, software: DataFrame, cfg: Config)
     return metric_rows(agg, NEW_ENABLED, "solution", "period", "value")
 
 
-def new_enabled_cohort(unified: DataFrame, processor: DataFrame, cfg: Config) -> DataFrame:
-    def qualifies():
-        enable = F.to_date("payments_enable_date")
-        purchase = F.to_date("software_purchase_date")
-        return (
-            enable.isNotNull() & purchase.isNotNull()
-            & F.datediff(enable, purchase).between(0, cfg.cohort_days)
-            & (enable >= F.lit(cfg.metric_start))
-        )
-
+def cohort_accounts(unified: DataFrame, processor: DataFrame, cfg: Config, lag: Callable[[Column], Column]) -> DataFrame:
+    """(solution, day, account) of the accounts whose days from purchase to
+    enablement satisfy `lag`. Processor-only solutions count processor
+    accounts, the others combined merchant accounts."""
+    enable, purchase = F.to_date("payments_enable_date"), F.to_date("software_purchase_date")
     sol = F.lower("solution")
-    day = F.to_date("payments_enable_date")
-    u = (
-        unified.where(qualifies() & sol.isNotNull() & ~sol.isin(*cfg.direct_solutions))
-        .groupBy(sol.alias("solution"), day.alias("period"))
-        .agg(F.count_distinct("activity_account_key").alias("value"))
-    )
-    p = (
-        processor.where(qualifies() & sol.isin(*cfg.direct_solutions))
-        .groupBy(sol.alias("solution"), day.alias("period"))
-        .agg(F.count_distinct("account_id").alias("value"))
-    )
-    return metric_rows(u.unionByName(p), NEW_COHORT, "solution", "period", "value")
+    chosen = (enable >= F.lit(cfg.metric_start)) & lag(F.datediff(enable, purchase))
+
+    def accounts(rows: DataFrame, key: str) -> DataFrame:
+        return rows.where(chosen).select(sol.alias("solution"), enable.alias("day"), F.col(key).alias("account"))
+
+    direct = sol.isin(*cfg.direct_solutions)
+    return accounts(unified.where(~direct), "activity_account_key").unionByName(accounts(processor.where(direct), "account_id"))
+
+
+def new_enabled_cohort(unified: DataFrame, processor: DataFrame, cfg: Config) -> DataFrame:
+    new = cohort_accounts(unified, processor, cfg, lambda days: days.between(0, cfg.cohort_days))
+    agg = new.groupBy("solution", F.col("day").alias("period")).agg(F.count_distinct("account").alias("value"))
+    return metric_rows(agg, NEW_COHORT, "solution", "period", "value")
 
 
 def _sweep_counts(events: DataFrame, state: Column, start, end, spark_cfg: Config) -> DataFrame:
@@ -161,7 +159,9 @@ def _sweep_counts(events: DataFrame, state: Column, start, end, spark_cfg: Confi
     )
 
 
-def total_enabled_accounts(processor: DataFrame, software: DataFrame, cfg: Config) -> DataFrame:
+def enabled_intervals(processor: DataFrame, software: DataFrame, cfg: Config) -> DataFrame:
+    """(solution, account, enable, exit) of all accounts enabled for payments;
+    intervals that end before they begin are left out."""
     p_enable = F.to_date("payments_enable_date")
     p = processor.where(p_enable >= F.lit(cfg.metric_start)).select(
         F.lower("solution").alias("solution"),
@@ -177,8 +177,11 @@ def total_enabled_accounts(processor: DataFrame, software: DataFrame, cfg: Confi
         F.col("payment_enable_date").alias("enable"),
         F.col("exit_software_date").alias("exit"),
     )
-    intervals = p.unionByName(s).where(F.col("exit").isNull() | (F.col("exit") > F.col("enable")))
-    events = intervals.select(
+    return p.unionByName(s).where(F.col("exit").isNull() | (F.col("exit") > F.col("enable")))
+
+
+def total_enabled_accounts(processor: DataFrame, software: DataFrame, cfg: Config) -> DataFrame:
+    events = enabled_intervals(processor, software, cfg).select(
         "solution", "account",
         F.explode(F.array(
             F.struct(F.col("enable").alias("day"), F.lit(1).alias("d1")),

@@ -18,6 +18,7 @@ from merchlens.config import DEFAULT, Config
 from merchlens.operators import accounts as acc
 from merchlens.operators import activity as act
 from merchlens.operators import dimensions as dim
+from merchlens.operators import lifecycle as life
 from merchlens.operators import metrics as m
 from merchlens.operators.transactions import latest_versions
 from merchlens.sources.tables import Tables, publish, read_published, workspace
@@ -148,6 +149,23 @@ class PaymentsModel:
     def k_estimated_revenue(self):
         return m.estimated_revenue(self.k_volume, self.t.monthly_goals)
 
+    # monthly
+    @cached_property
+    def lifecycle(self) -> DataFrame:
+        first, last = life.FIRST_MONTH, self.cfg.as_of
+        return life.customer_lifecycle(life.active_months(self.t.software_companies, self.t.user_logins, self.t.company_days,
+                                                          self.t.company_payments, first, last), last)
+
+    def monthly_metrics(self) -> DataFrame:
+        return life.monthly_customer_metrics(self.lifecycle, self.t.company_payments, self.k_volume, self.k_total_enabled,
+                                             self.unified, self.processor, self.software, self.cfg)
+
+    def read_metrics(self, published: str) -> None:
+        """Take the volume and the enabled accounts from published daily metrics."""
+        stored = read_published(self.spark, published)
+        self.k_volume = stored.where(F.col("metric_key") == m.TOTAL_VOLUME)
+        self.k_total_enabled = stored.where(F.col("metric_key") == m.TOTAL_ENABLED)
+
     BASE = ("k_new_customers", "k_new_enabled", "k_cohort", "k_total_enabled", "k_inactive",
             "k_new_merchants", "k_merchants", "k_volume", "k_transactions", "k_invoice_count",
             "k_invoice_volume")
@@ -298,12 +316,28 @@ def daily_metrics(spark: SparkSession, base: str, cfg: Config = DEFAULT,
     return read_published(spark, target)
 
 
-def metric_catalogue(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
-    """The daily metric table with each row's catalogue entry (name,
-    category, format, sort order, flags)."""
+def software_customer_lifecycle(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Each software company month by month: new, active, lapsed, churned or
+    reactivated."""
+    return PaymentsModel(spark, base, cfg).lifecycle
+
+
+def catalogue_metrics_monthly(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The ten monthly customer metrics of the catalogue."""
+    return PaymentsModel(spark, base, cfg).monthly_metrics()
+
+
+def metric_catalogue(spark: SparkSession, base: str, cfg: Config = DEFAULT, daily: str | None = None) -> DataFrame:
+    """All thirty metrics, daily and monthly, each row with its catalogue entry
+    (name, category, format, sort order, flags). `daily` is where
+    `daily_metrics` was published; without it, the daily metrics are built here."""
     model = PaymentsModel(spark, base, cfg)
-    model.freeze_base_metrics()
-    return dim.with_metric_catalogue(model.all_metrics(), dim.metric_catalogue(spark))
+    if daily is None:
+        model.freeze_base_metrics()
+    else:
+        model.read_metrics(daily)
+    metrics = model.all_metrics() if daily is None else read_published(spark, daily)
+    return dim.with_metric_catalogue(metrics.unionByName(model.monthly_metrics()), dim.metric_catalogue(spark))
 
 
 def processor_monthly_summary(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:

@@ -401,3 +401,72 @@ bank AS (
          count(DISTINCT account_id) AS processing_merchants
   FROM known WHERE payment_method = 'ACH' GROUP BY ALL)
 SELECT * FROM soft UNION ALL SELECT * FROM card UNION ALL SELECT * FROM bank"""
+
+# ------------------------------------------------------------------ monthly
+
+# Every company and month, looked at one by one.
+LIFECYCLE = f"""months AS (SELECT CAST(d AS DATE) AS month FROM generate_series(DATE '2019-01-01', DATE '2026-12-01', INTERVAL 1 MONTH) t(d)),
+used AS (
+  SELECT DISTINCT coid, CAST(date_trunc('month', day) AS DATE) AS month FROM (
+    SELECT ubase_company_id AS coid, CAST(login_time AS DATE) AS day FROM user_logins
+    UNION ALL
+    SELECT ubase_company_id, {valid_date('year', 'month', 'day')} FROM company_days WHERE job_count > 0 OR invoice_count > 0
+    UNION ALL
+    SELECT coid, {valid_date('year', 'month', 'day')} FROM company_payments WHERE transaction_count > 0)
+  WHERE coid IN (SELECT coid FROM software_companies) AND day BETWEEN DATE '2019-01-01' AND DATE '2026-12-31'),
+seen AS (
+  SELECT f.coid, m.month, u.month IS NOT NULL AS used,
+         (SELECT max(p.month) FROM used p WHERE p.coid = f.coid AND p.month <= m.month) AS last_used,
+         (SELECT max(p.month) FROM used p WHERE p.coid = f.coid AND p.month < m.month) AS used_before,
+         (SELECT max(g.month) FROM months g WHERE g.month <= m.month AND g.month >= f.first
+            AND NOT EXISTS (SELECT 1 FROM used p WHERE p.coid = f.coid AND p.month = g.month)) AS last_idle, f.first
+  FROM (SELECT coid, min(month) AS first FROM used GROUP BY coid) f
+  JOIN months m ON m.month >= f.first LEFT JOIN used u ON u.coid = f.coid AND u.month = m.month),
+lifecycle AS (
+  SELECT coid, month,
+         CASE WHEN NOT used THEN CASE WHEN date_diff('month', last_used, month) < 3 THEN 'lapsed' ELSE 'churned' END
+              WHEN used_before IS NULL THEN 'new'
+              WHEN date_diff('month', used_before, month) > 3 THEN 'reactivated' ELSE 'active' END AS status,
+         CAST(CASE WHEN used THEN coalesce(date_diff('month', last_idle, month), date_diff('month', first, month) + 1) ELSE 0 END AS INT) AS months_active,
+         CAST(date_diff('month', last_used, month) AS INT) AS months_inactive
+  FROM seen)"""
+
+SOFTWARE_CUSTOMER_LIFECYCLE_SQL = f"WITH {LIFECYCLE} SELECT * FROM lifecycle"
+
+_CUSTOMERS = "(SELECT count(*) FROM lifecycle l WHERE l.month = m.month AND {0})"
+_COLLECTED = "coalesce((SELECT sum({0}) FROM company_payments p WHERE make_date(p.year, p.month, 1) = m.month), 0)"
+_LATE = _COHORT.replace("BETWEEN 0 AND 60", "> 60") + " AND CAST(payments_enable_date AS DATE) <= DATE '2026-12-31'"
+
+CATALOGUE_METRICS_MONTHLY_SQL = _with(*_ALL_KPI_CTES).rstrip() + f""", {LIFECYCLE},
+product AS (
+  SELECT month, {_CUSTOMERS.format("status IN ('new', 'active', 'reactivated')")} AS active_customers,
+         {_CUSTOMERS.format("status = 'reactivated'")} AS reactivated_customers,
+         {_CUSTOMERS.format("status = 'churned' AND months_inactive = 3")} AS customer_churn,
+         {_CUSTOMERS.format("status <> 'churned'")} AS total_customers,
+         {_COLLECTED.format("tpv")} AS total_collected_volume, {_COLLECTED.format("transaction_count")} AS total_collected_volume_count,
+         coalesce((SELECT sum(value) FROM k8 WHERE solution = 'field suite' AND date_trunc('month', period) = m.month), 0) AS volume,
+         coalesce((SELECT sum(value) FROM k4 WHERE solution = 'field suite' AND period = last_day(m.month)), 0) AS enabled
+  FROM months m WHERE month >= DATE '2020-01-01'),
+wide AS (
+  SELECT month AS period, CAST(active_customers AS DECIMAL(24,6)) AS active_customers, CAST(reactivated_customers AS DECIMAL(24,6)) AS reactivated_customers,
+         CAST(customer_churn AS DECIMAL(24,6)) AS customer_churn, CAST(total_customers AS DECIMAL(24,6)) AS total_customers,
+         CAST(total_collected_volume AS DECIMAL(24,6)) AS total_collected_volume,
+         CAST(total_collected_volume_count AS DECIMAL(24,6)) AS total_collected_volume_count,
+         CAST({round_div('100 * volume', 'total_collected_volume', 2)} AS DECIMAL(24,6)) AS wallet_share_collected_volume,
+         CAST({round_div('100 * enabled', 'total_customers', 2)} AS DECIMAL(24,6)) AS penetration_rate FROM product),
+late AS (
+  SELECT lower(solution) AS solution, CAST(payments_enable_date AS DATE) AS day, activity_account_key AS account FROM ua
+  WHERE {_LATE} AND lower(solution) NOT IN {DIRECT}
+  UNION ALL
+  SELECT lower(solution), CAST(payments_enable_date AS DATE), account_id FROM pa WHERE {_LATE} AND lower(solution) IN {DIRECT}),
+gone AS (
+  SELECT lower(solution) AS solution, account_id AS account, CAST(payments_enable_date AS DATE) AS enable, CAST(payments_exit_date AS DATE) AS exit FROM pa
+  UNION ALL
+  SELECT 'field suite', CAST(coid AS VARCHAR), payment_enable_date, exit_software_date FROM sa WHERE lower(gateway) IN {GATEWAYS})
+SELECT metric_key, 'field suite' AS solution, period, 'month' AS period_grain, value
+FROM wide UNPIVOT INCLUDE NULLS (value FOR metric_key IN (COLUMNS(* EXCLUDE (period))))
+UNION ALL
+SELECT 'new_pes_existing_customer_cohort', solution, CAST(date_trunc('month', day) AS DATE), 'month', count(DISTINCT account) FROM late GROUP BY ALL
+UNION ALL
+SELECT 'pe_churn', solution, CAST(date_trunc('month', exit) AS DATE), 'month', count(DISTINCT account) FROM gone
+WHERE enable >= DATE '2020-01-01' AND exit > enable AND exit <= DATE '2026-12-31' GROUP BY ALL"""

@@ -39,6 +39,8 @@ CASES = {
     "attach_rate_new_daily": S.ATTACH_RATE_NEW_SQL,
     "estimated_revenue_daily": S.ESTIMATED_REVENUE_SQL,
     "processor_monthly_summary": S.PROCESSOR_MONTHLY_SUMMARY_SQL,
+    "software_customer_lifecycle": S.SOFTWARE_CUSTOMER_LIFECYCLE_SQL,
+    "catalogue_metrics_monthly": S.CATALOGUE_METRICS_MONTHLY_SQL,
 }
 
 _CONS = {}
@@ -70,10 +72,13 @@ def test_calendar_covers_ten_years_either_side(spark):
     assert df.select("date_key").distinct().count() == n
 
 
-def test_metric_catalogue_keeps_every_metric_row(spark):
+def test_metric_catalogue_has_all_thirty_metrics(spark, scratch_dir):
     base = sf_dir("sf0.001")
-    df = P.metric_catalogue(spark, base)
-    assert df.count() == P.daily_metrics(spark, base).count()
+    daily = P.daily_metrics(spark, base, target=scratch_dir + "/daily")
+    monthly = P.catalogue_metrics_monthly(spark, base)
+    df = P.metric_catalogue(spark, base, daily=scratch_dir + "/daily").cache()
+    assert df.count() == daily.count() + monthly.count()
+    assert df.select("metric_key").distinct().count() == 30
     assert df.where("format_string IS NULL OR category IS NULL").count() == 0
 
 
