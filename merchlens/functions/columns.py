@@ -87,6 +87,13 @@ def parse_cancel_date(c: str | Column) -> Column:
     )
 
 
+def parse_serial_date(c: str | Column) -> Column:
+    """Date from a spreadsheet's serial number of five digits, which counts the
+    days from 30 December 1899."""
+    t = F.trim(col(c))
+    return F.when(t.rlike(r"^\d{5}$"), F.date_add(F.lit(dt.date(1899, 12, 30)), t.try_cast("int")))
+
+
 def is_nat(c: str | Column) -> Column:
     return F.lower(col(c)) == "nat"
 

@@ -42,13 +42,6 @@ TERM_MONTHS = {
     "3-years": 36,
 }
 
-LOAD_COLUMNS = [
-    "subsidiary_key", "subsidiary", "unique_identifier", "netsuite_id", "account_name",
-    "attribute1", "attribute2", "cancel_date", "revenue", "month_key",
-    "incremental_file_number", "month_last_load", "billing_frequency",
-]
-
-
 @dataclass(frozen=True)
 class FeedLoad:
     """Parameters of one load of the revenue file."""
@@ -116,43 +109,34 @@ def fx_revenue(revenue: F.Column, subsidiary: F.Column, p: "FeedLoad") -> F.Colu
     return F.when(F.lower(subsidiary) == p.fx_subsidiary.lower(), converted).otherwise(revenue)
 
 
-def parsed(feed: DataFrame, subsidiary_map: DataFrame) -> DataFrame:
-    """The staged rows with key, parsed fields and a quarantine reason
-    (NULL for rows that load). Blank text is NULL throughout."""
+def parsed(feed: DataFrame) -> DataFrame:
+    """The staged rows with their parsed fields. Blank text is NULL throughout;
+    columns beside those of the file stay."""
     text_cols = ["subsidiary", "unique_id", "netsuite_id", "account_name", "attribute_1",
                  "attribute_2", "cancel_date", "revenue", "key_date"]
-    f = feed.select(*[blank_to_null(c).alias(c) for c in text_cols])
-    f = with_subsidiary_key(f, subsidiary_map)
+    f = feed.withColumns({c: blank_to_null(c) for c in text_cols})
     cancel_text = F.when(~is_nat("cancel_date"), F.col("cancel_date"))
-    f = (f.withColumn("month_key", parse_month_key("key_date"))
-          .withColumn("cancel_parsed", parse_cancel_date(cancel_text))
-          .withColumn("revenue_parsed", F.expr(f"try_cast(trim(revenue) AS {REVENUE_TYPE})")))
-    return f.withColumn("reason", _reason())
+    return (f.withColumn("month_key", parse_month_key("key_date"))
+            .withColumn("cancel_parsed", parse_cancel_date(cancel_text))
+            .withColumn("revenue_parsed", F.expr(f"try_cast(trim(revenue) AS {REVENUE_TYPE})")))
 
 
-def _reason() -> F.Column:
-    return F.when(F.col("subsidiary_key").isNull(), F.lit("unmapped subsidiary")) \
-        .when(F.col("month_key").isNull(), F.lit("unparseable month")) \
-        .when(F.col("cancel_date").isNotNull() & ~is_nat("cancel_date")
-              & F.col("cancel_parsed").isNull(), F.lit("unparseable cancel date")) \
-        .when(F.col("revenue").isNotNull() & F.col("revenue_parsed").isNull(),
-              F.lit("unparseable revenue"))
+def rejection(from_month: int) -> F.Column:
+    """The first reason for which a parsed row can't be loaded; NULL if it can."""
+    return (F.when(F.col("subsidiary_key").isNull(), "unmapped subsidiary")
+            .when(F.col("month_key").isNull(), "bad month")
+            .when(F.col("month_key") < from_month, "month too early")
+            .when(F.col("cancel_date").isNotNull() & ~is_nat("cancel_date") & F.col("cancel_parsed").isNull(), "bad cancel date")
+            .when(F.col("revenue").isNotNull() & F.col("revenue_parsed").isNull(), "bad revenue"))
 
 
 def checked(feed: DataFrame, subsidiary_map: DataFrame | None, p: FeedLoad) -> DataFrame:
-    """Parsed rows with their quarantine reason (NULL to load). Without a
+    """Parsed rows with their reason to be rejected (NULL to load). Without a
     map, every row counts as mapped."""
-    if subsidiary_map is None:
-        subsidiary_map = feed.sparkSession.createDataFrame(
-            [], "subsidiary_key string, map_ec_revenue_subsidiary string")
-        f = parsed(feed, subsidiary_map).withColumn("subsidiary_key", F.lit("")).withColumn(
-            "reason", _reason())
-    else:
-        f = parsed(feed, subsidiary_map)
-    f = f.withColumn("reason", F.coalesce(
-        F.col("reason"),
-        F.when(F.col("month_key") < p.from_month, F.lit("month before the load window"))))
-    return f.withColumn("revenue_parsed", fx_revenue(F.col("revenue_parsed"), F.col("subsidiary"), p))
+    f = parsed(feed)
+    f = f.withColumn("subsidiary_key", F.lit("")) if subsidiary_map is None else with_subsidiary_key(f, subsidiary_map)
+    return (f.withColumn("reason", rejection(p.from_month))
+            .withColumn("revenue_parsed", fx_revenue(F.col("revenue_parsed"), F.col("subsidiary"), p)))
 
 
 def _text_rule(subsidiary: str | None, then: F.Column, otherwise: F.Column) -> F.Column:
@@ -161,15 +145,13 @@ def _text_rule(subsidiary: str | None, then: F.Column, otherwise: F.Column) -> F
     return F.when(F.col("subsidiary") == subsidiary, then).otherwise(otherwise)
 
 
-def split(feed: DataFrame, subsidiary_map: DataFrame, p: FeedLoad) -> tuple[DataFrame, DataFrame]:
-    """(rows to load in the fact's shape, quarantined rows with a reason)."""
-    f = checked(feed, subsidiary_map, p)
-    good = f.filter(F.col("reason").isNull())
+def fact_columns(p: FeedLoad) -> list[str | F.Column]:
+    """The columns of the revenue fact, from checked rows."""
     null = F.lit(None).cast("string")
     name_id = F.concat(F.col("account_name"), F.lit(" ("), F.col("unique_id"), F.lit(")"))
     freq = (F.when(F.col("subsidiary") != p.exempt_subsidiary, F.col("attribute_2"))
             if p.billing_frequency else null)
-    rows = good.select(
+    return [
         "subsidiary_key",
         "subsidiary",
         _text_rule(p.name_id_subsidiary, name_id, F.col("unique_id")).alias("unique_identifier"),
@@ -183,10 +165,12 @@ def split(feed: DataFrame, subsidiary_map: DataFrame, p: FeedLoad) -> tuple[Data
         F.lit(p.incremental_file_number).cast("int").alias("incremental_file_number"),
         F.lit(p.month_last_load).alias("month_last_load"),
         freq.alias("billing_frequency"),
-    )
-    bad = f.filter(F.col("reason").isNotNull()).select(
-        *[c for c in feed.columns], "subsidiary_key", "reason")
-    return rows, bad
+    ]
+
+
+def loadable(feed: DataFrame, subsidiary_map: DataFrame, p: FeedLoad) -> DataFrame:
+    """The rows that a load would write, in the fact's shape."""
+    return checked(feed, subsidiary_map, p).where("reason IS NULL").select(*fact_columns(p))
 
 
 # ---------------------------------------------------------------- pre-load checks
@@ -262,40 +246,13 @@ def control_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-PRODUCT_COLUMNS = [
-    "subsidiary_key", "subsidiary", "unique_identifier", "netsuite_id", "account_name",
-    "attribute1", "attribute2", "attribute3", "product", "cancel_date", "revenue", "month_key",
-]
-
-
-def fx_product_rows(feed: DataFrame, p: FeedLoad, key: str) -> tuple[DataFrame, DataFrame]:
-    """The foreign-currency subsidiary's rows in the product fact's shape
-    (term text as the product), and its quarantined rows."""
-    mine = feed.filter(F.lower("subsidiary") == p.fx_subsidiary.lower())
-    f = checked(mine, None, p)
-    good = f.filter(F.col("reason").isNull())
-    rows = good.select(
-        F.lit(key).alias("subsidiary_key"), F.lit(key).alias("subsidiary"),
+def fx_product_columns(key: str) -> list[str | F.Column]:
+    """The columns of the product fact for the foreign-currency subsidiary, from
+    checked rows; the term text is the product."""
+    return [
+        "subsidiary_key", F.lit(key).alias("subsidiary"),
         F.col("unique_id").alias("unique_identifier"), F.lit(None).cast("string").alias("netsuite_id"),
         "account_name", F.col("attribute_1").alias("attribute1"), F.lit("").alias("attribute2"),
         F.lit("").alias("attribute3"), F.col("attribute_2").alias("product"),
         F.col("cancel_parsed").alias("cancel_date"), F.col("revenue_parsed").alias("revenue"), "month_key",
-    )
-    return rows, f.filter(F.col("reason").isNotNull())
-
-
-def restate(target: DataFrame | None, batch: DataFrame, from_month: int) -> DataFrame:
-    """The target with every row of the batch's subsidiaries from
-    `from_month` on replaced by the batch.
-
-    The batch's subsidiaries are a handful of keys (bounded by the fixed
-    subsidiary map), so removing their rows is a broadcast anti join that
-    leaves the target's partitioning alone.
-    """
-    if target is None:
-        return batch
-    keys = batch.select("subsidiary_key").distinct().withColumn("__hit", F.lit(True))
-    kept = (target.join(keys, "subsidiary_key", "left")
-            .filter(F.col("__hit").isNull() | (F.col("month_key") < from_month))
-            .select(*target.columns))
-    return kept.unionByName(batch.select(*target.columns))
+    ]

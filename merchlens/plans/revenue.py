@@ -3,9 +3,9 @@
 
 The checks (`feed_coverage`, `unmapped_subsidiaries`, `bad_cancel_dates`,
 `feed_domain_values`, `billing_term_months`) are run before a load and only
-read the staged file. `revenue_feed_load` cleans the file, quarantines what
-cannot be loaded, restates the batch's subsidiaries in the revenue fact and
-publishes the new version; `control_totals` gives the figures to compare
+read the staged file. `revenue_feed_load` cleans the file, sets aside what
+cannot be loaded (`revenue_load_errors`) and restates the file's subsidiaries
+in the revenue fact; `control_totals` gives the figures to compare
 before and after.
 """
 
@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.operators import revenue_feed as rf
-from merchlens.sources.tables import Tables, fresh_dir, publish, read_published
+from merchlens.operators import revenue_sources as rs
+from merchlens.sources.loads import Load, load_file, rejected_rows, rows_of
+from merchlens.sources.schemas import REVENUE_MONTHLY, REVENUE_PRODUCT, REVENUE_PRODUCT_LINES
+from merchlens.sources.tables import Tables, fresh_dir
 
 DEFAULT_LOAD = rf.FeedLoad()
 
@@ -51,43 +54,30 @@ def control_totals(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD
     """Row count and revenue per subsidiary key and month of the rows a
     load would write."""
     t = Tables(spark, base)
-    rows, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
-    return rf.control_totals(rows)
-
-
-def load_revenue_feed(spark: SparkSession, feed: DataFrame, subsidiary_map: DataFrame,
-                      target: str, p: rf.FeedLoad = DEFAULT_LOAD,
-                      rejected_lines: DataFrame | None = None) -> dict[str, str]:
-    """Load one staged revenue file into the revenue fact at `target`.
-
-    Writes the quarantined rows (with their reason) and any rejected lines
-    beside the target, then publishes a new version of the fact in which
-    the batch replaces every row of its subsidiaries from `from_month` on.
-    Loading the same batch twice leaves the same table. Returns the
-    versions written.
-    """
-    rows, bad = rf.split(feed, subsidiary_map, p)
-    out = {"quarantine": publish(bad, f"{target}_quarantine")}
-    if rejected_lines is not None:
-        out["rejected"] = publish(rejected_lines, f"{target}_rejected")
-    current = read_published(spark, target)
-    out["fact"] = publish(rf.restate(current, rows, p.from_month).select(*rf.LOAD_COLUMNS), target)
-    return out
+    return rf.control_totals(rf.loadable(t.revenue_feed, t.subsidiary_map, p))
+
+
+def load_revenue_feed(feed: DataFrame, subsidiary_map: DataFrame, target: str, p: rf.FeedLoad = DEFAULT_LOAD) -> Load:
+    """Load one staged revenue file into the revenue fact at `target`, where it
+    restates its subsidiaries from `from_month` on."""
+    return load_file(feed, lambda rows: rf.checked(rows, subsidiary_map, p), rf.fact_columns(p), target, p.from_month)
 
 
 def revenue_feed_load(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD,
                       target: str | None = None) -> DataFrame:
     """Run the monthly load of the staged file into the revenue fact and
-    return the rows it wrote (the batch's subsidiaries from `from_month`)."""
+    return the rows it wrote."""
+    t = Tables(spark, base)
+    target = target or f"{fresh_dir(spark, 'revenue-fact')}/revenue_fact"
+    return rows_of(spark, target, REVENUE_MONTHLY, load_revenue_feed(t.revenue_feed, t.subsidiary_map, target, p))
+
+
+def revenue_load_errors(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD, target: str | None = None) -> DataFrame:
+    """Run the monthly load and return the lines it rejected, as staged, each
+    with its reason, for correction at the source."""
     t = Tables(spark, base)
     target = target or f"{fresh_dir(spark, 'revenue-fact')}/revenue_fact"
-    load_revenue_feed(spark, t.revenue_feed, t.subsidiary_map, target, p)
-    fact = read_published(spark, target)
-    rows, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
-    keys = rows.select("subsidiary_key").distinct()
-    return (fact.filter(F.col("month_key") >= p.from_month)
-            .join(keys, "subsidiary_key", "left_semi")
-            .select(*rf.LOAD_COLUMNS))
+    return rejected_rows(spark, target, load_revenue_feed(t.revenue_feed, t.subsidiary_map, target, p))
 
 
 def customer_cancel_date(spark: SparkSession, base: str) -> DataFrame:
@@ -109,38 +99,60 @@ def revenue_feed_load_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOA
     return revenue_feed_load(spark, base, p, target)
 
 
-def load_product_fx(spark: SparkSession, feed: DataFrame, target: str, p: rf.FeedLoad = FX_LOAD,
-                    key: str = FX_KEY) -> dict[str, str]:
-    """Replace the foreign-currency subsidiary's product rows from
-    `from_month` on with the file's converted rows."""
-    rows, bad = rf.fx_product_rows(feed, p, key)
-    out = {"quarantine": publish(bad.select(*feed.columns, "reason"), f"{target}_quarantine")}
-    current = read_published(spark, target)
-    if current is not None:
-        current = current.filter((F.col("subsidiary_key") != key) | F.col("subsidiary_key").isNull()
-                                 | (F.col("month_key") < p.from_month))
-        rows = current.unionByName(rows)
-    out["fact"] = publish(rows.select(*rf.PRODUCT_COLUMNS), target)
-    return out
-
-
 def revenue_product_fx(spark: SparkSession, base: str, p: rf.FeedLoad = FX_LOAD,
                        target: str | None = None) -> DataFrame:
-    """Write the foreign-currency subsidiary's converted rows to the
-    product revenue fact and return them."""
+    """Write the foreign-currency subsidiary's converted rows to the product
+    revenue fact, in place of those from `from_month` on, and return them."""
     target = target or f"{fresh_dir(spark, 'revenue-product')}/revenue_product"
-    load_product_fx(spark, Tables(spark, base).revenue_feed, target, p)
-    return (read_published(spark, target)
-            .filter((F.col("subsidiary_key") == FX_KEY) & (F.col("month_key") >= p.from_month)))
+    own = Tables(spark, base).revenue_feed.where(F.lower("subsidiary") == p.fx_subsidiary.lower())
+    load = load_file(own, lambda rows: rf.checked(rows, None, p).withColumn("subsidiary_key", F.lit(FX_KEY)),
+                     rf.fx_product_columns(FX_KEY), target, p.from_month)
+    return rows_of(spark, target, REVENUE_PRODUCT, load)
+
+
+# The cutoff of the invoice file, and the subsidiary that sends it.
+INVOICES_FROM = 20240101
+INVOICE_KEY = "invoiced"
+
+
+def load_products(files: DataFrame, monthly: str, lines: str, p: rf.FeedLoad = DEFAULT_LOAD) -> tuple[Load, Load]:
+    """Load the product file into the monthly revenue fact, with the customer's
+    cancel date, and into the product fact, with each product's own."""
+    feed = files.where("file = 'products'").select(*rs.PRODUCT_FILE)
+    check = lambda rows: rs.with_customer_cancel(rs.check_products(rows, p.from_month))
+    return (load_file(feed, check, rs.product_monthly_columns(p.month_last_load), monthly, p.from_month),
+            load_file(feed, lambda rows: rs.check_products(rows, p.from_month), rs.product_line_columns(), lines, p.from_month))
+
+
+def revenue_monthly_from_products(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD, target: str | None = None) -> DataFrame:
+    """Load the product file into the monthly revenue fact and return its rows."""
+    target = target or fresh_dir(spark, "revenue-from-products")
+    load, _ = load_products(Tables(spark, base).staged_files, f"{target}/monthly", f"{target}/lines", p)
+    return rows_of(spark, f"{target}/monthly", REVENUE_MONTHLY, load)
+
+
+def revenue_product_lines(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD, target: str | None = None) -> DataFrame:
+    """Load the product file into the product revenue fact and return its rows."""
+    target = target or fresh_dir(spark, "revenue-from-products")
+    _, load = load_products(Tables(spark, base).staged_files, f"{target}/monthly", f"{target}/lines", p)
+    return rows_of(spark, f"{target}/lines", REVENUE_PRODUCT_LINES, load)
+
+
+def revenue_monthly_from_invoices(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD, from_month: int = INVOICES_FROM,
+                                  target: str | None = None) -> DataFrame:
+    """Load the invoice file into the monthly revenue fact from the cutoff month
+    on, and return its rows. Earlier months stay as earlier loads left them."""
+    target = target or f"{fresh_dir(spark, 'revenue-from-invoices')}/monthly"
+    feed = Tables(spark, base).staged_files.where("file = 'invoices'").select(*rs.INVOICE_FILE)
+    load = load_file(feed, lambda rows: rs.check_invoices(rows, INVOICE_KEY, from_month), rs.invoice_monthly_columns(p.month_last_load), target, from_month)
+    return rows_of(spark, target, REVENUE_MONTHLY, load)
 
 
 def billing_frequency_label(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD) -> DataFrame:
     """Billing-term texts of the revenue file with their months and the
     frequency label of that numeric term (annual, month, quarter or NULL)."""
-    from merchlens.operators.revenue_sources import frequency_label
-
     terms = rf.billing_term_months(Tables(spark, base).revenue_feed, p.exempt_subsidiary)
-    return terms.withColumn("billing_frequency", frequency_label(F.col("months_term").cast("string")))
+    return terms.withColumn("billing_frequency", rs.frequency_label(F.col("months_term").cast("string")))
 
 
 def revenue_movements(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD) -> DataFrame:
@@ -149,5 +161,4 @@ def revenue_movements(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_L
     from merchlens.operators.revenue_movements import revenue_movements as movements
 
     t = Tables(spark, base)
-    rows, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
-    return movements(rows)
+    return movements(rf.loadable(t.revenue_feed, t.subsidiary_map, p))

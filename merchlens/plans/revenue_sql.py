@@ -30,7 +30,7 @@ _PARSED = f"""parsed AS (
          {_MONTH.format(c='f.key_date')} AS month_key,
          {_CANCEL.format(c="CASE WHEN lower(f.cancel_date) = 'nat' THEN NULL ELSE f.cancel_date END")} AS cancel_parsed,
          TRY_CAST(trim(f.revenue) AS DECIMAL(18,6)) AS revenue_parsed
-  FROM (SELECT {', '.join(_b(c) + ' AS ' + c for c in ['subsidiary', 'unique_id', 'netsuite_id', 'account_name', 'attribute_1', 'attribute_2', 'cancel_date', 'revenue', 'key_date'])}
+  FROM (SELECT {', '.join(_b(c) + ' AS ' + c for c in ['subsidiary', 'unique_id', 'netsuite_id', 'account_name', 'attribute_1', 'attribute_2', 'cancel_date', 'revenue', 'key_date'])}, revenue_feed AS staged
         FROM revenue_feed) f
   LEFT JOIN keys k ON k.mk = lower(regexp_replace(f.subsidiary, '\\s', '', 'g')))"""
 
@@ -140,3 +140,44 @@ SELECT coalesce(h.subsidiary_key, g.subsidiary_key) AS subsidiary_key, coalesce(
        coalesce(h.customers, 0) AS customers, coalesce(h.mrr, 0) AS mrr,
        coalesce(h.new_customers, 0) AS new_customers, coalesce(g.lost_customers, 0) AS lost_customers
 FROM here h FULL JOIN gone g ON h.subsidiary_key = g.subsidiary_key AND h.month = g.month"""
+
+REVENUE_LOAD_ERRORS_SQL = f"""WITH {_KEYS}, {_PARSED}
+SELECT staged.*, CASE WHEN subsidiary_key IS NULL THEN 'unmapped subsidiary' WHEN month_key IS NULL THEN 'bad month'
+                      WHEN month_key < 20190101 THEN 'month too early'
+                      WHEN lower(cancel_date) <> 'nat' AND cancel_parsed IS NULL THEN 'bad cancel date'
+                      WHEN revenue IS NOT NULL AND revenue_parsed IS NULL THEN 'bad revenue' END AS reason
+FROM parsed WHERE reason IS NOT NULL"""
+
+# Serial numbers count days from 30 December 1899.
+_SERIAL = "CASE WHEN regexp_matches({c}, '^\\d{{5}}$') THEN DATE '1899-12-30' + TRY_CAST({c} AS INTEGER) END"
+
+_PRODUCTS = f"""lines AS (
+  SELECT *, lower(trim(subsidiary)) AS key, {_MONTH.format(c='month_id')} AS month_key, TRY_CAST(trim(revenue) AS DECIMAL(18,6)) AS amount_read,
+         coalesce({_CANCEL.format(c='cancel_date')}, {_SERIAL.format(c='cancel_date')}) AS cancelled,
+         (cancel_date IS NULL OR trim(cancel_date) = '' OR lower(cancel_date) = 'nat') AS open
+  FROM staged_files WHERE file = 'products'),
+products AS (
+  SELECT *, CASE trim(subscription_term_in_months) WHEN '12' THEN 'annual' WHEN '1' THEN 'month' WHEN '3' THEN 'quarter' END AS frequency
+  FROM lines WHERE trim(subsidiary) <> '' AND month_key >= 20190101 AND (open OR cancelled IS NOT NULL)
+    AND (revenue IS NULL OR trim(revenue) = '' OR amount_read IS NOT NULL))"""
+
+_FACT = """'' AS attribute1, '' AS attribute2, {0} AS cancel_date, amount_read AS revenue, month_key, 999 AS incremental_file_number,
+       DATE '2026-12-01' AS month_last_load"""
+
+REVENUE_MONTHLY_FROM_PRODUCTS_SQL = f"""WITH {_PRODUCTS}
+SELECT key AS subsidiary_key, subsidiary, unique_identifier, netsuite_id, account_name,
+       {_FACT.format("CASE WHEN NOT EXISTS (SELECT 1 FROM products o WHERE o.open AND o.key = p.key AND o.unique_identifier = p.unique_identifier) THEN cancelled END")},
+       frequency AS billing_frequency
+FROM products p"""
+
+REVENUE_PRODUCT_LINES_SQL = f"""WITH {_PRODUCTS}
+SELECT key AS subsidiary_key, subsidiary, unique_identifier, netsuite_id, account_name, {', '.join(f"CASE WHEN trim({c}) <> '' THEN {c} END AS {c}" for c in ("attribute1", "attribute2", "attribute3", "product"))},
+       cancelled AS cancel_date, amount_read AS revenue, month_key, frequency AS billing_frequency
+FROM products"""
+
+REVENUE_MONTHLY_FROM_INVOICES_SQL = f"""WITH invoices AS (
+  SELECT *, {_MONTH.format(c='invoice_month')} AS month_key, TRY_CAST(trim(amount) AS DECIMAL(18,6)) AS amount_read
+  FROM staged_files WHERE file = 'invoices')
+SELECT 'invoiced' AS subsidiary_key, 'invoiced' AS subsidiary, unique_identifier, CAST(NULL AS VARCHAR) AS netsuite_id, account_name,
+       {_FACT.format("DATE '2020-01-01'")}, lower(billing_period) AS billing_frequency
+FROM invoices WHERE month_key >= 20240101 AND (amount IS NULL OR trim(amount) = '' OR amount_read IS NOT NULL)"""

@@ -89,7 +89,10 @@ SCHEMAS: dict[str, StructType] = {
         "attribute_1 string, attribute_2 string, cancel_date string, revenue string, key_date string"
     ),
     "staged_files": _schema(
-        "file string, line bigint, sub string, attribute1 string, month string, beginning string, new string, lost string"),
+        "file string, line bigint, sub string, attribute1 string, month string, beginning string, new string, lost string, "
+        "subsidiary string, unique_identifier string, netsuite_id string, account_name string, attribute2 string, attribute3 string, "
+        "product string, cancel_date string, subscription_term_in_months string, revenue string, month_id string, "
+        "account_status string, billing_period string, invoice_month string, amount string"),
     "revenue_activity": _schema(f"account_revenue_key string, month date, revenue {MONEY}, count_location bigint, close_month date"),
     "revenue_accounts": _schema(
         "account_revenue_key string, subsidiary_key string, subsidiary_name string, "
@@ -120,6 +123,7 @@ REVENUE_PRODUCT = _schema(
     "account_name string, attribute1 string, attribute2 string, attribute3 string, product string, "
     "cancel_date date, revenue decimal(18,6), month_key int"
 )
+REVENUE_PRODUCT_LINES = StructType([*REVENUE_PRODUCT.fields, StructField("billing_frequency", StringType())])
 CANCELLATION_LEDGER = _schema(
     "subsidiary_key string, account_revenue_id string, account_revenue_name string, "
     "month_account_cancel_orig date, month_cancel_software date, record_type string, month_added date"

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from merchlens.operators import revenue_feed as rf
 from merchlens.plans import revenue as R
 from merchlens.plans import revenue_sql as S
-from merchlens.sources.schemas import SCHEMAS
-from merchlens.sources.tables import read_published, read_staged_text
+from merchlens.sources.loads import current_rows, rejected_rows, rows_of
+from merchlens.sources.schemas import REVENUE_MONTHLY, SCHEMAS
+from merchlens.sources.tables import read_staged_text
 from oracle import assert_same, duck
 from conftest import sf_dir
 
 CASES = ["feed_coverage", "unmapped_subsidiaries", "bad_cancel_dates", "feed_domain_values",
          "billing_term_months", "control_totals", "revenue_feed_load", "revenue_feed_load_fx",
-         "revenue_product_fx", "customer_cancel_date", "revenue_movements"]
-LOADS = ("revenue_feed_load", "revenue_feed_load_fx", "revenue_product_fx")
+         "revenue_product_fx", "customer_cancel_date", "revenue_movements", "revenue_load_errors",
+         "revenue_monthly_from_products", "revenue_product_lines", "revenue_monthly_from_invoices"]
+LOADS = (*CASES[-4:], "revenue_feed_load", "revenue_feed_load_fx", "revenue_product_fx")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -41,7 +43,7 @@ def _map(spark):
                                  SCHEMAS["subsidiary_map"])
 
 
-def test_cleaning_and_quarantine(spark):
+def test_cleaning_and_rejection(spark, scratch_dir):
     rows = [
         # subsidiary, unique_id, netsuite_id, account_name, attr1, attr2, cancel, revenue, key_date
         ("ACME  co", "u1", "n1", "A", "Core", "Monthly", "1/31/2024", "10.50", "202401"),
@@ -54,20 +56,21 @@ def test_cleaning_and_quarantine(spark):
         ("Acme Co", "u8", None, "H", "Core", None, "2024-03-05", "-3", "3/1/2024"),
         ("Acme Co", "u9", None, "I", "Core", None, None, "1", "201812"),
     ]
-    good, bad = rf.split(_feed(spark, rows), _map(spark), rf.FeedLoad())
-    got = {r["unique_identifier"]: r for r in good.collect()}
+    load = R.load_revenue_feed(_feed(spark, rows), _map(spark), scratch_dir)
+    assert (load.read, load.loaded, load.rejected) == (9, 3, 6)
+    got = {r["unique_identifier"]: r for r in rows_of(spark, scratch_dir, REVENUE_MONTHLY, load).collect()}
     assert set(got) == {"u1", "u2", "u8"}
     assert got["u1"]["cancel_date"] == dt.date(2024, 1, 31)
     assert got["u1"]["revenue"] == decimal.Decimal("10.500000")
     assert got["u2"]["cancel_date"] is None and got["u2"]["revenue"] is None
     assert got["u2"]["attribute1"] is None and got["u2"]["attribute2"] is None
     assert got["u8"]["month_key"] == 20240301
-    reasons = {r["unique_id"]: r["reason"] for r in bad.collect()}
-    assert reasons == {
-        "u3": "unparseable cancel date", "u4": "unparseable cancel date",
-        "u5": "unparseable revenue", "u6": "unparseable month",
-        "u7": "unmapped subsidiary", "u9": "month before the load window",
+    bad = rejected_rows(spark, scratch_dir, load).collect()
+    assert {r["unique_id"]: r["reason"] for r in bad} == {
+        "u3": "bad cancel date", "u4": "bad cancel date", "u5": "bad revenue", "u6": "bad month",
+        "u7": "unmapped subsidiary", "u9": "month too early",
     }
+    assert {tuple(r)[:9] for r in bad} == {r for r in rows if r[1] in ("u3", "u4", "u5", "u6", "u7", "u9")}
 
 
 def test_restate_replaces_batch_subsidiaries_and_is_idempotent(spark, scratch_dir):
@@ -77,13 +80,37 @@ def test_restate_replaces_batch_subsidiaries_and_is_idempotent(spark, scratch_di
         ("Acme Co", "a2", None, "A", None, None, None, "2", "202402"),
         ("Beta Inc", "b1", None, "B", None, None, None, "5", "202401"),
     ])
-    R.load_revenue_feed(spark, first, _map(spark), target)
+    R.load_revenue_feed(first, _map(spark), target)
     second = _feed(spark, [("acme co", "a3", None, "A", None, None, None, "7", "202403")])
     for _ in range(2):
-        R.load_revenue_feed(spark, second, _map(spark), target)
-        fact = read_published(spark, target)
-        ids = sorted(r["unique_identifier"] for r in fact.collect())
-        assert ids == ["a3", "b1"]
+        R.load_revenue_feed(second, _map(spark), target)
+        assert sorted(r["unique_identifier"] for r in current_rows(spark, target, REVENUE_MONTHLY).collect()) == ["a3", "b1"]
+
+
+def test_a_load_restates_from_its_month_and_leaves_earlier_files(spark, scratch_dir):
+    import dataclasses
+    import os
+
+    def files():
+        return {(d, n, os.path.getmtime(f"{d}/{n}")) for d, _, names in os.walk(scratch_dir + "/rows") for n in names}
+
+    first = _feed(spark, [("Acme Co", f"a{m}", None, "A", None, None, None, "1", f"20240{m}") for m in (1, 2, 3)])
+    R.load_revenue_feed(first, _map(spark), scratch_dir)
+    before = files()
+    late = dataclasses.replace(rf.FeedLoad(), from_month=20240301)
+    R.load_revenue_feed(_feed(spark, [("Acme Co", "new", None, "A", None, None, None, "1", "202404")]), _map(spark), scratch_dir, late)
+    # Made up: a load that stopped before its record was written.
+    current_rows(spark, scratch_dir, REVENUE_MONTHLY).write.parquet(scratch_dir + "/rows/load=00000003-stopped")
+    assert sorted(r.unique_identifier for r in current_rows(spark, scratch_dir, REVENUE_MONTHLY).collect()) == ["a1", "a2", "new"]
+    assert before <= files()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_loaded_and_rejected_rows_add_up(spark, folder):
+    base = sf_dir(folder)
+    bad = R.revenue_load_errors(spark, base)
+    assert bad.columns == [*SCHEMAS["revenue_feed"].names, "reason"]
+    assert bad.count() + R.revenue_feed_load(spark, base).count() == spark.read.parquet(base + "/revenue_feed.parquet").count()
 
 
 def test_control_totals_equal_written_totals(spark, scratch_dir):
@@ -128,7 +155,7 @@ def test_revenue_movements_equal_brute_force(spark, folder):
     import collections
 
     base = sf_dir(folder)
-    rows, _ = rf.split(spark.read.schema(SCHEMAS["revenue_feed"]).parquet(base + "/revenue_feed.parquet"),
+    rows = rf.loadable(spark.read.schema(SCHEMAS["revenue_feed"]).parquet(base + "/revenue_feed.parquet"),
                        spark.read.schema(SCHEMAS["subsidiary_map"]).parquet(base + "/subsidiary_map.parquet"),
                        rf.FeedLoad())
     per = collections.defaultdict(decimal.Decimal)
