@@ -53,6 +53,18 @@ def group_key(c: str = "sub") -> F.Column:
     return blank_to_null(F.lower(F.trim(F.col(c))))
 
 
+def upload_corrections(upload: DataFrame) -> DataFrame:
+    """Edits that mend the two usual mistakes of an upload: a lost count entered
+    without its minus sign, and a beginning count, which must stay empty."""
+    lost = F.expr("try_cast(trim(lost) AS decimal(18,2))")
+    wrong = upload.where(group_key().isNotNull()).select(group_key().alias("key"), F.explode(F.array(
+        F.struct(F.lit(1).alias("step"), F.when(lost > 0, "lost").alias("cell"), F.col("lost").alias("found"), F.concat(F.lit("-"), F.trim("lost")).alias("mended")),
+        F.struct(F.lit(2).alias("step"), F.when(blank_to_null("beginning").isNotNull(), "beginning").alias("cell"), F.col("beginning").alias("found"),
+                 F.lit(None).cast("string").alias("mended")))).alias("edit"))
+    return wrong.select("key", "edit.*").where("cell IS NOT NULL").distinct().select(
+        "step", "key", F.create_map("cell", "found").alias("matching"), F.create_map("cell", "mended").alias("changes"), F.lit(False).alias("remove"))
+
+
 def latest_month_loaded(movements: DataFrame) -> DataFrame:
     """Latest month per subsidiary, compared as dates (text order would put
     '9/1/2024' after '12/1/2024')."""

@@ -55,14 +55,19 @@ def _fresh(spark: SparkSession, name: str) -> str:
 
 def take_snapshot(spark: SparkSession, accounts: DataFrame, month: dt.date, root: str) -> dict:
     """Archive the mart for `month`, refresh the latest copy, and refresh
-    the last-quarter copy when `month` ends a quarter."""
+    the last-quarter copy when `month` ends a quarter. Taking an older month
+    again changes its archive, but no copy that already holds a later month."""
     snap = me.with_snapshot_month(accounts, month)
     archive = f"{root}/revenue_accounts_archive"
     (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_month").parquet(archive))
+    later = [r[0] for r in spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select("snapshot_month")
+             .where(F.col("snapshot_month") > F.lit(month)).distinct().collect()]  # one row per archived month
     dated = read_archive(spark, root, month)
-    out = {"latest": publish(dated, f"{root}/revenue_accounts_snapshot")}
-    if me.is_quarter_end(month):
+    out = {}
+    if not later:
+        out["latest"] = publish(dated, f"{root}/revenue_accounts_snapshot")
+    if me.is_quarter_end(month) and not any(map(me.is_quarter_end, later)):
         out["last_quarter"] = publish(dated, f"{root}/revenue_accounts_snapshot_lq")
     return out
 
@@ -97,7 +102,7 @@ def _backup_and_append(spark: SparkSession, ledger: str, schema: str, new_rows)
 def update_cancellation_ledger(spark: SparkSession, t: Tables, ledger: str,
                                p: rf.FeedLoad = rf.FeedLoad(),
                                excluded: tuple[str, ...] = CANCEL_EXCLUDED) -> DataFrame:
-    loaded, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
+    loaded = rf.loadable(t.revenue_feed, t.subsidiary_map, p)
     return _backup_and_append(
         spark, ledger, me.CANCELLATION_LEDGER_SCHEMA,
         lambda old: me.new_cancellations(t.revenue_accounts, loaded, old, excluded))
@@ -105,7 +110,7 @@ def update_cancellation_ledger(spark: SparkSession, t: Tables, ledger: str,
 
 def update_reactivation_ledger(spark: SparkSession, t: Tables, cancellation_ledger: str,
                                ledger: str, p: rf.FeedLoad = rf.FeedLoad()) -> DataFrame:
-    loaded, _ = rf.split(t.revenue_feed, t.subsidiary_map, p)
+    loaded = rf.loadable(t.revenue_feed, t.subsidiary_map, p)
     cancels = read_published_or_empty(spark, cancellation_ledger, me.CANCELLATION_LEDGER_SCHEMA)
     ids = t.revenue_accounts.select("account_revenue_key", "subsidiary_key", "account_revenue_id")
     earned = t.revenue_activity.where("revenue > 0").join(ids, "account_revenue_key").drop("account_revenue_key")

@@ -5,10 +5,10 @@ Each job reads a landing folder of Parquet files as a stream with a
 declared schema and applies every micro-batch with `foreachBatch` to
 published tables (see `sources.tables.publish`), so a reader never sees half
 a batch. Merging transaction versions gives the same table however often a
-batch is applied. Where applying it twice would count twice, the version is
-named after the batch: the landing folder, the checkpoint and the number, as
-numbers start again with a new checkpoint. A new checkpoint also reads its
-folder again from the start, so counts of that folder are then built anew. Triggers default to
+batch is applied. Where applying it twice would count twice, the tables know
+the batch: its landing folder, its checkpoint and its number. A new checkpoint
+reads its folder again from the start, so the counts of that folder, and of no
+other, are then built anew. Triggers default to
 `availableNow`, which consumes what has landed and stops; a long-running
 deployment passes a processing-time trigger instead.
 """
@@ -25,7 +25,7 @@ from merchlens.sources.schemas import SCHEMAS
 from merchlens.sources.tables import applied_batch, publish, read_published
 
 DAILY_VOLUME_SCHEMA = "account_id string, transaction_date date, tpv decimal(28,2), txn bigint"
-LOGIN_STATE_SCHEMA = "ubase_company_id bigint, login_date date, user_id bigint, logins bigint"
+LOGIN_STATE_SCHEMA = "ubase_company_id bigint, login_date date, user_id bigint, logins bigint, folder string, checkpoint string, batch bigint"
 DAILY_LOGIN_SCHEMA = "ubase_company_id bigint, login_date date, logins bigint, users bigint"
 
 
@@ -51,14 +51,6 @@ def batch_name(landing: str, checkpoint: str, number: int) -> str:
     return f"{crc32(landing.encode()):08x}.{crc32(checkpoint.encode()):08x}.{number}"
 
 
-def _so_far(spark: SparkSession, target: str, batch: str, schema) -> DataFrame:
-    """The published counts, without those of the same folder that an earlier
-    checkpoint has read."""
-    folder, checkpoint, _ = batch.split(".")
-    held = (applied_batch(spark, target) or "..").split(".")
-    return spark.createDataFrame([], schema) if held[0] == folder and held[1] != checkpoint else _or_empty(spark, target, schema)
-
-
 def _or_empty(spark: SparkSession, target: str, schema) -> DataFrame:
     df = read_published(spark, target)
     return df if df is not None else spark.createDataFrame([], schema)
@@ -133,36 +125,41 @@ def stream_daily_card_volume(spark: SparkSession, landing: str, state_target: st
 
 # ------------------------------------------------------------------ log-ins
 
+def login_days(state: DataFrame) -> DataFrame:
+    """Log-ins and distinct users per company and day."""
+    return state.groupBy("ubase_company_id", "login_date").agg(
+        F.sum("logins").cast("bigint").alias("logins"), F.count_distinct("user_id").cast("bigint").alias("users"))
+
+
 def stream_login_activity(spark: SparkSession, landing: str, state_target: str, daily_target: str,
                           checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None) -> None:
     """Daily log-ins and distinct users per company.
 
-    State is the log-in count per company, day and user (NULL user kept as
-    its own row). Each batch adds its counts to the state once (guarded by
-    the batch id) and recomputes the daily rows of the company-days it
-    touches; late log-ins land on their own day.
+    State is the log-in count per company, day, user (NULL user kept as its own
+    row) and landing folder, with the checkpoint and the number of the batch that
+    last changed it. Several folders can feed one target. Each batch adds its
+    counts once, drops what an earlier checkpoint counted in its own folder, and
+    recomputes the daily rows of the company-days that changed.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(landing, checkpoint, batch_id)
-        if applied_batch(spark, daily_target) == name:
+    keys = ["ubase_company_id", "login_date"]
+    here, now = F.col("folder") == landing, F.col("checkpoint") == checkpoint
+
+    def apply(batch: DataFrame, number: int) -> None:
+        state = _or_empty(spark, state_target, LOGIN_STATE_SCHEMA)
+        applied = state.where(here & now).agg(F.max("batch")).first()[0]
+        if applied is not None and applied >= number:
+            # A stop came between the two writes, and what the batch replaced is gone: rebuild all days.
+            publish(login_days(state), daily_target)
             return
-        counts = (batch.select("ubase_company_id", F.to_date("login_time").alias("login_date"), "user_id")
-                  .groupBy("ubase_company_id", "login_date", "user_id")
-                  .agg(F.count(F.lit(1)).alias("logins")))
-        if applied_batch(spark, state_target) != name:
-            current = _so_far(spark, state_target, name, LOGIN_STATE_SCHEMA)
-            merged = (current.unionByName(counts)
-                      .groupBy("ubase_company_id", "login_date", "user_id")
-                      .agg(F.sum("logins").cast("bigint").alias("logins")))
-            publish(merged, state_target, batch=name)
-        state = read_published(spark, state_target)
-        touched = counts.select("ubase_company_id", "login_date").distinct()
-        keys = ["ubase_company_id", "login_date"]
-        fresh = (state.join(touched, keys, "left_semi").groupBy(*keys)
-                 .agg(F.sum("logins").cast("bigint").alias("logins"),
-                      F.count("user_id").cast("bigint").alias("users")))
-        old = _so_far(spark, daily_target, name, DAILY_LOGIN_SCHEMA)
-        publish(old.join(touched, keys, "left_anti").unionByName(fresh), daily_target, batch=name)
+        counts = (batch.groupBy("ubase_company_id", F.to_date("login_time").alias("login_date"), "user_id")
+                  .agg(F.count(F.lit(1)).alias("logins"))
+                  .select("*", F.lit(landing).alias("folder"), F.lit(checkpoint).alias("checkpoint"), F.lit(number).cast("bigint").alias("batch")))
+        merged = (state.where(~here | now).unionByName(counts).groupBy(*keys, "user_id", "folder", "checkpoint")
+                  .agg(F.sum("logins").cast("bigint").alias("logins"), F.max("batch").alias("batch")))
+        publish(merged, state_target)
+        touched = counts.select(*keys).unionByName(state.where(here & ~now).select(*keys)).distinct()
+        fresh = login_days(read_published(spark, state_target).join(touched, keys, "left_semi"))
+        kept = _or_empty(spark, daily_target, DAILY_LOGIN_SCHEMA).join(touched, keys, "left_anti")
+        publish(kept.unionByName(fresh), daily_target)
 
     _run(landing_stream(spark, landing, "user_logins", files_per_batch), apply, checkpoint, trigger)

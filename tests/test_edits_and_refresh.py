@@ -5,25 +5,31 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from merchlens.operators.edits import delete_rows, patch_rows
+from merchlens.operators.edits import EDIT_SCHEMA, delete_rows, patch_rows
 from merchlens.plans.refresh import refresh_tables
 from merchlens.sources.tables import read_published
 
 
-def test_patches_in_order_and_within_a_patch_see_old_row(spark):
-    df = spark.createDataFrame([("a", "1", "x"), ("b", "2", "y"), (None, "3", "z")], "k string, n string, v string")
-    out = patch_rows(df, [
-        (F.col("k") == "a", {"n": F.lit("10"), "v": F.col("n")}),   # v takes the old n
-        (F.col("n") == "10", {"v": F.lit("second")}),               # sees the first patch
-        (F.col("k") == "zzz", {"v": F.lit("never")}),
-    ])
-    got = sorted((r.k or "", r.n, r.v) for r in out.collect())
-    assert got == [("", "3", "z"), ("a", "10", "second"), ("b", "2", "y")]
+def test_edits_apply_in_their_order(spark):
+    rows = [("a", "1", "x"), ("a", "1", None), ("b", "1", "x"), (None, "3", "z"), ("c", "1", "x")]
+    df = spark.createDataFrame(rows, "k string, n string, v string")
+    first, second = {"n": "10"}, {"v": "second"}
+    edits = [("a", {"n": "1", "v": None}, first, False), ("a", {"n": "10"}, second, False), ("a", {"n": "none"}, {"v": "never"}, False),
+             ("b", None, None, True), ("b", None, {"n": "late"}, False)]
+
+    def edited(order):
+        table = spark.createDataFrame([(i, *edits[k]) for i, k in enumerate(order)], EDIT_SCHEMA)
+        return {tuple(r) for r in patch_rows(df, table, F.col("k")).collect()}
+
+    same = {("a", "1", "x", False), ("b", "1", "x", True), (None, "3", "z", False), ("c", "1", "x", False)}
+    assert edited([0, 1, 2, 3, 4]) == same | {("a", "10", "second", False)}
+    assert edited([1, 0, 2, 3, 4]) == same | {("a", "10", None, False)}
 
 
 def test_delete_keeps_null_condition_rows(spark):
     df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
-    assert sorted(r.k or "" for r in delete_rows(df, F.col("k") == "a").collect()) == ["", "b"]
+    kept, removed = delete_rows(df, F.col("k") == "a")
+    assert sorted(r.k or "" for r in kept.collect()) == ["", "b"] and [r.k for r in removed.collect()] == ["a"]
 
 
 def test_refresh_replaces_whole_table(spark, scratch_dir):

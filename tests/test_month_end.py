@@ -56,6 +56,15 @@ def test_snapshot_retake_replaces_and_last_quarter_only_at_quarter_end(spark, sc
     assert read_published(spark, scratch_dir + "/revenue_accounts_snapshot_lq").inputFiles() == lq_version
 
 
+def test_an_older_month_changes_only_its_archive(spark, scratch_dir):
+    accounts = Tables(spark, sf_dir("sf0.001")).revenue_accounts
+    for month, n in ((dt.date(2026, 9, 1), 7), (dt.date(2026, 12, 1), 6), (dt.date(2026, 9, 1), 5), (dt.date(2026, 11, 1), 4)):
+        M.take_snapshot(spark, accounts.limit(n), month, scratch_dir)
+    copies = [read_published(spark, f"{scratch_dir}/revenue_accounts_snapshot{s}") for s in ("", "_lq")]
+    assert [{r.snapshot_month for r in c.collect()} for c in copies] == [{dt.date(2026, 12, 1)}] * 2
+    assert [c.count() for c in copies] == [6, 6] and M.read_archive(spark, scratch_dir, dt.date(2026, 9, 1)).count() == 5
+
+
 def test_reactivation_found_once(spark, scratch_dir):
     base = sf_dir("sf0.01")
     t = Tables(spark, base)

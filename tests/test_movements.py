@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from merchlens.operators import movements as mv
 from merchlens.plans import movements as pm
 from merchlens.sources.tables import publish, read_published
@@ -63,8 +65,24 @@ def test_load_replaces_months_and_keeps_bad_rows_apart(spark, scratch_dir):
 
 def test_staged_upload(spark):
     base = sf_dir("sf0.001")
-    assert pm.movement_violations(spark, base).count() > 0
-    loaded = pm.location_movements_load(spark, base)
-    assert loaded.groupBy(mv.group_key(), "attribute1", mv.month_date()).count().count() > 0
+    wrong = pm.movement_violations(spark, base)
+    assert wrong.count() > 0
+    loaded = pm.location_movements_load(spark, base).cache()
+    before = pm.loaded_so_far(spark, base)
+    months = lambda df: {tuple(r) for r in df.select(mv.group_key(), F.coalesce("attribute1", F.lit("")), mv.month_date()).collect()}
     assert mv.movement_violations(loaded).count() == 0
-    assert pm.overlapping_groups(spark, base).count() > 0
+    # The corrected rows of the upload are loaded, and each of its months counts once.
+    mended = wrong.where("NOT blank_sub").where(mv.readable())
+    assert months(mended) <= months(loaded)
+    assert months(loaded) == months(before) | months(pm.next_upload(spark, base).where(mv.readable() & mv.group_key().isNotNull()))
+    upload = months(pm.next_upload(spark, base))
+    assert {m for m in months(before) if m not in upload} <= months(loaded)
+
+
+def test_removed_rows_can_be_restored(spark, scratch_dir):
+    target = scratch_dir + "/slice"
+    rows = [("A", "x", "1/1/2025", "", "1", "0"), ("A", None, "2/1/2025", "", "1", "0"), ("B", "x", "2/1/2025", "", "1", "0"), (None, "x", "2/1/2025", "", "1", "0")]
+    publish(_m(spark, rows), target)
+    assert pm.remove_movements(spark, F.col("sub") == "A", target).count() == 2
+    for _ in range(2):  # a second restore adds nothing
+        assert sorted(map(str, pm.restore_movements(spark, target).collect())) == sorted(map(str, _m(spark, rows).collect()))

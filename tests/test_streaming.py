@@ -5,6 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from merchlens.sources.schemas import SCHEMAS
 from merchlens.sources.tables import applied_batch, publish, read_published
@@ -84,9 +88,40 @@ def test_new_checkpoint_with_new_files_loses_nothing(spark, scratch_dir):
     assert [(r.logins, r.users) for r in read_published(spark, days).collect()] == [(5, 5)]
 
 
-def test_interrupted_write_keeps_the_old_version(spark, scratch_dir):
-    import os
+def test_a_new_checkpoint_counts_its_own_folder_anew(spark, scratch_dir):
+    """Made-up log-ins in two folders with one target; each folder is read again with a new checkpoint."""
+    t = dt.datetime
+    _land(spark, scratch_dir + "/a", 0, [(7, 1, t(2024, 3, 1, 9)), (7, 2, t(2024, 3, 1, 9)), (8, 1, t(2024, 3, 2, 9))], "user_logins")
+    _land(spark, scratch_dir + "/b", 0, [(7, 1, t(2024, 3, 1, 11)), (9, 5, t(2024, 3, 1, 9))], "user_logins")
+    for folder, checkpoint in ("a1", "b1", "b2", "a2", "a2", "b3"):
+        jobs.stream_login_activity(spark, f"{scratch_dir}/{folder}", scratch_dir + "/state", scratch_dir + "/days", f"{scratch_dir}/ck-{folder}{checkpoint}")
+        days = {(r.ubase_company_id, r.login_date.day): (r.logins, r.users) for r in read_published(spark, scratch_dir + "/days").collect()}
+        if (folder, checkpoint) != ("a", "1"):
+            assert days == {(7, 1): (3, 2), (8, 2): (1, 1), (9, 1): (1, 1)}
+
+
+def test_replayed_batch_after_another_folders_batch(spark, scratch_dir, monkeypatch):
+    """One folder's batch stops between its two writes, another folder is read, and the batch is replayed."""
+    def run(folder):
+        jobs.stream_login_activity(spark, f"{scratch_dir}/{folder}", scratch_dir + "/state", scratch_dir + "/days", f"{scratch_dir}/ck-{folder}")
+
+    def stops(df, target, *args, **kwargs):
+        if target.endswith("/days"):
+            raise OSError("made up: the job is stopped here")
+        return publish(df, target, *args, **kwargs)
+
+    for folder in "ab":
+        _land(spark, f"{scratch_dir}/{folder}", 0, [(7, 1, dt.datetime(2024, 3, 1, 9))], "user_logins")
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "publish", stops)
+        with pytest.raises(StreamingQueryException):
+            run("a")
+    run("b")
+    run("a")
+    assert [(r.logins, r.users) for r in read_published(spark, scratch_dir + "/days").collect()] == [(2, 1)]
 
+
+def test_interrupted_write_keeps_the_old_version(spark, scratch_dir):
     publish(spark.createDataFrame([(1,)], "x int"), scratch_dir + "/p", batch="b.c.41")
     os.makedirs(scratch_dir + "/p/v000000000001-b.c.42-broken")  # made up: a write that never ended
     assert applied_batch(spark, scratch_dir + "/p") == "b.c.41"
