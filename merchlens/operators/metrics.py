@@ -514,3 +514,22 @@ def estimated_revenue(volume: DataFrame, goals: DataFrame) -> DataFrame:
                    & (F.col("volume_goal") != 0),
                    F.lit(None).cast(VALUE_TYPE)).otherwise(value)
     return metric_rows(j, ESTIMATED_REVENUE, v["solution"], "period", value)
+
+
+#: The metrics for which goals are set.
+GOAL_METRICS = [TOTAL_VOLUME, ESTIMATED_REVENUE, NEW_CUSTOMERS, NEW_ENABLED]
+
+
+def goal_attainment(daily: DataFrame, goals: DataFrame) -> DataFrame:
+    """Per metric, solution and month, the actual value against the goal. Either
+    may be missing. Both sides are put under one another and added up, so
+    solutions that are NULL on both sides meet as well."""
+    key = lambda c: F.trim(F.lower(c)).alias("solution")
+    actual = daily.where(F.col("metric_key").isin(GOAL_METRICS)).select(
+        "metric_key", key("solution"), F.trunc("period", "month").alias("month"), F.col("value").alias("actual"))
+    goal = goals.where(F.col("type").isin(GOAL_METRICS)).select(
+        F.col("type").alias("metric_key"), key("finance_bucket"), F.trunc("goal_month", "month").alias("month"), F.col("goal_raw").alias("goal"))
+    sums = actual.unionByName(goal, allowMissingColumns=True).groupBy("metric_key", "solution", "month").agg(
+        F.sum("actual").cast("decimal(34,6)").alias("actual"), F.sum("goal").cast("decimal(28,2)").alias("goal"))
+    share = 100 * F.col("actual").cast("double") / F.col("goal").cast("double")
+    return sums.withColumn("attainment_pct", F.when(F.col("goal") != 0, share))

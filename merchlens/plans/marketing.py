@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.operators import attribution as at
+from merchlens.operators import sales
 from merchlens.sources.tables import Tables
 
 
@@ -65,6 +66,28 @@ def sales_leads(spark: SparkSession, base: str) -> DataFrame:
     return at.sales_leads(Tables(spark, base).marketing_leads)
 
 
+def sales_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Undeleted sales accounts, one row per opportunity."""
+    return sales.sales_accounts(Tables(spark, base).sales_crm_records)
+
+
+def sales_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    """Undeleted opportunities with owner, attribution and age."""
+    return sales.sales_opportunities(Tables(spark, base).sales_crm_records)
+
+
+def opportunity_age(spark: SparkSession, base: str) -> DataFrame:
+    """Days from creation to close of each undeleted opportunity, as a range."""
+    deals = sales.objects(Tables(spark, base).sales_crm_records, "opportunity").where("NOT is_deleted")
+    return at.opportunity_age(deals.select(F.col("id").alias("opportunity_id"), "created_date", "close_date"))
+
+
+def won_amount_by_lead_source(spark: SparkSession, base: str) -> DataFrame:
+    """Won amounts credited to the sources of the leads behind them."""
+    t = Tables(spark, base)
+    return sales.won_amount_by_lead_source(t.sales_crm_records, t.marketing_leads)
+
+
 def lead_conversion_score(spark: SparkSession, base: str) -> DataFrame:
     """Conversion probability of every undeleted lead, from a model fitted
     on the leads created before the cutoff."""

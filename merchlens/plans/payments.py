@@ -20,6 +20,7 @@ from merchlens.operators import activity as act
 from merchlens.operators import dimensions as dim
 from merchlens.operators import lifecycle as life
 from merchlens.operators import metrics as m
+from merchlens.operators.retention import merchant_cohorts
 from merchlens.operators.transactions import latest_versions
 from merchlens.sources.tables import Tables, publish, read_published, workspace
 
@@ -316,6 +317,21 @@ def daily_metrics(spark: SparkSession, base: str, cfg: Config = DEFAULT,
     return read_published(spark, target)
 
 
+def goal_attainment_monthly(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Each month's volume, revenue, new customers and new enabled accounts
+    against their goals."""
+    model = PaymentsModel(spark, base, cfg)
+    daily = reduce(DataFrame.unionByName, [model.k_volume, model.k_estimated_revenue(), model.k_new_customers, model.k_new_enabled])
+    return m.goal_attainment(daily, model.t.monthly_goals)
+
+
+def merchant_retention_cohorts(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Merchants by the month of their first card settlement: how many still
+    settle, and how much, in each later month."""
+    columns = ["client_id", "financial_date", "payment_method", "cc_financial_successful_count", "cc_financial_volume"]
+    return merchant_cohorts(latest_versions(Tables(spark, base).payment_txns, columns), cfg.as_of)
+
+
 def software_customer_lifecycle(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
     """Each software company month by month: new, active, lapsed, churned or
     reactivated."""

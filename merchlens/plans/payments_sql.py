@@ -470,3 +470,26 @@ SELECT 'new_pes_existing_customer_cohort', solution, CAST(date_trunc('month', da
 UNION ALL
 SELECT 'pe_churn', solution, CAST(date_trunc('month', exit) AS DATE), 'month', count(DISTINCT account) FROM gone
 WHERE enable >= DATE '2020-01-01' AND exit > enable AND exit <= DATE '2026-12-31' GROUP BY ALL"""
+
+GOAL_ATTAINMENT_MONTHLY_SQL = _with(*_ALL_KPI_CTES).rstrip() + """,
+actual AS (
+  SELECT metric_key, trim(lower(solution)) AS solution, CAST(date_trunc('month', period) AS DATE) AS month, sum(value) AS actual
+  FROM (SELECT * FROM k8 UNION ALL SELECT * FROM k20 UNION ALL SELECT * FROM k1 UNION ALL SELECT * FROM k2) GROUP BY ALL),
+goal AS (
+  SELECT type AS metric_key, trim(lower(finance_bucket)) AS solution, CAST(date_trunc('month', goal_month) AS DATE) AS month, sum(goal_raw) AS goal
+  FROM monthly_goals WHERE type IN ('Total Processing Volume', 'Estimated Revenue', 'New Customers', 'New Payment Enabled Accounts') GROUP BY ALL)
+SELECT coalesce(a.metric_key, g.metric_key) AS metric_key, coalesce(a.solution, g.solution) AS solution, coalesce(a.month, g.month) AS month, actual, goal,
+       CASE WHEN goal <> 0 THEN 100 * CAST(actual AS DOUBLE) / CAST(goal AS DOUBLE) END AS attainment_pct
+FROM actual a FULL JOIN goal g ON a.metric_key = g.metric_key AND a.solution IS NOT DISTINCT FROM g.solution AND a.month = g.month"""
+
+MERCHANT_RETENTION_COHORTS_SQL = _with(LATEST).rstrip() + """,
+counted AS (
+  SELECT client_id, CAST(date_trunc('month', financial_date) AS DATE) AS month, cc_financial_volume AS volume FROM latest
+  WHERE payment_method = 'CC' AND cc_financial_successful_count > 0 AND client_id IS NOT NULL AND financial_date IS NOT NULL),
+joined AS (SELECT *, min(month) OVER (PARTITION BY client_id) AS cohort_month FROM counted),
+grid AS (
+  SELECT cohort_month, CAST(n AS INT) AS months_since, (SELECT count(DISTINCT client_id) FROM joined j WHERE j.cohort_month = c.cohort_month) AS cohort_clients
+  FROM (SELECT DISTINCT cohort_month FROM joined) c, generate_series(0, 1200) t(n) WHERE n <= date_diff('month', cohort_month, DATE '2026-12-01'))
+SELECT *, active_clients / cohort_clients AS retention_rate FROM (
+  SELECT g.cohort_month, g.months_since, g.cohort_clients, count(DISTINCT client_id) AS active_clients, coalesce(sum(volume), 0) AS volume
+  FROM grid g LEFT JOIN joined j ON j.cohort_month = g.cohort_month AND date_diff('month', j.cohort_month, j.month) = months_since GROUP BY ALL)"""

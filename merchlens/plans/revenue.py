@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchlens.config import DEFAULT, Config
 from merchlens.operators import revenue_feed as rf
 from merchlens.operators import revenue_sources as rs
+from merchlens.operators.retention import revenue_retention
 from merchlens.sources.loads import Load, load_file, rejected_rows, rows_of
 from merchlens.sources.schemas import REVENUE_MONTHLY, REVENUE_PRODUCT, REVENUE_PRODUCT_LINES
 from merchlens.sources.tables import Tables, fresh_dir
@@ -162,3 +164,11 @@ def revenue_movements(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_L
 
     t = Tables(spark, base)
     return movements(rf.loadable(t.revenue_feed, t.subsidiary_map, p))
+
+
+def revenue_retention_monthly(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Net and gross revenue retention per subsidiary against a year ago, from
+    the newest month-end close."""
+    t = Tables(spark, base)
+    close = cfg.as_of.replace(day=1)
+    return revenue_retention(t.revenue_accounts, t.revenue_activity.where(F.col("close_month") == F.lit(close)), cfg.metric_start, cfg.as_of)

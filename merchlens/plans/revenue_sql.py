@@ -181,3 +181,16 @@ REVENUE_MONTHLY_FROM_INVOICES_SQL = f"""WITH invoices AS (
 SELECT 'invoiced' AS subsidiary_key, 'invoiced' AS subsidiary, unique_identifier, CAST(NULL AS VARCHAR) AS netsuite_id, account_name,
        {_FACT.format("DATE '2020-01-01'")}, lower(billing_period) AS billing_frequency
 FROM invoices WHERE month_key >= 20240101 AND (amount IS NULL OR trim(amount) = '' OR amount_read IS NOT NULL)"""
+
+REVENUE_RETENTION_MONTHLY_SQL = """
+WITH r AS (
+  SELECT subsidiary_name, account_revenue_key AS key, month, coalesce(sum(revenue), 0) AS revenue
+  FROM revenue_activity JOIN revenue_accounts USING (account_revenue_key) WHERE close_month = DATE '2026-12-01' GROUP BY ALL),
+pairs AS (
+  SELECT b.subsidiary_name, CAST(b.month + INTERVAL 12 MONTH AS DATE) AS month, b.revenue AS base,
+         coalesce((SELECT n.revenue FROM r n WHERE n.key = b.key AND n.month = b.month + INTERVAL 12 MONTH), 0) AS now
+  FROM r b WHERE b.revenue > 0)
+SELECT subsidiary_name, month, count(*) AS accounts_base, sum(base) AS revenue_base, sum(now) AS revenue_now, sum(greatest(least(base, now), 0)) AS revenue_kept,
+       CAST(sum(now) AS DOUBLE) / CAST(sum(base) AS DOUBLE) AS net_retention,
+       CAST(sum(greatest(least(base, now), 0)) AS DOUBLE) / CAST(sum(base) AS DOUBLE) AS gross_retention
+FROM pairs WHERE month BETWEEN DATE '2020-01-01' AND DATE '2026-12-01' GROUP BY ALL"""

@@ -100,6 +100,13 @@ SCHEMAS: dict[str, StructType] = {
         "has_no_revenue int, month_account_cancel date, month_cancel_software date, "
         "month_last_revenue date, count_location_last_month bigint"
     ),
+    "sales_crm_records": _schema(
+        "id string, object string, name string, description string, created_date timestamp_ntz, initial_pay_as_you_go_date_c date, "
+        f"subscription_type_c string, is_deleted boolean, overall_account_status_c string, next_billing_amount_c {MONEY}, latest_mrr_c {MONEY}, "
+        "acquisition_program_c string, product_interest_c string, product_services_c string, lead_source string, sub_lead_source string, "
+        "publisher string, is_brand string, utm_medium string, utm_source string, account_id string, sql_date_c date, close_date date, type string, "
+        f"stage_name string, is_won boolean, is_closed boolean, owner_id string, amount {MONEY}, utm_campaign_first_c string, "
+        "utm_term_first_c string, campaign_id string, sub_loss_reason_c string, active_partnership_c string"),
     "marketing_leads": _schema(
         "id string, name string, email string, owner_id string, created_date timestamp_ntz, "
         "marketing_qualified_date_time_c timestamp_ntz, record_type_name string, "

@@ -13,7 +13,7 @@ from conftest import sf_dir
 
 CASES = ["classify_source", "flag_brand_keyword", "product_line", "sales_leads", "classify_channel",
          "attributed_accounts", "attributed_leads", "marketing_funnel",
-         "classify_medium"]
+         "classify_medium", "opportunity_age", "sales_accounts", "sales_opportunities", "won_amount_by_lead_source"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -40,6 +40,8 @@ CASES = {
     "estimated_revenue_daily": S.ESTIMATED_REVENUE_SQL,
     "processor_monthly_summary": S.PROCESSOR_MONTHLY_SUMMARY_SQL,
     "software_customer_lifecycle": S.SOFTWARE_CUSTOMER_LIFECYCLE_SQL,
+    "goal_attainment_monthly": S.GOAL_ATTAINMENT_MONTHLY_SQL,
+    "merchant_retention_cohorts": S.MERCHANT_RETENTION_COHORTS_SQL,
     "catalogue_metrics_monthly": S.CATALOGUE_METRICS_MONTHLY_SQL,
 }
 

@@ -21,7 +21,7 @@ from conftest import sf_dir
 
 CASES = ["feed_coverage", "unmapped_subsidiaries", "bad_cancel_dates", "feed_domain_values",
          "billing_term_months", "control_totals", "revenue_feed_load", "revenue_feed_load_fx",
-         "revenue_product_fx", "customer_cancel_date", "revenue_movements", "revenue_load_errors",
+         "revenue_product_fx", "customer_cancel_date", "revenue_movements", "revenue_retention_monthly", "revenue_load_errors",
          "revenue_monthly_from_products", "revenue_product_lines", "revenue_monthly_from_invoices"]
 LOADS = (*CASES[-4:], "revenue_feed_load", "revenue_feed_load_fx", "revenue_product_fx")
 
