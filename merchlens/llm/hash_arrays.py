@@ -52,9 +52,20 @@ def part_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def look_up(folder: str, name: str, bits: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def save_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """The counts of an array's entries, in four bytes each if all of them fit."""
+    save(folder, f"{name}-counts", counts.astype("<u4" if counts.max(initial=0) < 1 << 32 else "<u8"))
+
+
+def counts_of(folder: str, name: str, entries: int) -> np.ndarray:
+    """What save_counts has saved; the size of the file tells the width."""
+    raw = mapped(folder, f"{name}-counts", "u1")
+    return raw.view("<u4" if len(raw) == 4 * entries else "<u8")
+
+
+def look_up(folder: str, name: str, bits: int, hashes: np.ndarray, counted: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """File, place in it, and count of each of the ascending `hashes`; the count
-    is 0 if a hash isn't there."""
+    is 0 if a hash isn't there. Entries without counts count once."""
     part = part_of(hashes, bits)
     place, count = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
     edges = np.searchsorted(part, np.arange((1 << bits) + 1))
@@ -64,5 +75,5 @@ def look_up(folder: str, name: str, bits: int, hashes: np.ndarray) -> tuple[np.n
         if len(keys):
             at = np.minimum(np.searchsorted(keys, hashes[own]), len(keys) - 1)
             place[own] = at
-            count[own] = np.where(keys[at] == hashes[own], mapped(folder, f"{name}-{k}-counts", "<u4")[at], 0)
+            count[own] = np.where(keys[at] == hashes[own], counts_of(folder, f"{name}-{k}", len(keys))[at] if counted else 1, 0)
     return part, place, count

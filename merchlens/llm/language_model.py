@@ -5,8 +5,8 @@ that score texts map into memory:
 
 1. Words: tasks count the words of their texts, and one task per range of
    hashes adds the counts up. A word's number is its place in these arrays.
-   Words seen once share one number, and unseen words get theirs: what the
-   model learns about rare words is how likely any rare word is.
+   Words seen once are kept apart and share one number, and unseen words get
+   theirs: what the model learns about rare words is how likely any rare word is.
 2. Pairs: the same with pairs of numbers. The tasks that add them up also send
    on, per word, how many words it follows and how many pairs it begins, by
    their counts.
@@ -29,14 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.llm.corpus import in_fold, read, staged
-from merchlens.llm.hash_arrays import look_up, mapped, part_of, save
+from merchlens.llm.hash_arrays import look_up, mapped, part_of, save, save_counts
 from merchlens.llm.words import Words, hash_words, mix, runs
 from merchlens.sources.tables import fresh_dir
 
 END = mix(np.array([0xE4D], np.uint64))[0]
 #: Numbers of the rare words and of the start of a text. Words have lower ones.
 RARE, START = (1 << 32) - 1, (1 << 32) - 2
-WORD_BITS = 6
+#: Text bytes whose words one file holds. Small corpora have 2 ** 6 files.
+WORDS_OF = 1 << 28
 #: Words or pairs that a task gathers before it passes their counts on.
 GATHER = 8_000_000
 
@@ -46,6 +47,7 @@ class Model:
     """Where the arrays are, and the sums over all of them."""
 
     folder: str
+    word_bits: int
     first: tuple[int, ...]  # number of the first word of each file
     pair_bits: int
     tokens: int
@@ -105,24 +107,34 @@ def gathered(batches: Iterator[pa.RecordBatch], keys_of, bits: int) -> Iterator[
         yield packed(part_of(keys, bits), keys, counts, 1 << bits)
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from gathered(batches, lambda texts: tokens(texts).hashes, WORD_BITS)
+def count_words(bits: int):
+    return lambda batches: gathered(batches, lambda texts: tokens(texts).hashes, bits)
 
 
 def store_words(folder: str):
     def store(rows: pd.DataFrame) -> pd.DataFrame:
         part = int(rows["part"].iloc[0])
         keys, counts = unpacked(rows)
-        save(folder, f"words-{part}", keys)
-        save(folder, f"words-{part}-counts", counts.astype("<u4"))
-        return pd.DataFrame({"part": [part], "types": [len(keys)], "tokens": [counts.sum()], "rare": [np.count_nonzero(counts == 1)]})
+        often = counts > 1
+        save(folder, f"words-{part}", keys[often])
+        save_counts(folder, f"words-{part}", counts[often])
+        save(folder, f"rare-{part}", keys[~often])
+        return pd.DataFrame({"part": [part], "usual": [np.count_nonzero(often)], "tokens": [counts.sum()], "rare": [np.count_nonzero(~often)]})
     return store
 
 
+def known_words(folder: str, bits: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """File, place in it, and count in training of ascending hashes."""
+    part, place, count = look_up(folder, "words", bits, hashes)
+    other = np.flatnonzero(count == 0)
+    count[other] = look_up(folder, "rare", bits, hashes[other], counted=False)[2]
+    return part, place, count
+
+
 def numbered(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number and count of each word."""
     different, back = np.unique(hashes, return_inverse=True)
-    part, place, count = look_up(model.folder, "words", WORD_BITS, different)
+    part, place, count = known_words(model.folder, model.word_bits, different)
     number = np.where(count > 1, np.array(model.first)[part] + place, RARE)
     return number[back].astype(np.uint64), count[back]
 
@@ -159,7 +171,7 @@ def store_pairs(model: Model):
         part = int(rows["part"].iloc[0])
         keys, counts = unpacked(rows)
         save(model.folder, f"pairs-{part}", keys)
-        save(model.folder, f"pairs-{part}-counts", counts.astype("<u4"))
+        save_counts(model.folder, f"pairs-{part}", counts)
         pair = unmixed(keys)
         sums = np.concatenate([(pair & np.uint64(0xFFFFFFFF)) * np.uint64(4), (pair >> np.uint64(32)) * np.uint64(4) + np.minimum(counts, 3).astype(np.uint64)])
         keys, sums = np.unique(sums, return_counts=True)
@@ -210,17 +222,19 @@ def fit(texts: DataFrame, pair_bits: int | None = None) -> Model | None:
     spark = texts.sparkSession
     folder = fresh_dir(spark, "language-model")
     texts = texts.select("text")
-    parts = {r["part"]: r for r in texts.mapInArrow(count_words, PACKED).groupBy("part").applyInPandas(
-        store_words(folder), "part long, types long, tokens long, rare long").collect()}  # a row per file
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(6, int(np.ceil(np.log2(max(size, 1) / WORDS_OF))))
+    parts = {r["part"]: r for r in texts.mapInArrow(count_words(bits), PACKED).groupBy("part").applyInPandas(
+        store_words(folder), "part long, usual long, tokens long, rare long").collect()}  # a row per file
     if not parts:
         return None
-    types = [parts[k]["types"] if k in parts else 0 for k in range(1 << WORD_BITS)]
-    if sum(types) >= START:
-        raise ValueError("more than four billion different words; clean the texts first")
-    size = sum(r["tokens"] for r in parts.values())
-    end = look_up(folder, "words", WORD_BITS, np.array([END]))[2][0]
-    model = Model(folder, tuple(int(n) for n in np.cumsum([0, *types[:-1]])), pair_bits or max(6, int(np.ceil(np.log2(size / 2**25)))),
-                  size, sum(types), sum(r["rare"] for r in parts.values()), int(end))
+    usual = [parts[k]["usual"] if k in parts else 0 for k in range(1 << bits)]
+    if sum(usual) >= START:
+        raise ValueError("more than four billion words that occur twice; clean the texts first")
+    size, rare = (sum(r[c] for r in parts.values()) for c in ("tokens", "rare"))
+    end = known_words(folder, bits, np.array([END]))[2][0]
+    model = Model(folder, bits, tuple(int(n) for n in np.cumsum([0, *usual[:-1]])), pair_bits or max(6, int(np.ceil(np.log2(size / 2**25)))),
+                  size, sum(usual) + rare, rare, int(end))
     sums = staged(texts.mapInArrow(count_pairs(model), PACKED).groupBy("part").applyInPandas(
         store_pairs(model), f"{PACKED}, {SEEN}, pairs long"), "pair-sums")
     total = sums.agg(*[F.sum(c).alias(c) for c in ("seen_1", "seen_2", "seen_3", "seen_4", "pairs")]).first()
@@ -235,10 +249,10 @@ def fit(texts: DataFrame, pair_bits: int | None = None) -> Model | None:
 
 def word_table(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number, count in training, and the four sums of ascending hashes."""
-    part, place, count = look_up(model.folder, "words", WORD_BITS, hashes)
+    part, place, count = known_words(model.folder, model.word_bits, hashes)
     number = np.where(count > 1, np.array(model.first)[part] + place, RARE)
     sums = np.tile(np.array(model.rare_stats, np.int64), (len(hashes), 1))
-    edges = np.searchsorted(part, np.arange((1 << WORD_BITS) + 1))
+    edges = np.searchsorted(part, np.arange((1 << model.word_bits) + 1))
     for k in np.flatnonzero(np.diff(edges)):
         own = np.arange(edges[k], edges[k + 1])[count[edges[k] : edges[k + 1]] > 1]
         if len(own) and len(table := mapped(model.folder, f"sums-{k}", "<u4")):
