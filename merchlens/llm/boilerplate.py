@@ -2,8 +2,10 @@
 
 DataFrame functions only. Pages are cut into lines at block tags and line
 breaks, tags are dropped, and each line is hashed. The share of a line is the
-number of the host's pages with it over all pages of the host. Lines above
-`max_ratio` go, with all their copies; everything else stays in its order.
+number of the host's further pages with it over all pages of the host, as if the
+host had a few more pages without it. That matters for small hosts only, where a
+copied article would otherwise pass for a menu. Lines above `max_ratio` go, with
+all their copies; everything else stays in its order.
 
 Only the few frequent lines are joined back: at a ratio of 0.1, a host has at
 most ten times as many as its average page has lines, whatever its size.
@@ -41,23 +43,24 @@ def page_lines(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", host.alias("host"), F.filter(tidy, lambda line: line != "").alias("lines"))
 
 
-def drop_site_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, max_ratio: float = 0.1, more_pages: int = 8) -> DataFrame:
     """Pages of (page_id, url, html) without the boilerplate of their host.
 
     Returns page_id, host, host_pages, n_lines, n_dropped and the text that is
-    left, one row per row. A line goes if more than `max_ratio` of the host's
-    pages have it, and `min_pages` of them at least, so that small hosts keep
-    their text. Pages without a host form a group of their own. An empty page
+    left, one row per row. A line goes if the number of pages that have it, less
+    one, is more than `max_ratio` of the host's pages and `more_pages` together: on
+    a host of three to eleven pages, that takes three of them. Hosts of one or two
+    pages keep their text. Pages without a host form a group of their own. An empty page
     keeps an empty text. Repeated rows count as pages of their own. Other
     columns are ignored.
     """
     cut = staged(page_lines(pages).withColumn("row", F.monotonically_increasing_id()), "site-lines")
     totals = cut.groupBy("host").agg(F.count("*").alias("host_pages"))
     seen = (cut.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
-            .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
+            .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") > 1))
     host = totals.select(F.col("host").alias("of_host"), "host_pages")
     same = F.col("host").eqNullSafe(F.col("of_host"))
-    frequent = (seen.join(host, same).where(F.col("pages") > F.col("host_pages") * max_ratio)
+    frequent = (seen.join(host, same).where(F.col("pages") - 1 > (F.col("host_pages") + more_pages) * max_ratio)
                 .groupBy("host").agg(F.collect_set("line").alias("common")))
     # Stored, the table of hosts is known to be small, and pages aren't moved to join it.
     known = staged(totals.join(frequent.withColumnRenamed("host", "of_host"), same, "left").select(

@@ -159,6 +159,17 @@ def test_site_lines(spark):
     assert boilerplate.drop_site_lines(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_menus_of_small_hosts_go_and_copied_articles_stay(spark):
+    """Made-up hosts of one to nine pages: all pages have a menu, two have the same article."""
+    rows = [(10 * n + k, f"http://h{n}.example/{k}", f"<p>Menu<p>Own text {n} {k}" + ("<p>Copied article" if k < 2 else ""))
+            for n in range(1, 10) for k in range(n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    text = {r["page_id"]: r["text"].split("\n") for r in boilerplate.drop_site_lines(pages).collect()}
+    assert all(("Menu" in lines) == (i // 10 < 3) for i, lines in text.items())
+    assert all(f"Own text {i // 10} {i % 10}" in lines for i, lines in text.items())
+    assert all("Copied article" in text[10 * n + k] for n in range(2, 10) for k in (0, 1))
+
+
 def jaccard_components(rows: dict[int, str]) -> dict[int, int]:
     sets = {}
     for i, text in rows.items():
