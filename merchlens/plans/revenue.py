@@ -18,8 +18,9 @@ from merchlens.config import DEFAULT, Config
 from merchlens.operators import revenue_feed as rf
 from merchlens.operators import revenue_sources as rs
 from merchlens.operators.retention import revenue_retention
+from merchlens.sources.lines import read_lines
 from merchlens.sources.loads import Load, load_file, rejected_rows, rows_of
-from merchlens.sources.schemas import REVENUE_MONTHLY, REVENUE_PRODUCT, REVENUE_PRODUCT_LINES
+from merchlens.sources.schemas import REVENUE_MONTHLY, REVENUE_PRODUCT, REVENUE_PRODUCT_LINES, SCHEMAS
 from merchlens.sources.tables import Tables, fresh_dir
 
 DEFAULT_LOAD = rf.FeedLoad()
@@ -65,6 +66,16 @@ def load_revenue_feed(feed: DataFrame, subsidiary_map: DataFrame, target: str, p
     return load_file(feed, lambda rows: rf.checked(rows, subsidiary_map, p), rf.fact_columns(p), target, p.from_month)
 
 
+def load_revenue_lines(spark: SparkSession, path: str, subsidiary_map: DataFrame, target: str, delimiter: str = ",",
+                       p: rf.FeedLoad = DEFAULT_LOAD) -> Load:
+    """Load the revenue file from delimited text. Lines that don't have the file's
+    nine fields are rejected whole; every rejected row names its source."""
+    def check(rows: DataFrame) -> DataFrame:
+        found = rf.checked(rows, subsidiary_map, p)
+        return found.withColumn("reason", F.when(F.col("bad_line").isNotNull(), "bad line").otherwise(F.col("reason")))
+    return load_file(read_lines(spark, path, SCHEMAS["revenue_feed"].names, delimiter), check, rf.fact_columns(p), target, p.from_month)
+
+
 def revenue_feed_load(spark: SparkSession, base: str, p: rf.FeedLoad = DEFAULT_LOAD,
                       target: str | None = None) -> DataFrame:
     """Run the monthly load of the staged file into the revenue fact and

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,7 +90,6 @@ def test_restate_replaces_batch_subsidiaries_and_is_idempotent(spark, scratch_di
 
 def test_a_load_restates_from_its_month_and_leaves_earlier_files(spark, scratch_dir):
     import dataclasses
-    import os
 
     def files():
         return {(d, n, os.path.getmtime(f"{d}/{n}")) for d, _, names in os.walk(scratch_dir + "/rows") for n in names}
@@ -143,6 +143,23 @@ def test_staged_csv_keeps_rejected_lines(spark, scratch_dir):
     assert rows.filter(F.col("unique_id") == "u1").count() == 1
 
 
+def test_text_is_read_by_position_and_names_its_source(spark, scratch_dir):
+    """Made-up files: a header that is misspelt, quotes, blanks, and lines with a field too few or too many."""
+    files = {"a.txt": ["sub,id,ns,name,a1,a2,cancelled,rev,month", 'Acme Co,u1,,The "A" Shop,Core,,,1.5,202401', "Acme Co,u2"],
+             "b.txt": ["h", "Acme Co, u3,,B,,,,2,202402", "Acme Co,u4,,Shop, Ltd,,,,2,202402", "", "Acme Co,u5,,C,,,,x,202402"]}
+    os.mkdir(scratch_dir + "/in")
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/in/{name}", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    load = R.load_revenue_lines(spark, scratch_dir + "/in", _map(spark), scratch_dir + "/fact")
+    assert (load.read, load.loaded, load.rejected) == (6, 2, 4)
+    rows = rows_of(spark, scratch_dir + "/fact", REVENUE_MONTHLY, load).collect()
+    assert {(r.unique_identifier, r.account_name) for r in rows} == {("u1", 'The "A" Shop'), (" u3", "B")}
+    bad = {(os.path.basename(r.source.file), r.bad_line, r.unique_id, r.reason) for r in rejected_rows(spark, scratch_dir + "/fact", load).collect()}
+    assert bad == {("a.txt", "Acme Co,u2", None, "bad line"), ("b.txt", "Acme Co,u4,,Shop, Ltd,,,,2,202402", None, "bad line"),
+                   ("b.txt", "", None, "bad line"), ("b.txt", None, "u5", "bad revenue")}
+
+
 def test_customer_cancel_date_all_or_nothing(spark):
     df = R.customer_cancel_date(spark, sf_dir("odd"))
     per = df.groupBy("subsidiary", "unique_id").agg(
