@@ -11,6 +11,7 @@ component, the documents reachable over links.
    connected parts of that graph are the groups within which links can lie.
    The keys only decide who is compared: a pair at the threshold has none in
    common with a probability of 1e-9, and more similar pairs with far less.
+   Large groups, tied together by common passages, are split by longer keys.
 3. Each group is cut into tiles, by set size, and each pair of tiles whose sizes
    allow a link is compared in one task. Hashed bitmaps of the sets bound the
    overlap from above by counting bits; what passes is decided exactly by
@@ -36,6 +37,10 @@ SHINGLE = 5
 BANDS, ROWS = 40, 4
 #: Shingles in one tile: 32 MB of hashes.
 TILE = 4_000_000
+#: Texts in one tile, at most.
+TEXTS = 10_000
+#: How many of the following keys each key is paired with to split large groups.
+NEXT = 3
 #: Bits of one bitmap row, as Spark's bitmap functions have them, and rows: 16 MB for any number of texts.
 BITMAP, BITMAPS = 32_768, 4096
 
@@ -166,15 +171,61 @@ def candidate_groups(nodes: DataFrame) -> DataFrame:
     return connected_components(edges).withColumnRenamed("label", "part")
 
 
+def weight(tile: int) -> Column:
+    """What a text adds to a tile: its shingles, and as much again as keeps a
+    tile from holding more than `TEXTS` texts."""
+    return F.col("n_shingles") + tile // TEXTS
+
+
+def split_crowds(nodes: DataFrame, members: DataFrame, tile: int) -> tuple[DataFrame, bool]:
+    """`members` with smaller parts in place of those that exceed one tile, and
+    whether there are any.
+
+    Chains of shared keys can tie all texts with a common passage into one
+    part. In such a part only texts that share two neighbouring keys, eight
+    minimum hashes, need to be compared: a pair at the threshold shares none
+    with a probability of 3e-5. Keys that the same texts share count once. A
+    part that this would not make cheaper, as its texts are nearly all alike,
+    stays whole.
+    """
+    large = members.groupBy("part").agg(F.sum(weight(tile)).alias("total")).where(F.col("total") > tile)
+    if large.isEmpty():
+        return members, False
+    pairs = F.flatten(F.transform("keys", lambda key, i: F.array(*[
+        F.xxhash64(key, F.get("keys", (i + step) % BANDS)) for step in range(1, NEXT + 1)])))
+    keyed = nodes.select("node", "keys").join(members.join(large, "part"), "node").select(
+        *members.columns, "total", F.explode(pairs).alias("key"))
+    shared = (keyed.groupBy("part", "total", "key")
+              .agg(F.count("*").alias("texts"), F.sum(weight(tile)).alias("moved"), F.bit_xor(F.xxhash64("node")).alias("who"))
+              .where("texts > 1").groupBy("part", "total", "texts", "moved", "who").agg(F.min("key").alias("key")))
+    shared = staged(shared, "shared-keys")
+    tiles = F.greatest(F.lit(1.0), F.col("moved") / tile)
+    by_key = shared.groupBy("part").agg(F.sum(F.col("moved") * tiles).alias("by_key"))
+    cheaper = staged(large.join(by_key, "part", "left").where(
+        F.coalesce("by_key", F.lit(0.0)) < F.col("total") * (F.col("total") / tile)).select("part"), "crowds")
+    smaller = keyed.join(shared.join(cheaper, "part").select("part", "key"), ["part", "key"]).withColumn("part", F.xxhash64("part", "key"))
+    return members.join(cheaper, "part", "left_anti").unionByName(smaller.select(*members.columns)), True
+
+
+def numbered(members: DataFrame, tile: int) -> DataFrame:
+    """`members` with their tile, by size. Slices of each part are summed first,
+    so that no task numbers all texts of a part."""
+    sliced = members.withColumns({"step": F.floor(F.log2("n_shingles") * 8), "slice": F.pmod("node", F.lit(4096))})
+    in_order = Window.partitionBy("part").orderBy("step", "slice")
+    tiles = sliced.groupBy("part", "step", "slice").agg(F.sum(weight(tile)).alias("total")).select(
+        "part", "step", "slice", F.floor((F.sum("total").over(in_order) - 1) / tile).alias("tile"))
+    return sliced.join(tiles, ["part", "step", "slice"]).drop("step", "slice")
+
+
 def tile_pairs(members: DataFrame, tile: int, percent: int) -> DataFrame:
     """Members of the groups with the pairs of tiles that need them. Groups of
     up to `tile` shingles are one tile."""
-    by_size = Window.partitionBy("part").orderBy("n_shingles", "node")
-    tiled = staged(members.withColumn("tile", F.floor((F.sum("n_shingles").over(by_size) - 1) / tile)), "tiles")
+    tiled = staged(numbered(members, tile), "tiles")
     tiles = tiled.groupBy("part", "tile").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     a, b = tiles.alias("a"), tiles.alias("b")
+    # tiles overlap in size where a slice is cut, so either may hold the smaller set
     pairs = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.tile") <= F.col("b.tile"))
-                   & (F.col("a.high") * 100 >= F.col("b.low") * percent))
+                   & (F.col("a.high") * 100 >= F.col("b.low") * percent) & (F.col("b.high") * 100 >= F.col("a.low") * percent))
     pairs = pairs.select(F.col("a.part").alias("of"), F.col("a.tile").alias("first"), F.col("b.tile").alias("second"))
     needed = pairs.select("*", F.explode(F.array_distinct(F.array("first", "second"))).alias("at"))
     return tiled.join(needed, (F.col("part") == F.col("of")) & (F.col("tile") == F.col("at"))).drop("of", "at")
@@ -196,20 +247,32 @@ def possible(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("bitmap_row", "bitmap"))
 
 
+def signed_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The signatures of (doc_id, text, content), one row per row, and the
+    nodes: one row per different set, with one of the texts that have it."""
+    signed = staged(rows.mapInArrow(sign, "doc_id long, content long, n_shingles long, node long, keys array<long>"), "shingles")
+    return signed, (signed.where("node is not null").groupBy("node", "n_shingles")
+                    .agg(F.min(F.struct("doc_id", "content", "keys")).alias("one")).select("node", "n_shingles", "one.*"))
+
+
+def group_members(nodes: DataFrame) -> DataFrame:
+    """The nodes that may have a link, with their part."""
+    parts = staged(candidate_groups(nodes), "candidate-groups")
+    return staged(nodes.join(parts, "node").select(
+        "node", "n_shingles", "part", F.col("doc_id").alias("of_doc"), F.col("content").alias("of_content")), "members")
+
+
 def components(docs: DataFrame, percent: int, tile: int) -> DataFrame:
     """(doc_id, content, n_shingles, component) of each row, with a hash of the
     text as content. Documents without shingles have no component."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    signed = staged(rows.mapInArrow(sign, "doc_id long, content long, n_shingles long, node long, keys array<long>"), "shingles")
-    nodes = (signed.where("node is not null").groupBy("node", "n_shingles")
-             .agg(F.min(F.struct("doc_id", "content", "keys")).alias("one")).select("node", "n_shingles", "one.*"))
-    parts = staged(candidate_groups(nodes), "candidate-groups")
-    members = nodes.join(parts, "node").select("node", "n_shingles", "part", F.col("doc_id").alias("of_doc"), F.col("content").alias("of_content"))
+    signed, nodes = signed_texts(rows)
+    members, split = split_crowds(nodes, group_members(nodes), tile)
     placed = staged(tile_pairs(members, tile, percent), "tile-pairs")
     texts = possible(rows, placed).join(placed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("content") == F.col("of_content")))
     linked = staged(texts.select("part", "first", "second", "tile", "node", "text").groupBy("part", "first", "second")
                     .applyInPandas(compare(percent), "node long, label long"), "linked").where("node != label")
-    if placed.where("second > 0").limit(1).count():
+    if split or placed.where("second > 0").limit(1).count():
         linked = connected_components(linked.select(F.col("node").alias("src"), F.col("label").alias("dst")))
     return signed.select("doc_id", "content", "n_shingles", F.col("node").alias("own")).join(
         linked, F.col("own") == F.col("node"), "left").select(

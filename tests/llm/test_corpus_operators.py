@@ -201,6 +201,23 @@ def test_similar_texts_match_brute_force(spark, tile):
     assert {r["doc_id"]: r["component_id"] for r in found} == jaccard_components(rows)
 
 
+def test_texts_with_a_common_passage_are_not_all_compared(spark):
+    """600 texts share a passage but little else; twenty have a near copy."""
+    pick = np.random.default_rng(3)
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [passage + " " + " ".join(f"w{x}" for x in pick.integers(0, 10**6, 50)) for _ in range(600)]
+    texts += [text + " one more" for text in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, nodes = similar_texts.signed_texts(docs.withColumn("content", F.xxhash64("text")))
+    members, tile = similar_texts.group_members(nodes).cache(), 10_000
+    largest = members.groupBy("part").count().agg(F.max("count")).first()[0]
+    smaller, split = similar_texts.split_crowds(nodes, members, tile)
+    compared = smaller.groupBy("part").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    assert largest > 300 and split and compared < largest * largest / 10
+    found = similar_texts.similar_texts(docs, tile=tile).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - 600 if i >= 600 else i for i in range(620)}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (7, None), (8, ""), (None, "q r s t u v w")]
     found = similar_texts.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
