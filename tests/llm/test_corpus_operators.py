@@ -294,6 +294,28 @@ def test_shards_are_even_and_moves_are_few():
     assert sum(a != b for a, b in zip(first, grown)) < 4096 / 8
 
 
+def test_shards_of_repeated_rows(spark, scratch_dir):
+    """Half of the rows are one row; a second run edits the stored map."""
+    rows = [(1, "the same again")] * 4000 + [(k, f"text {k}") for k in range(2, 4002)] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sharding.shard_by_slots(docs, 4, 256, scratch_dir + "/maps").collect()
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == Counter(
+        (i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in rows)
+    held = Counter()
+    for r in found:
+        held[r["shard"]] += r["size"]
+    assert len(held) == 4 and max(held.values()) < 1.02 * min(held.values())
+    for shard in held:
+        assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in found)))
+    before, first = sharding.stored_map(spark, scratch_dir + "/maps")
+    grown = sharding.shard_by_slots(docs, 5, 256, scratch_dir + "/maps")
+    assert {r["map_version"] for r in grown.select("map_version").distinct().collect()} == {before + 1}
+    _, second = sharding.stored_map(spark, scratch_dir + "/maps")
+    assert set(second) == set(range(5)) and sum(a != b for a, b in zip(first, second)) < 256 / 2
+    whole = sharding.with_shards(docs, 4, 256)
+    assert whole.count() == len(rows) and whole.groupBy("shard").count().agg(F.max("count")).first()[0] < 2500
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 400_000])
 def test_entropy_coder_round_trip(n):
     values = np.random.default_rng(n).zipf(1.3, n).clip(0, 50_000).astype(np.uint32)
