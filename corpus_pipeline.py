@@ -3,6 +3,11 @@
 Each stage works on all documents that the one before it kept. Its result is
 written to the shared folder and read again, so a stage is repeated at most,
 never the whole pipeline.
+
+Documents need doc_id, text and source; n_chars is kept true if there is one.
+Rows with a null or empty text fail the quality rules. Rows without an id or a
+source are treated like others, and of rows that repeat id and text one stays.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +24,10 @@ SHARDS = 24
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules, without their boilerplate."""
-    return line_rules.good_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    good = line_rules.good_documents(docs)
+    if "n_chars" not in docs.columns:
+        return good
+    return good.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
