@@ -11,6 +11,10 @@ reads its folder again from the start, so the counts of that folder, and of no
 other, are then built anew. Triggers default to
 `availableNow`, which consumes what has landed and stops; a long-running
 deployment passes a processing-time trigger instead.
+
+A batch writes the whole table anew, so it takes all files that have landed: the
+work then grows with the data, not with the number of files times the data.
+`files_per_batch` sets a smaller batch.
 """
 
 from __future__ import annotations
@@ -24,17 +28,16 @@ from merchlens.operators.transactions import latest_versions
 from merchlens.sources.schemas import SCHEMAS
 from merchlens.sources.tables import applied_batch, publish, read_published
 
-DAILY_VOLUME_SCHEMA = "account_id string, transaction_date date, tpv decimal(28,2), txn bigint"
 LOGIN_STATE_SCHEMA = "ubase_company_id bigint, login_date date, user_id bigint, logins bigint, folder string, checkpoint string, batch bigint"
 DAILY_LOGIN_SCHEMA = "ubase_company_id bigint, login_date date, logins bigint, users bigint"
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files landing under `folder` (any depth), as a stream."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(folder))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, trigger: dict | None) -> None:
@@ -66,7 +69,7 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        files_per_batch: int = 1, trigger: dict | None = None) -> None:
+                        files_per_batch: int | None = 1, trigger: dict | None = None) -> None:
     """Merge landed transaction versions into the current-state table."""
     schema = SCHEMAS["payment_txns"]
 
@@ -87,13 +90,13 @@ def card_days(state: DataFrame) -> DataFrame:
 
 
 def stream_daily_card_volume(spark: SparkSession, landing: str, state_target: str, daily_target: str,
-                             checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None) -> None:
+                             checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None) -> None:
     """Daily card volume per account and settlement day, kept right as
     corrected versions arrive.
 
-    Each batch updates the current-state table, then recomputes only the
-    (account, day) rows the batch touches: the days of the versions it
-    replaces and of the versions it brings. Other daily rows are kept.
+    Each batch updates the current-state table, from which the daily rows are
+    then summed, so a version that was replaced no longer counts. If a stop
+    came between the two writes, the second one is made up for.
     """
     schema = SCHEMAS["payment_txns"]
 
@@ -101,24 +104,10 @@ def stream_daily_card_volume(spark: SparkSession, landing: str, state_target: st
         name = batch_name(landing, checkpoint, batch_id)
         if applied_batch(spark, daily_target) == name:
             return
-        batch = latest_versions(batch.select(*schema.names))
-        current = _or_empty(spark, state_target, schema)
-        if applied_batch(spark, state_target) == name:
-            # A crash came between the two writes: the state holds this
-            # batch but the replaced versions are gone, so rebuild all days.
-            publish(card_days(read_published(spark, state_target)), daily_target, batch=name)
-            return
-        publish(merge_latest(current, batch), state_target, batch=name)
-        replaced = current.join(batch.select("transaction_id"), "transaction_id", "left_semi")
-        state = read_published(spark, state_target)
-        touched = (replaced.unionByName(batch)
-                   .select("account_id", F.to_date("financial_date").alias("transaction_date"))
-                   .where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-                   .distinct())
-        fresh = card_days(state).join(touched, ["account_id", "transaction_date"], "left_semi")
-        old = _or_empty(spark, daily_target, DAILY_VOLUME_SCHEMA)
-        kept = old.join(touched, ["account_id", "transaction_date"], "left_anti")
-        publish(kept.unionByName(fresh), daily_target, batch=name)
+        if applied_batch(spark, state_target) != name:
+            current = _or_empty(spark, state_target, schema)
+            publish(merge_latest(current, batch.select(*schema.names)), state_target, batch=name)
+        publish(card_days(read_published(spark, state_target)), daily_target, batch=name)
 
     _run(landing_stream(spark, landing, "payment_txns", files_per_batch), apply, checkpoint, trigger)
 
@@ -132,7 +121,7 @@ def login_days(state: DataFrame) -> DataFrame:
 
 
 def stream_login_activity(spark: SparkSession, landing: str, state_target: str, daily_target: str,
-                          checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None) -> None:
+                          checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None) -> None:
     """Daily log-ins and distinct users per company.
 
     State is the log-in count per company, day, user (NULL user kept as its own

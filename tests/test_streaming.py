@@ -57,6 +57,20 @@ def test_ingest_keeps_latest_version(spark, scratch_dir):
     assert [(r.transaction_id, r.financial_date.day) for r in rows] == [(1, 9)]
 
 
+def test_landed_files_are_merged_together(spark, scratch_dir):
+    """Made-up versions in five files: one batch takes them all, and gives what a batch for each file gives."""
+    for i in range(5):
+        _land(spark, scratch_dir + "/land", i, [_txn(k, "a", 2 + i, f"{i}.00", 1, dt.datetime(2024, 1, 5 + i)) for k in range(i, 5)])
+    tables = {}
+    for files in (None, 1):
+        root = f"{scratch_dir}/{files}"
+        jobs.stream_daily_card_volume(spark, scratch_dir + "/land", root + "/state", root + "/daily", root + "/ck-days", *([files] if files else []))
+        for name in ("state", "daily"):
+            assert len(os.listdir(f"{root}/{name}")) == (5 if files else 1)
+            tables.setdefault(name, []).append(sorted(map(str, read_published(spark, f"{root}/{name}").collect())))
+    assert tables["daily"][0] == tables["daily"][1] and len(tables["daily"][0]) == 5
+
+
 def test_login_batch_replay_counts_once(spark, scratch_dir):
     land, state, daily, ck = (scratch_dir + s for s in ("/land", "/state", "/daily", "/ck"))
     t = dt.datetime
