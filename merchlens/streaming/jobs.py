@@ -69,7 +69,7 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        files_per_batch: int | None = 1, trigger: dict | None = None) -> None:
+                        files_per_batch: int | None = None, trigger: dict | None = None) -> None:
     """Merge landed transaction versions into the current-state table."""
     schema = SCHEMAS["payment_txns"]
 

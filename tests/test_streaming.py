@@ -64,10 +64,12 @@ def test_landed_files_are_merged_together(spark, scratch_dir):
     tables = {}
     for files in (None, 1):
         root = f"{scratch_dir}/{files}"
+        jobs.ingest_transactions(spark, scratch_dir + "/land", root + "/cur", root + "/ck", *([files] if files else []))
         jobs.stream_daily_card_volume(spark, scratch_dir + "/land", root + "/state", root + "/daily", root + "/ck-days", *([files] if files else []))
-        for name in ("state", "daily"):
+        for name in ("cur", "daily"):
             assert len(os.listdir(f"{root}/{name}")) == (5 if files else 1)
             tables.setdefault(name, []).append(sorted(map(str, read_published(spark, f"{root}/{name}").collect())))
+    assert tables["cur"][0] == tables["cur"][1] and len(tables["cur"][0]) == 5
     assert tables["daily"][0] == tables["daily"][1] and len(tables["daily"][0]) == 5
 
 
