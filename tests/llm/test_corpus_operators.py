@@ -385,6 +385,16 @@ def test_held_out_quality_and_language(docs, labels):
     assert found[120]["lang_pred"] == found[125]["lang_pred"] == "und"
 
 
+def test_quality_is_learned_from_every_label(spark):
+    """Made-up texts of random letters: as many learned ones lie below the cut as are labelled bad."""
+    text = "concat(repeat('#', int(id % 7 = 0)), substring(concat(sha2(string(id), 512), sha2(string(-id), 512)), 1, int(50 + pmod(hash(id), 200))))"
+    docs = spark.range(26_000).selectExpr("id doc_id", f"{text} text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 7 > 0 and doc_id % 11 > 0) quality")
+    found = preference.quality_scores(docs, labels).join(labels, "doc_id").where("not held_out")
+    below, upto, bad = found.selectExpr("count_if(score < 0.3 - 1e-9)", "count_if(score < 0.3 + 1e-9)", "sum(1 - quality)").first()
+    assert below <= bad <= upto <= below + 5
+
+
 def test_rare_languages_are_learned(spark):
     pick = np.random.default_rng(2)
     fr = "le chat et le chien marchent avec leurs amis dans le jardin vert de la vieille ville".split()
