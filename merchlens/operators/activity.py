@@ -9,8 +9,9 @@ are generated where its data already sits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from merchlens.config import Config
 from merchlens.functions.columns import safe_make_date
@@ -58,19 +59,25 @@ def processor_card_days(txns: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
-def processor_activity(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFrame:
-    """Every account that ever transacted × every panel day: card volume
-    (`tpv`) and successful count (`txn`) by settlement day, else 0. CRM ids
-    are filled only on days with card activity."""
+def processor_entries(txns: DataFrame, cfg: Config) -> DataFrame:
+    """Every account that ever transacted, with an entry (day, tpv, txn) for
+    each panel day on which it had card activity."""
     days = processor_card_days(txns, cfg)
     accounts = txns.where(F.col("account_id").isNotNull()).select("account_id").distinct()
     entry = F.struct("day", "tpv", "txn")
-    per_account = (
+    return (
         accounts.select("account_id", F.lit(None).cast(days.select(entry).schema[0].dataType).alias("e"))
         .unionByName(days.select("account_id", entry.alias("e")))
         .groupBy("account_id")
         .agg(F.collect_list("e").alias("entries"))
     )
+
+
+def processor_activity(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFrame:
+    """Every account that ever transacted × every panel day: card volume
+    (`tpv`) and successful count (`txn`) by settlement day, else 0. CRM ids
+    are filled only on days with card activity."""
+    per_account = processor_entries(txns, cfg)
     crm_ids = crm.select(F.col("id"), "ec_crm_id_c", "external_id_c")
     busy = (
         per_account.select("account_id", F.explode("entries").alias("e"))
@@ -95,11 +102,11 @@ def processor_activity(txns: DataFrame, crm: DataFrame, cfg: Config) -> DataFram
     return busy.unionByName(quiet)
 
 
-def software_activity(companies: DataFrame, company_days: DataFrame, payments: DataFrame,
-                      logins: DataFrame, cfg: Config) -> DataFrame:
-    """Every software company × panel day: log-in flag, jobs and invoices
-    (one row per company_days row, else a single zero row), and collected
-    payments of any gateway or type."""
+def software_days(companies: DataFrame, company_days: DataFrame, payments: DataFrame,
+                  logins: DataFrame, cfg: Config) -> DataFrame:
+    """The panel days on which a software company did anything: log-in flag,
+    jobs and invoices (one row per company_days row), and collected payments
+    of any gateway or type."""
     comp = companies.select("coid").distinct()
     cd = (
         company_days.select(
@@ -134,20 +141,16 @@ def software_activity(companies: DataFrame, company_days: DataFrame, payments: D
         F.coalesce("tcc", zero).cast("bigint").alias("tcc"),
         F.coalesce("tcv", zero).cast("decimal(28,2)").alias("tcv"),
     ]
-    with_rows = cd.join(stats, ["coid", "date"], "left").select("coid", "date", *measures)
-    cd_days = cd.select("coid", "date").distinct()
-    stats_only = (
-        stats.join(cd_days, ["coid", "date"], "left_anti")
-        .select("coid", "date", *[F.lit(None).alias(c) for c in
-                                  ("job_count", "job_volume", "invoice_count", "tiv")],
-                "log_in", "tcc", "tcv")
-        .select("coid", "date", *measures)
-    )
-    busy_days = (
-        cd_days.unionByName(stats.select("coid", "date"))
-        .groupBy("coid")
-        .agg(F.collect_set("date").alias("busy"))
-    )
+    return cd.join(stats, ["coid", "date"], "full").select("coid", "date", *measures)
+
+
+def software_activity(companies: DataFrame, company_days: DataFrame, payments: DataFrame,
+                      logins: DataFrame, cfg: Config) -> DataFrame:
+    """Every software company × panel day: the rows of `software_days`, else a
+    single zero row."""
+    comp = companies.select("coid").distinct()
+    busy = software_days(companies, company_days, payments, logins, cfg)
+    busy_days = busy.groupBy("coid").agg(F.collect_set("date").alias("busy"))
     quiet = (
         comp.join(busy_days, "coid", "left")
         .select("coid", F.explode(F.array_except(
@@ -156,56 +159,61 @@ def software_activity(companies: DataFrame, company_days: DataFrame, payments: D
             ("log_in", "int"), ("job_count", "bigint"), ("job_volume", "decimal(18,2)"),
             ("tic", "bigint"), ("tiv", "decimal(18,2)"), ("tcc", "bigint"), ("tcv", "decimal(28,2)"))])
     )
-    out = with_rows.unionByName(stats_only).unionByName(quiet)
+    out = busy.unionByName(quiet)
     return out.select(
         F.date_format("date", "yyyyMMdd").cast("int").alias("date_key"), "date", "coid",
         "log_in", "job_count", "job_volume", "tic", "tiv", "tcc", "tcv",
     )
 
 
-def unified_activity(processor_panel: DataFrame, software_panel: DataFrame,
-                     processor_accounts: DataFrame, companies: DataFrame) -> DataFrame:
+def every_day(kind: ArrayType, entries: str, cfg: Config) -> "F.Column":
+    """The entries of an account, which begin with their day, in order of the
+    panel days. On days without one the other fields are NULL."""
+    quiet = F.transform(F.array_except(_range_days(cfg), F.col(f"{entries}.day")), lambda day: F.struct(
+        day.alias("day"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in kind.elementType.fields[1:]]))
+    return F.sort_array(F.concat(entries, quiet))
+
+
+def unified_activity(processor: DataFrame, software: DataFrame, processor_accounts: DataFrame,
+                     companies: DataFrame, cfg: Config) -> DataFrame:
     """Processor and software panels joined through CRM ids and day, one
-    row per combined key and day."""
-    p_ids = processor_accounts.select(F.col("account_id").alias("_pid"), "external_salesforce_id")
-    p = (
-        processor_panel.select("account_id", "transaction_date", "tpv", "txn")
-        .join(p_ids, F.col("account_id") == F.col("_pid"), "left")
-        .drop("_pid")
-    )
-    s_ids = companies.select(F.col("coid").alias("_coid"), F.col("sfdc_account_id").alias("solution_sfdc_id"))
-    # Software rows without a CRM id can never match or be kept; rows sharing
-    # a CRM id and day collapse to one (any of them), which makes the key
-    # and day unique after the join.
-    s = (
-        software_panel.join(s_ids, F.col("coid") == F.col("_coid"), "inner")
-        .drop("_coid")
-        .where(F.col("solution_sfdc_id").isNotNull())
-    )
-    w = Window.partitionBy("solution_sfdc_id", "date").orderBy(
-        "coid", "log_in", "job_count", "job_volume", "tic", "tiv", "tcc", "tcv")
-    s = s.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    j = p.alias("p").join(
-        s.alias("s"),
-        (match_key(F.col("p.external_salesforce_id"), F.col("p.account_id")) == crm_prefix(F.col("s.solution_sfdc_id")))
-        & (F.col("p.transaction_date") == F.col("s.date")),
+    row per combined key and day.
+
+    Both panels have every day for each of their accounts. So the accounts are
+    joined with their entries (`processor_entries`, `software_days`), and the
+    days are laid out afterwards, where the joined accounts are.
+    """
+    ids = processor_accounts.select(F.col("account_id").alias("_pid"), "external_salesforce_id")
+    p = processor.join(ids, F.col("account_id") == F.col("_pid"), "left").drop("_pid")
+    # Software rows without a CRM id can never match or be kept. Companies that
+    # share one, and rows of one company and day, collapse to one (any of them),
+    # which makes the key and day unique after the join.
+    measures = ["log_in", "job_count", "job_volume", "tic", "tiv", "tcc", "tcv"]
+    daily = software.groupBy("coid", F.col("date").alias("day")).agg(F.min(F.struct(*measures)).alias("m"))
+    entries = daily.groupBy("coid").agg(F.collect_list(F.struct("day", *[F.col(f"m.{c}").alias(c) for c in measures])).alias("entries"))
+    s = (companies.where(F.col("sfdc_account_id").isNotNull()).groupBy(F.col("sfdc_account_id").alias("solution_sfdc_id"))
+         .agg(F.min("coid").alias("coid")).join(entries, "coid", "left"))
+    none = F.array().cast(s.schema["entries"].dataType)
+    s = s.withColumn("entries", F.coalesce("entries", none))
+    j = p.withColumnRenamed("entries", "p_entries").join(
+        s.withColumnRenamed("entries", "s_entries"),
+        match_key(F.col("external_salesforce_id"), F.col("account_id")) == crm_prefix(F.col("solution_sfdc_id")),
         "full",
     )
+    # A missing side has no entries at all, and arrays_zip fills up with NULL.
+    sides = [F.coalesce(every_day(j.schema[c].dataType, c, cfg), F.array().cast(j.schema[c].dataType)).alias(c[0]) for c in ("p_entries", "s_entries")]
+    j = (j.select("account_id", "external_salesforce_id", "coid", "solution_sfdc_id", *sides)
+         .select("*", F.explode(F.arrays_zip("p", "s")).alias("e")))
     zero = F.lit(0)
     return j.select(
-        account_key(F.col("p.account_id"), F.col("s.solution_sfdc_id")).alias("activity_account_key"),
-        F.coalesce(F.col("s.date"), F.col("p.transaction_date")).alias("transaction_date"),
-        F.col("p.account_id").alias("payments_salesforce_account_id"),
-        F.col("p.external_salesforce_id").alias("payments_external_salesforce_id"),
-        F.col("s.coid").alias("solution_customer_key"),
-        F.col("s.solution_sfdc_id").alias("solution_salesforce_account_id"),
-        F.coalesce(F.col("s.log_in"), zero).cast("int").alias("log_in"),
-        F.coalesce(F.col("s.job_count"), zero).cast("bigint").alias("job_count"),
-        F.coalesce(F.col("s.job_volume"), zero).cast("decimal(18,2)").alias("job_volume"),
-        F.coalesce(F.col("s.tic"), zero).cast("bigint").alias("tic"),
-        F.coalesce(F.col("s.tiv"), zero).cast("decimal(18,2)").alias("tiv"),
-        F.coalesce(F.col("s.tcc"), zero).cast("bigint").alias("tcc"),
-        F.coalesce(F.col("s.tcv"), zero).cast("decimal(28,2)").alias("tcv"),
-        F.coalesce(F.col("p.tpv"), zero).cast("decimal(28,2)").alias("tpv"),
-        F.coalesce(F.col("p.txn"), zero).cast("bigint").alias("txn"),
+        account_key(F.col("account_id"), F.col("solution_sfdc_id")).alias("activity_account_key"),
+        F.coalesce(F.col("e.s.day"), F.col("e.p.day")).alias("transaction_date"),
+        F.col("account_id").alias("payments_salesforce_account_id"),
+        F.col("external_salesforce_id").alias("payments_external_salesforce_id"),
+        F.col("coid").alias("solution_customer_key"),
+        F.col("solution_sfdc_id").alias("solution_salesforce_account_id"),
+        *[F.coalesce(F.col(f"e.{side}.{c}"), zero).cast(kind).alias(c) for side, c, kind in (
+            ("s", "log_in", "int"), ("s", "job_count", "bigint"), ("s", "job_volume", "decimal(18,2)"), ("s", "tic", "bigint"),
+            ("s", "tiv", "decimal(18,2)"), ("s", "tcc", "bigint"), ("s", "tcv", "decimal(28,2)"),
+            ("p", "tpv", "decimal(28,2)"), ("p", "txn", "bigint"))],
     )

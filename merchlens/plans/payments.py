@@ -248,10 +248,9 @@ def unified_activity(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> D
     """Daily activity per combined merchant key."""
     model = PaymentsModel(spark, base, cfg)
     t = model.t
-    ppanel = act.processor_activity(model.txns, t.merchant_accounts, cfg)
-    spanel = act.software_activity(t.software_companies, t.company_days, t.company_payments,
-                                   t.user_logins, cfg)
-    return act.unified_activity(ppanel, spanel, model.processor, t.software_companies).select(
+    processor = act.processor_entries(model.txns, cfg)
+    software = act.software_days(t.software_companies, t.company_days, t.company_payments, t.user_logins, cfg)
+    return act.unified_activity(processor, software, model.processor, t.software_companies, cfg).select(
         *act.UNIFIED_ACTIVITY_COLUMNS)
 
 

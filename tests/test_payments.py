@@ -123,6 +123,12 @@ def test_unified_activity_one_row_per_key_and_day(spark, folder):
     assert uv_by_acct == pv
 
 
+def test_unified_activity_joins_accounts_before_their_days(spark):
+    """The panels are laid out after the join, so that no row for each day is shuffled."""
+    plan = P.unified_activity(spark, sf_dir("sf0.001"))._jdf.queryExecution().analyzed().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Join FullOuter")
+
+
 def test_daily_metrics_from_current_state_table(spark, scratch_dir):
     from merchlens.plans import transactions as T
     from oracle import spark_rows
