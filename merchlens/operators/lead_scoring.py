@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import blank_to_null
+from merchlens.sources.tables import fresh_dir
 
 CATEGORICAL = [
     "lead_source", "last_lead_source_c", "lead_source_c", "lead_source_description_c",
@@ -63,6 +64,10 @@ def score_leads(leads: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     from a model fitted on leads created before `cutoff`."""
     feats = lead_features(leads)
     train = feats.filter(F.col("created_day") < F.lit(cutoff))
-    model = conversion_pipeline().fit(train)
-    scored = model.transform(feats)
+    # A fitted model keeps a training summary that refers to the session, which
+    # can't be sent to tasks once a query has observed metrics in it. The stored
+    # model has no summary.
+    path = fresh_dir(leads.sparkSession, "lead-model")
+    conversion_pipeline().fit(train).save(path)
+    scored = PipelineModel.load(path).transform(feats)
     return scored.select("id", vector_to_array("probability")[1].alias("score"))
